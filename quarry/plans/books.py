@@ -39,3 +39,12 @@ def word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = word_count_normalized(spark, data_dir)
     stripped = counts.select(strip_non_ascii(F.col("word")).alias("word"), "n")
     return stripped.filter(F.col("word") != F.lit(""))
+
+
+# Reference SQL (DuckDB dialect): raw whitespace tokens, same character class as above.
+WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_split_to_array(text, '[\t-\r\x1c-\x1f\x85\p{Z}]+')) AS word FROM book_lines)
+WHERE word <> ''
+GROUP BY word
+"""

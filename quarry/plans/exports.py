@@ -32,3 +32,8 @@ def export_purchases_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "export", "purchases_csv")
     files.write_csv(read_table(spark, data_dir, "purchases"), path, compression="gzip")
     return files.read_csv(spark, path, SCHEMAS["purchases"])
+
+
+# Reference SQL (DuckDB dialect): a lossless round trip returns the table unchanged.
+EXPORT_RATINGS_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
+EXPORT_PURCHASES_SQL = "SELECT customer_id, item_id, amount FROM purchases"

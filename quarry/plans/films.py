@@ -223,3 +223,113 @@ def item_neighbors_top_k(
     path = out_path or work_dir(spark, "item_neighbors")
     table.repartitionByRange("item_id").sortWithinPartitions("item_id", "rank").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables as views, used by the tests.
+
+RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
+
+ITEM_POPULARITY_SQL = """
+SELECT r.item_id, t.title, count(*) AS n
+FROM ratings r LEFT JOIN titles t ON t.item_id = r.item_id
+WHERE r.item_id IS NOT NULL
+GROUP BY r.item_id, t.title
+"""
+
+TOP_ITEMS_SQL = """
+WITH c AS (SELECT item_id, count(*) AS n FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id),
+ranked AS (SELECT item_id, n, CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank FROM c)
+SELECT ranked.item_id, t.title, ranked.n, ranked.rank
+FROM ranked LEFT JOIN titles t ON t.item_id = ranked.item_id
+WHERE ranked.rank <= 10
+"""
+
+TITLE_RATING_COUNTS_SQL = """
+SELECT t.item_id, t.title, coalesce(c.n, 0) AS n
+FROM titles t LEFT JOIN (SELECT item_id, count(*) AS n FROM ratings GROUP BY item_id) c ON c.item_id = t.item_id
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT r.user_id, r.item_id, r.rating, r.rated_at FROM ratings r
+WHERE r.item_id IS NULL OR NOT EXISTS (SELECT 1 FROM titles t WHERE t.item_id = r.item_id)
+"""
+
+ITEM_COGROUP_SQL = """
+WITH ids AS (
+  SELECT item_id FROM ratings WHERE item_id IS NOT NULL
+  UNION SELECT item_id FROM titles WHERE item_id IS NOT NULL
+),
+r AS (SELECT item_id, list_sort(list(rating) FILTER (WHERE rating IS NOT NULL)) AS ratings
+      FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id),
+t AS (SELECT item_id, list_sort(list(title) FILTER (WHERE title IS NOT NULL)) AS titles FROM titles GROUP BY item_id)
+SELECT ids.item_id, coalesce(r.ratings, []::DOUBLE[]) AS ratings, coalesce(t.titles, []::VARCHAR[]) AS titles
+FROM ids LEFT JOIN r ON r.item_id = ids.item_id LEFT JOIN t ON t.item_id = ids.item_id
+"""
+
+ITEM_RATING_STATS_SQL = """
+SELECT item_id, count(*) AS n, count(rating) AS n_rated, sum(rating) AS total, avg(rating) AS mean,
+       min(rating) AS low, max(rating) AS high
+FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id
+"""
+
+RATINGS_SUMMARY_SQL = """
+SELECT count(*) AS n, count(rating) AS n_rated, sum(rating) AS total, min(rating) AS low, max(rating) AS high,
+       min(rated_at) AS first_at, max(rated_at) AS last_at, count(DISTINCT user_id) AS users
+FROM ratings
+"""
+
+DISTINCT_RATINGS_SQL = "SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings"
+
+USER_HISTORY_SQL = """
+SELECT r.item_id, t.title, r.rating, r.rated_at
+FROM ratings r LEFT JOIN titles t ON t.item_id = r.item_id
+WHERE r.user_id = 1 AND r.item_id IS NOT NULL
+"""
+
+ITEMS_RATED_BY_USER_SQL = """
+SELECT user_id, list_sort(list(item_id)) AS items, CAST(count(*) AS INTEGER) AS n
+FROM ratings WHERE item_id IS NOT NULL GROUP BY user_id
+"""
+
+_PAIRS_SQL = """
+r AS (SELECT user_id, item_id, rating FROM ratings WHERE item_id IS NOT NULL AND rating IS NOT NULL),
+co AS (SELECT a.item_id AS item_a, b.item_id AS item_b, a.rating AS x, b.rating AS y
+       FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id < b.item_id),
+pairs AS (
+  SELECT item_a, item_b,
+         CASE WHEN sqrt(sum(x * x)) * sqrt(sum(y * y)) = 0 THEN 0.0
+              ELSE sum(x * y) / (sqrt(sum(x * x)) * sqrt(sum(y * y))) END AS score,
+         count(*) AS strength
+  FROM co GROUP BY item_a, item_b
+)"""
+
+ITEM_SIMILARITY_SQL = f"WITH {_PAIRS_SQL} SELECT item_a, item_b, score, strength FROM pairs"
+
+SIMILAR_ITEMS_SQL = f"""
+WITH {_PAIRS_SQL},
+kept AS (
+  SELECT CASE WHEN item_a = {DEFAULT_ITEM} THEN item_b ELSE item_a END AS item_id, score, strength
+  FROM pairs WHERE (item_a = {DEFAULT_ITEM} OR item_b = {DEFAULT_ITEM}) AND score > {MIN_SCORE} AND strength > {MIN_STRENGTH}
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY round(score, 9) DESC, strength DESC, item_id) AS INTEGER) AS rank FROM kept
+)
+SELECT ranked.item_id, t.title, ranked.score, ranked.strength, ranked.rank
+FROM ranked LEFT JOIN titles t ON t.item_id = ranked.item_id
+WHERE ranked.rank <= {TOP_K}
+"""
+
+ITEM_NEIGHBORS_TOP_K_SQL = f"""
+WITH {_PAIRS_SQL},
+kept AS (SELECT * FROM pairs WHERE score > {MIN_SCORE} AND strength > {MIN_STRENGTH}),
+both_ways AS (
+  SELECT item_a AS item_id, item_b AS neighbor_id, score, strength FROM kept
+  UNION ALL SELECT item_b, item_a, score, strength FROM kept
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(score, 9) DESC, strength DESC, neighbor_id)
+              AS INTEGER) AS rank
+  FROM both_ways
+)
+SELECT item_id, neighbor_id, score, strength, rank FROM ranked WHERE rank <= {TOP_K}
+"""

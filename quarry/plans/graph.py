@@ -90,3 +90,58 @@ def degrees_of_separation(
     """One row: hops from ``source`` to ``target`` and the edges that reach it at that hop."""
     distance, directions = graph.degrees_of_separation(graph.edges(_lines(spark, data_dir)), source, target, max_depth)
     return spark.createDataFrame([(distance, directions)], "distance INT, directions BIGINT")
+
+
+# Reference SQL (DuckDB dialect) over the raw adjacency lines and names.
+_TOKENS_SQL = r"""
+tok AS (SELECT list_filter(regexp_split_to_array(line, '\s+'), lambda x: x <> '') AS tk FROM adjacency_lines),
+vl AS (SELECT CAST(tk[1] AS BIGINT) AS id, list_transform(tk[2:], lambda x: CAST(x AS BIGINT)) AS nb
+       FROM tok WHERE len(tk) > 0),
+e AS (SELECT id AS src, unnest(nb) AS dst FROM vl)"""
+
+PARSE_ADJACENCY_LINES_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT id, list_sort(flatten(list(nb))) AS neighbors, CAST(len(flatten(list(nb))) AS INTEGER) AS degree
+FROM vl GROUP BY id
+"""
+
+VERTEX_DEGREE_SQL = f"WITH {_TOKENS_SQL} SELECT id, CAST(sum(len(nb)) AS BIGINT) AS degree FROM vl GROUP BY id"
+
+VERTEX_NEIGHBORS_LOOKUP_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT id, list_sort(flatten(list(nb))) AS neighbors, CAST(len(flatten(list(nb))) AS INTEGER) AS degree
+FROM vl WHERE id = {DEFAULT_SOURCE} GROUP BY id
+"""
+
+MOST_CONNECTED_VERTEX_SQL = f"""
+WITH {_TOKENS_SQL},
+d AS (SELECT id, CAST(sum(len(nb)) AS BIGINT) AS degree FROM vl GROUP BY id),
+best AS (SELECT id, degree FROM d ORDER BY degree DESC, id DESC LIMIT 1)
+SELECT best.id, (SELECT min(name) FROM hero_names h WHERE h.hero_id = best.id) AS name, best.degree FROM best
+"""
+
+ALL_HERO_IDS_SQL = f"""
+WITH {_TOKENS_SQL},
+g AS (SELECT DISTINCT CAST(unnest(tk) AS BIGINT) AS id FROM tok),
+n AS (SELECT DISTINCT hero_id AS id FROM hero_names)
+SELECT coalesce(g.id, n.id) AS id, n.id IS NOT NULL AS named, g.id IS NOT NULL AS in_graph
+FROM g FULL OUTER JOIN n ON g.id = n.id
+"""
+
+_BFS_SQL = f"""
+bfs(id, d) AS (
+  SELECT CAST({DEFAULT_SOURCE} AS BIGINT), 0
+  UNION SELECT e.dst, bfs.d + 1 FROM bfs JOIN e ON e.src = bfs.id WHERE bfs.d < {MAX_DEPTH}
+),
+dist AS (SELECT id, min(d) AS d FROM bfs GROUP BY id)"""
+
+BFS_DISTANCES_SQL = f"WITH RECURSIVE {_TOKENS_SQL}, {_BFS_SQL} SELECT id, CAST(d AS INTEGER) AS distance FROM dist"
+
+DEGREES_OF_SEPARATION_SQL = f"""
+WITH RECURSIVE {_TOKENS_SQL}, {_BFS_SQL},
+t AS (SELECT (SELECT d FROM dist WHERE id = {DEFAULT_TARGET}) AS d)
+SELECT CAST(t.d AS INTEGER) AS distance,
+       CAST((SELECT count(*) FROM e JOIN dist ON e.src = dist.id
+             WHERE e.dst = {DEFAULT_TARGET} AND dist.d = t.d - 1) AS BIGINT) AS directions
+FROM t
+"""

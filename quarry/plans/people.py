@@ -68,3 +68,17 @@ def load_people(spark: SparkSession, data_dir: str, out_path: str | None = None)
     clean_cols = [F.col("id"), F.trim(F.col("name")).alias("name"), F.col("age"), F.col("num_friends")]
     path = out_path or work_dir(spark, "people")
     return write_checked(classified, clean_cols, path, dedupe=True)
+
+
+# Reference SQL (DuckDB dialect) over the raw people table.
+AVERAGE_FRIENDS_BY_AGE_SQL = "SELECT age, avg(num_friends) AS avg_friends FROM people WHERE age IS NOT NULL GROUP BY age"
+
+PEOPLE_REPORT_SQL = "SELECT age, count(*) AS n FROM people GROUP BY age"
+
+TEENAGERS_REFERENCE_SQL = "SELECT id, name, age, num_friends FROM people WHERE age BETWEEN 13 AND 19"
+
+LOAD_PEOPLE_SQL = """
+SELECT DISTINCT id, trim(name) AS name, age, num_friends FROM people
+WHERE id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL AND num_friends IS NOT NULL
+  AND trim(name) <> '' AND age BETWEEN 0 AND 120 AND num_friends >= 0
+"""

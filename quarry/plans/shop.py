@@ -35,3 +35,7 @@ def approx_spend_quantiles(
     return row.select(F.explode(pairs).alias("p")).select(
         F.col("p.q").cast("double").alias("q"), F.col("p.amount").cast("decimal(12,2)").alias("amount")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw purchases table.
+CUSTOMER_SPEND_SQL = "SELECT customer_id, CAST(sum(amount) AS DECIMAL(38,2)) AS total FROM purchases GROUP BY customer_id"

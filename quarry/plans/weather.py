@@ -106,3 +106,54 @@ def load_readings(spark: SparkSession, data_dir: str, out_path: str | None = Non
     path = out_path or work_dir(spark, "readings")
     clean = write_checked(classified, clean_cols, path)
     return clean.select("station_id", "obs_date", "obs_type", "value", "m_flag", "s_flag", "obs_time")
+
+
+# Reference SQL (DuckDB dialect) over the raw readings table.
+_F = "value * CAST(0.1 AS DOUBLE) * (CAST(9 AS DOUBLE) / 5) + 32"
+
+MIN_TEMPERATURE_SQL = f"""
+SELECT station_id, min({_F}) AS temp_f FROM readings
+WHERE contains(obs_type, 'TMIN') AND value IS NOT NULL GROUP BY station_id
+"""
+
+MAX_TEMPERATURE_SQL = f"""
+SELECT station_id, max({_F}) AS temp_f FROM readings
+WHERE contains(obs_type, 'TMAX') AND value IS NOT NULL GROUP BY station_id
+"""
+
+TEMPERATURE_REPORT_LINES_SQL = f"""
+SELECT station_id, station_id || chr(9) || printf('%.2f', temp_f) || 'F' AS line
+FROM ({MIN_TEMPERATURE_SQL})
+"""
+
+READINGS_FAHRENHEIT_SQL = f"SELECT station_id, obs_date, obs_type, {_F} AS temp_f FROM readings"
+
+DAYS_WITH_MIN_AND_MAX_SQL = """
+SELECT station_id, obs_date FROM readings WHERE contains(obs_type, 'TMIN')
+INTERSECT
+SELECT station_id, obs_date FROM readings WHERE contains(obs_type, 'TMAX')
+"""
+
+MIN_DAYS_WITHOUT_MAX_SQL = """
+SELECT r.station_id, r.obs_date FROM readings r
+WHERE contains(r.obs_type, 'TMIN') AND NOT EXISTS (
+  SELECT 1 FROM readings m
+  WHERE contains(m.obs_type, 'TMAX') AND m.station_id = r.station_id AND m.obs_date = r.obs_date
+)
+"""
+
+STATION_TYPE_COVERAGE_SQL = """
+SELECT s.station_id, e.obs_type, count(r.station_id) AS n
+FROM (SELECT DISTINCT station_id FROM readings) s
+CROSS JOIN (VALUES ('TMAX'), ('TMIN'), ('PRCP'), ('SNOW'), ('SNWD')) e(obs_type)
+LEFT JOIN readings r ON r.station_id = s.station_id AND r.obs_type = e.obs_type
+GROUP BY s.station_id, e.obs_type
+"""
+
+LOAD_READINGS_SQL = """
+SELECT station_id, CAST(strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date, trim(obs_type) AS obs_type, value,
+       m_flag, s_flag, obs_time
+FROM readings
+WHERE value IS NOT NULL AND q_flag = '' AND regexp_full_match(obs_date, '[0-9]{8}')
+  AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL
+"""
