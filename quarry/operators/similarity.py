@@ -40,19 +40,34 @@ def valid_ratings(ratings: DataFrame, user: str = "user_id", item: str = "item_i
     )
 
 
-def co_ratings(ratings: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+def shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count, used where a stage's output dwarfs its input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def co_ratings(
+    ratings: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, partitions: int | None = None
+) -> DataFrame:
     """All co-ratings ``(user_id, item_a, item_b, x, y)`` of ``(user_id, item_id, rating)`` rows.
 
     An equi-join on the user with the theta condition ``item_a < item_b`` applied inside
-    the join; hot users are joined on (user, slice).
+    the join; hot users are joined on (user, slice). The input is hash-partitioned on the
+    join key into an explicit number of partitions first: the join emits far more rows
+    than it reads (quadratic per user), so partition counts sized from the input would
+    leave the pair generation and its map-side aggregation to a few tasks. Both sides of
+    the self-join reuse that one shuffle.
     """
+    n = partitions or shuffle_partitions(ratings.sparkSession)
     hot = skew.hot_keys(ratings, "user_id", rows_per_slice)
     if hot is None:
-        a, b = ratings.alias("a"), ratings.alias("b")
+        by_user = ratings.repartition(n, "user_id")
+        a, b = by_user.alias("a"), by_user.alias("b")
         cond = (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.item_id") < F.col("b.item_id"))
     else:
-        a = skew.split_rows(ratings, hot, "user_id", ["item_id", "rating"]).alias("a")
-        b = skew.replicate_rows(ratings, hot, "user_id").alias("b")
+        split = skew.split_rows(ratings, hot, "user_id", ["item_id", "rating"])
+        copies = skew.replicate_rows(ratings, hot, "user_id")
+        a = split.repartition(n, "user_id", skew.SLICE).alias("a")
+        b = copies.repartition(n, "user_id", skew.SLICE).alias("b")
         cond = (
             (F.col("a.user_id") == F.col("b.user_id"))
             & (F.col(f"a.{skew.SLICE}") == F.col(f"b.{skew.SLICE}"))
@@ -80,9 +95,11 @@ def cosine_by_key(pairs: DataFrame, keys: list[str], x: str = "x", y: str = "y")
     return agg.select(*keys, score.alias("score"), F.col("strength"))
 
 
-def item_similarity(ratings: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+def item_similarity(
+    ratings: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, partitions: int | None = None
+) -> DataFrame:
     """Every co-rated pair: ``(item_a, item_b, score, strength)`` with ``item_a < item_b``."""
-    pairs = co_ratings(valid_ratings(ratings), rows_per_slice)
+    pairs = co_ratings(valid_ratings(ratings), rows_per_slice, partitions)
     return cosine_by_key(pairs, ["item_a", "item_b"])
 
 
