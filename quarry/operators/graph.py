@@ -5,10 +5,14 @@ runs of blanks; a vertex may span several lines. Edges go from a line's vertex t
 neighbour entry in the listed direction, and a neighbour listed twice is two parallel
 edges.
 
-Breadth-first search keeps the distinct (src, dst) edges, with their multiplicity,
-hash-partitioned by ``src`` and cached, so each level joins only the new frontier to
-them. Every level's newly reached vertices are checkpointed to the session's checkpoint
-folder, which cuts the lineage and lets a lost executor be recovered from files.
+Breadth-first search keeps the distinct (src, dst) edges with their multiplicity,
+cached in their (src, dst) grouping, which stays balanced even when a hub vertex holds a
+large share of all edges. Each level joins only the new frontier to them: a frontier
+whose counted size is within ``MAX_BROADCAST_FRONTIER`` is broadcast, so the edges do not
+move at all; a larger one is shuffle-joined, where adaptive execution splits a hub's
+oversized partition. Every level's newly reached vertices are checkpointed to the
+session's checkpoint folder, which cuts the lineage and lets a lost executor be
+recovered from files.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from quarry.operators.relational import sorted_values_with_repeats
 from quarry.session import checkpoint_dir
 
 BLANK_RUN = r"\s+"
+# Largest frontier (vertices) broadcast to the edge join.
+MAX_BROADCAST_FRONTIER = 1_000_000
 
 
 def line_tokens(line: Column) -> Column:
@@ -95,14 +101,21 @@ class FrontierSearch:
     def __init__(self, edge_rows: DataFrame, source: int):
         spark = edge_rows.sparkSession
         checkpoint_dir(spark)
-        self.edges = edge_multiplicity(edge_rows).repartition("src").persist()
+        self.edges = edge_multiplicity(edge_rows).persist()
         start = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
         self.levels: list[DataFrame] = [start]
+        self.sizes: list[int] = [1]
 
     @property
     def frontier(self) -> DataFrame:
         return self.levels[-1]
 
+    def _join_frontier(self, edges: DataFrame) -> DataFrame:
+        frontier = self.frontier
+        if self.sizes[-1] <= MAX_BROADCAST_FRONTIER:
+            frontier = F.broadcast(frontier)
+        return frontier.join(edges, frontier["id"] == edges["src"])
+
     def visited(self) -> DataFrame:
         out = None
         for distance, level in enumerate(self.levels):
@@ -113,18 +126,18 @@ class FrontierSearch:
     def arrivals(self, target: int) -> int:
         """Edges, parallel copies counted, from the current frontier into ``target``."""
         into = self.edges.filter(F.col("dst") == F.lit(target))
-        hits = self.frontier.join(into, self.frontier["id"] == into["src"]).agg(F.sum("copies").alias("n"))
+        hits = self._join_frontier(into).agg(F.sum("copies").alias("n"))
         return int(hits.first()["n"] or 0)
 
     def expand(self) -> bool:
         """Add the next level; returns False when no new vertex is reached."""
-        reached = self.frontier.join(self.edges, self.frontier["id"] == self.edges["src"]).select(
-            F.col("dst").alias("id")
-        ).distinct()
+        reached = self._join_frontier(self.edges).select(F.col("dst").alias("id")).distinct()
         new = reached.join(self.visited().select("id"), "id", "left_anti").checkpoint(eager=True)
-        if new.isEmpty():
+        size = new.count()
+        if size == 0:
             return False
         self.levels.append(new)
+        self.sizes.append(size)
         return True
 
     def close(self) -> None:
@@ -134,10 +147,13 @@ class FrontierSearch:
 def bfs_distances(edge_rows: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
     """Least hop count from ``source`` to every vertex reachable within ``max_depth`` edges."""
     search = FrontierSearch(edge_rows, source)
-    for _ in range(max_depth):
-        if not search.expand():
-            break
-    return search.visited()
+    try:
+        for _ in range(max_depth):
+            if not search.expand():
+                break
+        return search.visited()
+    finally:
+        search.close()
 
 
 def degrees_of_separation(edge_rows: DataFrame, source: int, target: int, max_depth: int = 10) -> tuple[int | None, int]:

@@ -76,3 +76,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
+
+
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least the cluster's parallelism when it has fewer partitions.
+
+    A large input already has many splits and is returned as is; a scan of one unsplittable
+    file (a single row group) would otherwise run CPU-heavy per-row work, such as regular
+    expressions or Python batches, in one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

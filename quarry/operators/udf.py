@@ -15,7 +15,15 @@ from pyspark.sql.types import StructType
 
 def _records(pdf: pd.DataFrame) -> list[dict]:
     """Rows of a batch as dicts, with missing values as None (not NaN or NaT)."""
-    return pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+    columns = []
+    for name in pdf.columns:
+        series = pdf[name]
+        values = series.tolist()
+        if series.hasnans:
+            values = [None if missing else v for v, missing in zip(values, series.isna().tolist())]
+        columns.append(values)
+    names = list(pdf.columns)
+    return [dict(zip(names, row)) for row in zip(*columns)]
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: StructType | str) -> DataFrame:

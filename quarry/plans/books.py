@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_non_ascii, whitespace_tokens, word_tokens
+from quarry.operators.skew import spread_input
 from quarry.sources.tables import read_table
 
 
 def count_tokens(lines: DataFrame, tokens) -> DataFrame:
-    """Occurrences of every token produced by the array expression ``tokens``: ``(word, n)``."""
-    return lines.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of every token produced by the array expression ``tokens``: ``(word, n)``.
+
+    Lines are spread over the cluster first when the input has few partitions, since
+    tokenising is the expensive step.
+    """
+    return spread_input(lines).select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators.skew import spread_input
 from quarry.operators.udf import flat_map_rows
 from quarry.sources.tables import read_table
 
@@ -23,7 +24,7 @@ def rating_to_likes(row: dict):
 
 def apply_user_function(spark: SparkSession, data_dir: str, fn=rating_to_likes, schema: str = LIKES_SCHEMA) -> DataFrame:
     """Run ``fn`` over every ratings row, in parallel Arrow batches, returning what it yields."""
-    return flat_map_rows(read_table(spark, data_dir, "ratings"), fn, schema)
+    return flat_map_rows(spread_input(read_table(spark, data_dir, "ratings")), fn, schema)
 
 
 # Reference SQL (DuckDB dialect) for the example row function.

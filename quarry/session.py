@@ -8,7 +8,6 @@ only invents a folder when the session runs in local mode and the setting is abs
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,17 +71,11 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote schemes)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, to tell whether an input changed."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hadoop_path)
+    size = fs.getContentSummary(hadoop_path).getLength()
+    return f"{size}-{status.getModificationTime()}"
