@@ -37,13 +37,15 @@ def teenagers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.newSession().sql(TEENAGERS_SQL)
 
 
-def people_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_report(spark: SparkSession, data_dir: str, show_teenagers: int = 20) -> DataFrame:
     """Head count per age (NULL its own group), in age order.
 
-    Also registers the shared view, so the teenager list (``teenagers``) can be asked in
-    SQL by any session.
+    Registers the shared view first and answers the teenager query in SQL over it from
+    another session, printing the first ``show_teenagers`` rows (0 prints nothing).
     """
     register_people_view(spark, data_dir)
+    if show_teenagers:
+        spark.newSession().sql(TEENAGERS_SQL).show(show_teenagers, truncate=False)
     people = spark.table(f"global_temp.{PEOPLE_VIEW}")
     return people.groupBy("age").agg(F.count(F.lit(1)).alias("n")).orderBy("age")
 
