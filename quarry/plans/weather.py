@@ -52,13 +52,25 @@ def _station_days(readings: DataFrame, element: str) -> DataFrame:
 
 
 def days_with_min_and_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct station days that have both a TMIN and a TMAX reading (set intersection)."""
+    """Distinct station days that have both a TMIN and a TMAX reading.
+
+    The intersection of the two sets of station days, computed in one scan: each day's
+    rows are reduced (map-side first) to whether it has either element.
+    """
     readings = _readings(spark, data_dir)
-    return _station_days(readings, "TMIN").intersect(_station_days(readings, "TMAX"))
+    is_min = element_contains(F.col("obs_type"), "TMIN")
+    is_max = element_contains(F.col("obs_type"), "TMAX")
+    flagged = readings.filter(is_min | is_max).select("station_id", "obs_date", is_min.alias("m"), is_max.alias("x"))
+    days = flagged.groupBy("station_id", "obs_date").agg(F.bool_or("m").alias("m"), F.bool_or("x").alias("x"))
+    return days.filter(F.col("m") & F.col("x")).select("station_id", "obs_date")
 
 
 def min_days_without_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TMIN rows whose station day has no TMAX row, repeats kept (left anti join)."""
+    """TMIN rows whose station day has no TMAX row, repeats kept.
+
+    A left anti join against the distinct TMAX days; a station day with very many TMIN
+    rows is split by adaptive skew-join handling rather than expanded from a count.
+    """
     readings = _readings(spark, data_dir)
     maxima = _station_days(readings, "TMAX").distinct()
     return _station_days(readings, "TMIN").join(maxima, ["station_id", "obs_date"], "left_anti")
