@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import similarity as sim
 from quarry.operators.relational import attach_titles, cogroup_sorted, sorted_values_with_repeats
-from quarry.session import work_dir
+from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
 # The film the original job looks up, used when no item is given.
@@ -177,7 +177,7 @@ def item_similarity(spark: SparkSession, data_dir: str, out_path: str | None = N
     Returns the table read back from ``out_path`` (default: ``item_similarity`` in the
     work folder), so the result is what was saved and its lineage starts at the files.
     """
-    path = out_path or work_dir(spark, "item_similarity")
+    path = out_path or output_dir(spark, "item_similarity", data_dir)
     item_similarity_pairs(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -220,7 +220,7 @@ def item_neighbors_top_k(
     table = sim.neighbors_top_k(pairs, min_score, min_strength, k).select(
         "item_id", "neighbor_id", "score", "strength", "rank"
     )
-    path = out_path or work_dir(spark, "item_neighbors")
+    path = out_path or output_dir(spark, "item_neighbors", data_dir)
     table.repartitionByRange("item_id").sortWithinPartitions("item_id", "rank").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

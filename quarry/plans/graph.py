@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph
 from quarry.operators.relational import sorted_values_with_repeats
-from quarry.session import work_dir
+from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
 # Vertices used when no other is given: a hub of the graph and another vertex.
@@ -27,7 +27,7 @@ def parse_adjacency_lines(spark: SparkSession, data_dir: str, out_path: str | No
     and left out of the vertex table at ``<out>/vertices``.
     """
     lines = _lines(spark, data_dir)
-    path = out_path or work_dir(spark, "graph")
+    path = out_path or output_dir(spark, "graph", data_dir)
     rejected = graph.parse_lines(lines).filter(F.col("bad")).select("line_id", "line")
     rejected.write.mode("overwrite").parquet(f"{path}/rejected")
     graph.vertex_table(lines).write.mode("overwrite").parquet(f"{path}/vertices")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import write_checked
-from quarry.session import work_dir
+from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
 # Name of the global (cross-session) view of the member table.
@@ -68,7 +68,7 @@ def load_people(spark: SparkSession, data_dir: str, out_path: str | None = None)
     """Distinct valid member records with trimmed names; invalid ones go to quarantine."""
     classified = classify_people(_people(spark, data_dir))
     clean_cols = [F.col("id"), F.trim(F.col("name")).alias("name"), F.col("age"), F.col("num_friends")]
-    path = out_path or work_dir(spark, "people")
+    path = out_path or output_dir(spark, "people", data_dir)
     return write_checked(classified, clean_cols, path, dedupe=True)
 
 

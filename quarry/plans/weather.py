@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.report import station_line
 from quarry.functions.weather import element_contains, tenths_celsius_to_fahrenheit
 from quarry.operators.quality import write_checked
-from quarry.session import work_dir
+from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
 # Elements reported per station by station_type_coverage.
@@ -115,7 +115,7 @@ def load_readings(spark: SparkSession, data_dir: str, out_path: str | None = Non
         F.col("s_flag"),
         F.col("obs_time"),
     ]
-    path = out_path or work_dir(spark, "readings")
+    path = out_path or output_dir(spark, "readings", data_dir)
     clean = write_checked(classified, clean_cols, path)
     return clean.select("station_id", "obs_date", "obs_type", "value", "m_flag", "s_flag", "obs_time")
 

@@ -8,6 +8,7 @@ only invents a folder when the session runs in local mode and the setting is abs
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -66,6 +67,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "quarry", *parts])
 
 
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The stable folder where ``job`` keeps its result for the input folder ``data_dir``.
+
+    Reruns on the same input overwrite the same folder; another input gets its own.
+    """
+    return work_dir(spark, job, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below ``work_dir`` (one per run), for round trips and scratch output."""
     return work_dir(spark, *parts, uuid.uuid4().hex)

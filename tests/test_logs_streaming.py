@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import functions as F
-
 from quarry.streaming import logs
 
 # Made-up log lines: a dotted IPv4 host with a negative offset, a dotless host without
@@ -75,4 +73,16 @@ def test_raw_text_stream(spark, scratch):
     q.awaitTermination()
     got = {r.status: r.n for r in spark.table("text_status_counts").collect()}
     assert got == {200: 1, 404: 1, 500: 1, None: 1}
-    assert F is not None
+
+
+def test_every_micro_batch_emits_the_whole_table(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for i, line in enumerate(LINES):
+        landed(spark, [line], first_id=100 + i).coalesce(1).write.mode("append").parquet(landing)
+    stream = logs.read_log_stream(spark, landing, max_files_per_trigger=1)
+    sink = os.path.join(scratch, "counts")
+    query = logs.start_status_counts(stream, sink, os.path.join(scratch, "ckpt"), available_now=True)
+    logs.run_until_caught_up(query)
+    batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == len(LINES)
+    assert sum(r.n for r in spark.read.parquet(sink).collect()) == len(LINES)

@@ -8,8 +8,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
-
 from quarry.operators import similarity as sim
 
 SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE"
@@ -128,4 +126,3 @@ def test_flagship_reads_only_needed_columns(spark, sf0001):
 
     plan = films.similar_items(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "rated_at" not in plan.split("ReadSchema")[1].split("\n")[0]
-    assert F is not None
