@@ -48,15 +48,18 @@ class LatestTable:
         return {b for _, b in self._log()}
 
     def current(self) -> DataFrame | None:
-        v = self.version()
-        return self.spark.read.parquet(f"{self.path}/v={v}") if v else None
+        return self._read(self.version())
+
+    def _read(self, version: int) -> DataFrame | None:
+        return self.spark.read.parquet(f"{self.path}/v={version}") if version else None
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Merge ``batch`` unless it was merged before; returns whether it was applied."""
-        if batch_id in self.applied():
+        log = self._log()
+        if batch_id in {b for _, b in log}:
             return False
-        v = self.version()
-        current = self.current()
+        v = max((n for n, _ in log), default=0)
+        current = self._read(v)
         combined = batch if current is None else current.unionByName(batch)
         latest_by_key(combined, self.keys, self.order).write.mode("overwrite").parquet(f"{self.path}/v={v + 1}")
         log_row = self.spark.createDataFrame([(v + 1, batch_id)], LOG_SCHEMA)
