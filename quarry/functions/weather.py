@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def tenths_celsius_to_fahrenheit(value: Column) -> Column:
     """Tenths of a degree Celsius to degrees Fahrenheit: ``value * 0.1 * (9 / 5) + 32``.
 
-    Evaluated in that order, so results match the original arithmetic to the last bit.
+    Evaluated in that order, so results are the same to the last bit wherever it runs.
     """
     return value * F.lit(0.1) * (F.lit(9.0) / F.lit(5.0)) + F.lit(32.0)
 

@@ -39,7 +39,7 @@ def word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised word counts with non-ASCII characters deleted after counting.
 
     Words that become equal are not merged, and words left empty are hidden, as the
-    printed report of the original job showed them.
+    plain-ASCII report prints them.
     """
     counts = word_count_normalized(spark, data_dir)
     stripped = counts.select(strip_non_ascii(F.col("word")).alias("word"), "n")

@@ -15,9 +15,9 @@ from quarry.operators.relational import attach_titles, cogroup_sorted, sorted_va
 from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
-# The film the original job looks up, used when no item is given.
+# The film looked up when no item is given.
 DEFAULT_ITEM = 50
-# Thresholds of the original neighbour search: strict score and co-rating count.
+# Default thresholds of the neighbour search: strict score and co-rating count.
 MIN_SCORE = 0.97
 MIN_STRENGTH = 50
 TOP_K = 10
