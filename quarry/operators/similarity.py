@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import skew
 
-# A user with more ratings than this is spread over several join tasks.
+# A user with more ratings than this is spread over several join tasks; in the all-pairs
+# self-join each task then builds at most about this many squared co-ratings.
 DEFAULT_ROWS_PER_SLICE = 20_000
 # Largest set of one item's ratings that is broadcast to the join with all ratings.
 MAX_BROADCAST_ITEM_ROWS = 2_000_000
@@ -58,7 +59,7 @@ def co_ratings(
     the self-join reuse that one shuffle.
     """
     n = partitions or shuffle_partitions(ratings.sparkSession)
-    hot = skew.hot_keys(ratings, "user_id", rows_per_slice)
+    hot = skew.hot_keys(ratings, "user_id", rows_per_slice, quadratic=True)
     if hot is None:
         by_user = ratings.repartition(n, "user_id")
         a, b = by_user.alias("a"), by_user.alias("b")
