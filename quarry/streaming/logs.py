@@ -11,12 +11,17 @@ counted twice.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.logs import log_fields, status
 
+# Partitions of the status-count state: a few hundred status codes at most.
+STATE_PARTITIONS = 4
+
 # Schema of landed log files: one row per delivered line.
 LANDING_SCHEMA = "line_id BIGINT, file_name STRING, arrived_at TIMESTAMP_NTZ, line STRING"
 
@@ -55,14 +60,37 @@ def _overwrite_with(path: str):
     return write
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    """Temporarily set the shuffle partition count; a starting query copies the session's settings."""
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_status_counts(
-    lines: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = False, name: str | None = None
+    lines: DataFrame,
+    sink_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    name: str | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Running count per status, emitting the whole count table after every micro-batch.
 
-    The count state lives in the checkpoint's state store (one row per status). Each
-    micro-batch replaces the table at ``sink_path`` with the complete counts; replaying a
-    batch after a restart writes the same table again.
+    The count state lives in the checkpoint's state store: one row per status, so it
+    needs only ``state_partitions`` partitions however large the stream is (the count is
+    fixed at the first start and kept in the checkpoint). Parsing and partial counting
+    run in parallel before the shuffle. Each micro-batch replaces the table at
+    ``sink_path`` with the complete counts; replaying a batch after a restart writes the
+    same table again.
     """
     writer = (
         status_counts(lines)
@@ -74,7 +102,8 @@ def start_status_counts(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _shuffle_partitions(lines.sparkSession, state_partitions):
+        return writer.start()
 
 
 def start_parsed_log_append(
