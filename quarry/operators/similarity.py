@@ -19,6 +19,8 @@ users' other rows only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from quarry.operators import skew
 # A user with more ratings than this is spread over several join tasks; in the all-pairs
 # self-join each task then builds at most about this many squared co-ratings.
 DEFAULT_ROWS_PER_SLICE = 20_000
+# Co-ratings per partition of the all-pairs self-join (about a few hundred MB of rows).
+DEFAULT_PAIRS_PER_PARTITION = 20_000_000
 # Largest set of one item's ratings that is broadcast to the join with all ratings.
 MAX_BROADCAST_ITEM_ROWS = 2_000_000
 # Scores are ranked after rounding to this many decimals, so that float noise in the last
@@ -42,24 +46,43 @@ def valid_ratings(ratings: DataFrame, user: str = "user_id", item: str = "item_i
 
 
 def shuffle_partitions(spark) -> int:
-    """The session's shuffle partition count, used where a stage's output dwarfs its input."""
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def co_rating_plan(counts: DataFrame, rows_per_slice: int) -> tuple[int, int]:
+    """Exact number of co-ratings, sum of n(n-1)/2 over users, and number of hot users,
+    from the per-user counts in one small job."""
+    row = counts.agg(
+        F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("pairs"),
+        F.count_if(F.col("count") > rows_per_slice).alias("hot"),
+    ).first()
+    return int(row["pairs"] or 0), int(row["hot"] or 0)
+
+
 def co_ratings(
-    ratings: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, partitions: int | None = None
+    ratings: DataFrame,
+    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+    partitions: int | None = None,
+    pairs_per_partition: int = DEFAULT_PAIRS_PER_PARTITION,
 ) -> DataFrame:
     """All co-ratings ``(user_id, item_a, item_b, x, y)`` of ``(user_id, item_id, rating)`` rows.
 
     An equi-join on the user with the theta condition ``item_a < item_b`` applied inside
     the join; hot users are joined on (user, slice). The input is hash-partitioned on the
-    join key into an explicit number of partitions first: the join emits far more rows
-    than it reads (quadratic per user), so partition counts sized from the input would
-    leave the pair generation and its map-side aggregation to a few tasks. Both sides of
-    the self-join reuse that one shuffle.
+    join key first, into a number of partitions sized from the exact co-rating count
+    (unless ``partitions`` is given): the join emits far more rows than it reads
+    (quadratic per user), so counts sized from the input would leave the pair generation
+    and its map-side aggregation to a few tasks. Both sides of the self-join reuse that
+    one shuffle.
     """
-    n = partitions or shuffle_partitions(ratings.sparkSession)
-    hot = skew.hot_keys(ratings, "user_id", rows_per_slice, quadratic=True)
+    counts = skew.key_counts(ratings, "user_id").persist()
+    try:
+        total, n_hot = co_rating_plan(counts, rows_per_slice)
+        n = partitions or max(shuffle_partitions(ratings.sparkSession), math.ceil(total / pairs_per_partition))
+        hot = skew.hot_keys(ratings, "user_id", rows_per_slice, quadratic=True, counts=counts) if n_hot else None
+    finally:
+        counts.unpersist()
     if hot is None:
         by_user = ratings.repartition(n, "user_id")
         a, b = by_user.alias("a"), by_user.alias("b")

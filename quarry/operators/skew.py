@@ -29,31 +29,35 @@ SLICES = "_slices"
 MAX_BROADCAST_HOT_KEYS = 200_000
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_slice: int, quadratic: bool = False) -> DataFrame | None:
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key, ``(key, count)``; combined map-side, so the shuffle carries one row per key and task."""
+    return df.groupBy(key).count()
+
+
+def hot_keys(
+    df: DataFrame, key: str, rows_per_slice: int, quadratic: bool = False, counts: DataFrame | None = None
+) -> DataFrame | None:
     """Keys of ``df`` with more than ``rows_per_slice`` rows, with their slice counts.
 
     For a join whose work per key is linear in its rows, a key of ``n`` rows gets
     ``ceil(n / rows_per_slice)`` slices. For a self-join, where a key's work is quadratic,
     it gets ``ceil((n / rows_per_slice)^2)`` slices (at most ``n``), so each task does no
-    more pair work than a key of ``rows_per_slice`` rows would.
+    more pair work than a key of ``rows_per_slice`` rows would. ``counts`` may pass
+    precomputed ``key_counts``.
 
     Returns None when no key is hot, so callers can keep the plain join plan.
     """
     ratio = F.col("count") / F.lit(rows_per_slice)
     slices = F.least(F.ceil(ratio * ratio), F.col("count")) if quadratic else F.ceil(ratio)
-    counts = (
-        df.groupBy(key)
-        .count()
-        .filter(F.col("count") > rows_per_slice)
-        .select(key, slices.cast("int").alias(SLICES))
-    ).persist()
-    n_hot = counts.count()
+    source = counts if counts is not None else key_counts(df, key)
+    hot = source.filter(F.col("count") > rows_per_slice).select(key, slices.cast("int").alias(SLICES)).persist()
+    n_hot = hot.count()
     if n_hot == 0:
-        counts.unpersist()
+        hot.unpersist()
         return None
     if n_hot <= MAX_BROADCAST_HOT_KEYS:
-        return F.broadcast(counts)
-    return counts
+        return F.broadcast(hot)
+    return hot
 
 
 def _with_slices(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:

@@ -213,15 +213,17 @@ def item_neighbors_top_k(
 ) -> DataFrame:
     """For every film its best ``k`` neighbours above the thresholds; written for lookups.
 
-    The neighbour table is written partitioned into files by ``item_id`` ranges and sorted,
-    so a lookup of one film reads little. Returns the rows read back.
+    The neighbour table keeps the window's partitioning by ``item_id`` and is sorted by
+    item within each file, so Parquet statistics let a lookup of one film skip most row
+    groups. (A range repartition would sample its input in an extra pass, recomputing
+    the whole pair aggregation.) Returns the rows read back.
     """
     pairs = item_similarity_pairs(spark, data_dir)
     table = sim.neighbors_top_k(pairs, min_score, min_strength, k).select(
         "item_id", "neighbor_id", "score", "strength", "rank"
     )
     path = out_path or output_dir(spark, "item_neighbors", data_dir)
-    table.repartitionByRange("item_id").sortWithinPartitions("item_id", "rank").write.mode("overwrite").parquet(path)
+    table.sortWithinPartitions("item_id", "rank").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
