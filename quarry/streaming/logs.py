@@ -106,6 +106,20 @@ def start_status_counts(
         return writer.start()
 
 
+def start_status_counts_console(lines: DataFrame, checkpoint_path: str, trigger_seconds: int = 10) -> StreamingQuery:
+    """Running count per status printed to the console after every micro-batch (complete mode)."""
+    with _shuffle_partitions(lines.sparkSession, STATE_PARTITIONS):
+        return (
+            status_counts(lines)
+            .writeStream.outputMode("complete")
+            .format("console")
+            .option("truncate", "false")
+            .option("checkpointLocation", checkpoint_path)
+            .trigger(processingTime=f"{trigger_seconds} seconds")
+            .start()
+        )
+
+
 def start_parsed_log_append(
     lines: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = False, name: str | None = None
 ) -> StreamingQuery:
