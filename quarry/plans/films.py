@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import similarity as sim
-from quarry.operators.relational import attach_titles, cogroup_sorted, sorted_values_with_repeats
+from quarry.operators.relational import attach_titles, catalog_ids, cogroup_sorted, sorted_values_with_repeats
 from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
@@ -56,7 +56,9 @@ def top_items(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """
     counts = popularity(_ratings(spark, data_dir))
     top = sim.rank_top_k(counts, [F.col("n").desc(), F.col("item_id").asc()], k)
-    return attach_titles(top, _titles(spark, data_dir)).select("item_id", "title", "n", "rank").orderBy("rank")
+    return attach_titles(top, _titles(spark, data_dir), bounded=True).select("item_id", "title", "n", "rank").orderBy(
+        "rank"
+    )
 
 
 def title_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +73,12 @@ def title_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings rows whose item is not in the catalog; NULL item ids are included.
 
-    A NOT IN over the catalog written as a left anti join against the broadcast catalog
-    keys (an anti join never matches NULL, so NULL item ids stay).
+    A NOT IN over the catalog written as a left anti join against the catalog keys,
+    broadcast within a counted bound (an anti join never matches NULL, so NULL item ids
+    stay).
     """
-    ids = _titles(spark, data_dir).select("item_id").filter(F.col("item_id").isNotNull())
-    return _ratings(spark, data_dir).join(F.broadcast(ids), "item_id", "left_anti").select(
+    ids = catalog_ids(_titles(spark, data_dir))
+    return _ratings(spark, data_dir).join(ids, "item_id", "left_anti").select(
         "user_id", "item_id", "rating", "rated_at"
     )
 
@@ -198,9 +201,8 @@ def similar_items(
     neighbours = sim.item_neighbors(_ratings(spark, data_dir), item_id)
     kept = sim.filter_similar_pairs(neighbours, min_score, min_strength)
     top = sim.rank_top_k(kept, sim.neighbor_order("item_id"), k)
-    return attach_titles(top, _titles(spark, data_dir)).select("item_id", "title", "score", "strength", "rank").orderBy(
-        "rank"
-    )
+    titled = attach_titles(top, _titles(spark, data_dir), bounded=True)
+    return titled.select("item_id", "title", "score", "strength", "rank").orderBy("rank")
 
 
 def item_neighbors_top_k(

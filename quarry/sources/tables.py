@@ -26,10 +26,6 @@ SCHEMAS = {
     "access_lines": "line_id BIGINT, file_name STRING, arrived_at TIMESTAMP_NTZ, line STRING",
 }
 
-# The film catalog is a dimension: it grows with the data only up to 40,000 items, so it
-# is small enough to broadcast to every task at any scale.
-TITLES_MAX_ROWS = 40_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
