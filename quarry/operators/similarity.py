@@ -88,7 +88,7 @@ def co_ratings(
         a, b = by_user.alias("a"), by_user.alias("b")
         cond = (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.item_id") < F.col("b.item_id"))
     else:
-        split = skew.split_rows(ratings, hot, "user_id", ["item_id", "rating"])
+        split = skew.split_rows(ratings, hot, "user_id")
         copies = skew.replicate_rows(ratings, hot, "user_id")
         a = split.repartition(n, "user_id", skew.SLICE).alias("a")
         b = copies.repartition(n, "user_id", skew.SLICE).alias("b")
@@ -161,7 +161,7 @@ def item_neighbors(
         if hot is None:
             joined = others.join(query_rows, "user_id")
         else:
-            split = skew.split_rows(others, hot, "user_id", ["item_id", "rating"])
+            split = skew.split_rows(others, hot, "user_id")
             copies = skew.replicate_rows(query_rows, hot, "user_id")
             joined = split.join(copies, ["user_id", skew.SLICE])
     before = F.lit(item_id) < F.col("item_id")

@@ -8,8 +8,8 @@ operators here find such keys and spread them:
   key and task) and keeps keys above a row threshold, with the number of slices each
   needs. Its size is bounded by ``total_rows / rows_per_slice``; the count is checked
   before it is broadcast, and a plain shuffle join is used beyond the limit.
-* ``split_rows`` gives each row of a hot key one slice, chosen by a hash of the row so the
-  choice is the same when a task is retried.
+* ``split_rows`` gives each row of a hot key one slice, drawn at random so that even
+  exact copies of one row spread evenly.
 * ``replicate_rows`` copies each row of a hot key to every slice.
 
 Joining a split side to a replicated side on (key, slice) produces exactly the pairs of
@@ -64,10 +64,21 @@ def _with_slices(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return df.join(hot, key, "left").withColumn(SLICES, F.coalesce(F.col(SLICES), F.lit(1)))
 
 
-def split_rows(df: DataFrame, hot: DataFrame, key: str, spread: list[str | Column]) -> DataFrame:
-    """Assign each row a slice in [0, slices) by a hash of the ``spread`` columns."""
+def split_rows(df: DataFrame, hot: DataFrame, key: str, spread: list[str | Column] | None = None, seed: int = 17) -> DataFrame:
+    """Assign each row a slice in [0, slices).
+
+    By default the slice is a seeded random draw per row, so even exact copies of one row
+    are spread evenly. The draw depends only on the row's input partition and position,
+    so a retried task over the same input repeats it; Spark reruns the downstream stages
+    of a nondeterministic stage whose input changed. With ``spread`` columns the slice is
+    a hash of their values instead (content-stable, but copies share a slice).
+    """
     with_n = _with_slices(df, hot, key)
-    return with_n.withColumn(SLICE, F.pmod(F.xxhash64(*spread), F.col(SLICES)).cast("int")).drop(SLICES)
+    if spread:
+        slice_of = F.pmod(F.xxhash64(*spread), F.col(SLICES))
+    else:
+        slice_of = F.floor(F.rand(seed) * F.col(SLICES))
+    return with_n.withColumn(SLICE, slice_of.cast("int")).drop(SLICES)
 
 
 def replicate_rows(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
