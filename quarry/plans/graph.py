@@ -42,9 +42,12 @@ def vertex_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 def vertex_neighbors_lookup(spark: SparkSession, data_dir: str, vertex: int = DEFAULT_SOURCE) -> DataFrame:
     """The merged, sorted neighbour list of one vertex (no row when it starts no line).
 
-    The vertex filter is applied to parsed lines before any grouping.
+    Lines that do not contain the id's digits at all are dropped by a plain substring test
+    before any tokenising (a superset of the vertex's lines); the exact test on the parsed
+    first token follows, before any grouping.
     """
-    lines = graph.vertex_lines(_lines(spark, data_dir)).filter(F.col("id") == F.lit(vertex))
+    candidates = _lines(spark, data_dir).filter(F.col("line").contains(str(abs(vertex))))
+    lines = graph.vertex_lines(candidates).filter(F.col("id") == F.lit(vertex))
     entries = lines.select("id", F.explode_outer("neighbors").alias("neighbor"))
     merged = sorted_values_with_repeats(entries, "id", "neighbor", "neighbors")
     return merged.select("id", "neighbors", F.size("neighbors").alias("degree"))
