@@ -1,68 +1,120 @@
-"""A keyed table that batches are merged into, one version folder per merge.
+"""A keyed table that batches are merged into, one bucketed version per merge.
 
 Layout under ``path``::
 
-    v=<n>/          the table after the n-th merge (Parquet)
-    _log/           one row (version, batch_id) per committed merge (Parquet, appended)
+    v=<n>/          the table after the n-th merge, bucketed by the key columns
+    _log/           one row (version, batch_id, buckets) per committed merge (Parquet, appended)
 
-A merge reads the current version, combines it with the batch by ``quarry.operators.
-quality.latest_by_key`` and writes the next version; only then is the log row appended.
-A merge interrupted before its log row is redone on restart, and a batch whose id is in
-the log is skipped, so batches are neither lost nor applied twice.
+Each version is registered in the session catalog as a bucketed table, so Spark knows
+its rows are hash-partitioned by the key. A merge reduces the batch to its latest row per
+key (a shuffle of the batch only), full-outer-joins it to the current version, whose
+side needs no shuffle, keeps the greater row of each key and writes the next version in
+the same bucket layout. Only then is the log row appended: a merge interrupted before
+its log row is redone on restart, and a batch whose id is in the log is skipped, so
+batches are neither lost nor applied twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import latest_by_key
 
-LOG_SCHEMA = "version INT, batch_id STRING"
+LOG_SCHEMA = "version INT, batch_id STRING, buckets INT"
 
 
 class LatestTable:
-    """Table holding one current row per ``keys``, the greatest by ``order``."""
+    """Table holding one current row per ``keys``, the greatest by ``order``.
+
+    ``buckets`` fixes the bucket count when the table is created; an existing table keeps
+    the count recorded in its log.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.order = order
+        self.requested_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._prefix = "latest_" + hashlib.sha1(self.path.encode()).hexdigest()[:12]
 
-    def _log(self) -> list[tuple[int, str]]:
+    def _log(self) -> list[tuple[int, str, int]]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log").collect()
         except Exception as exc:  # the log does not exist before the first merge
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return [(r.version, r.batch_id) for r in rows]
+        return [(r.version, r.batch_id, r.buckets) for r in rows]
 
     def version(self) -> int:
         """Number of the latest committed version, 0 when nothing was merged."""
-        return max((v for v, _ in self._log()), default=0)
+        return max((v for v, _, _ in self._log()), default=0)
 
     def applied(self) -> set[str]:
         """Ids of the batches already merged."""
-        return {b for _, b in self._log()}
+        return {b for _, b, _ in self._log()}
+
+    def _table_name(self, version: int) -> str:
+        return f"{self._prefix}_v{version}"
+
+    def _read(self, version: int, buckets: int) -> DataFrame | None:
+        """Version ``version`` as a bucketed catalog table (registered again after a restart)."""
+        if not version:
+            return None
+        name = self._table_name(version)
+        if not self.spark.catalog.tableExists(name):
+            location = f"{self.path}/v={version}"
+            schema = self.spark.read.parquet(location).schema
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            keys = ", ".join(f"`{k}`" for k in self.keys)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) "
+                f"SORTED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+        return self.spark.table(name)
 
     def current(self) -> DataFrame | None:
-        return self._read(self.version())
-
-    def _read(self, version: int) -> DataFrame | None:
-        return self.spark.read.parquet(f"{self.path}/v={version}") if version else None
+        log = self._log()
+        if not log:
+            return None
+        version, _, buckets = max(log)
+        return self._read(version, buckets)
+
+    def _combine(self, current: DataFrame | None, batch: DataFrame, buckets: int) -> DataFrame:
+        # The batch is reduced to one row per key first (combined map-side, so repeated keys
+        # never gather in one task), then hash-partitioned into exactly the bucket layout,
+        # which lets the join use the stored version's buckets as they are.
+        latest = latest_by_key(batch, self.keys, self.order).repartition(buckets, *self.keys)
+        if current is None:
+            return latest
+        values = [c for c in current.columns if c not in self.keys]
+        ordered = self.order + [c for c in values if c not in self.order]
+        stored = current.select(*self.keys, F.struct(*ordered).alias("_old"))
+        incoming = latest.select(*self.keys, F.struct(*ordered).cast(stored.schema["_old"].dataType).alias("_new"))
+        best = stored.join(incoming, self.keys, "full_outer").select(*self.keys, F.greatest("_old", "_new").alias("_b"))
+        return best.select(*self.keys, *[F.col(f"_b.{c}").alias(c) for c in values])
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Merge ``batch`` unless it was merged before; returns whether it was applied."""
         log = self._log()
-        if batch_id in {b for _, b in log}:
+        if batch_id in {b for _, b, _ in log}:
             return False
-        v = max((n for n, _ in log), default=0)
-        current = self._read(v)
-        combined = batch if current is None else current.unionByName(batch)
-        latest_by_key(combined, self.keys, self.order).write.mode("overwrite").parquet(f"{self.path}/v={v + 1}")
-        log_row = self.spark.createDataFrame([(v + 1, batch_id)], LOG_SCHEMA)
+        version, _, buckets = max(log) if log else (0, None, self.requested_buckets)
+        merged = self._combine(self._read(version, buckets), batch, buckets)
+        name = self._table_name(version + 1)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        (
+            merged.write.mode("overwrite")
+            .bucketBy(buckets, *self.keys)
+            .sortBy(*self.keys)
+            .option("path", f"{self.path}/v={version + 1}")
+            .saveAsTable(name)
+        )
+        log_row = self.spark.createDataFrame([(version + 1, batch_id, buckets)], LOG_SCHEMA)
         log_row.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return True
 

@@ -78,3 +78,23 @@ def test_load_titles_parses_dates_and_rejects_repeated_ids(spark, scratch):
     write_table(spark, scratch, "titles", [(1, "a", None, []), (1, "b", None, [])])
     with pytest.raises(ValueError):
         catalog.load_titles(spark, scratch, out_path=os.path.join(scratch, "t2"))
+
+
+def test_merge_reads_the_stored_version_without_a_shuffle_and_survives_a_new_catalog(spark, scratch):
+    rows = spark.createDataFrame(
+        [(u, i, float(1 + (u + i) % 5), T(2020, 1, 1)) for u in range(30) for i in range(20)], SCHEMAS["ratings"]
+    )
+    store = LatestTable(spark, os.path.join(scratch, "s"), ["user_id", "item_id"], ["rated_at", "rating"], buckets=4)
+    assert store.merge("first", rows)
+    newer = rows.filter(F.col("user_id") < 3).withColumn("rated_at", F.lit(T(2022, 1, 1)))
+    plan = store._combine(store.current(), newer, 4)._jdf.queryExecution().executedPlan().toString()
+    # The stored side is read bucket by bucket; only the batch is shuffled (to reduce it,
+    # then into the bucket layout).
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert store.merge("second", newer)
+    before = sorted(map(tuple, store.current().collect()))
+    spark.sql(f"DROP TABLE {store._table_name(2)}")
+    reopened = LatestTable(spark, os.path.join(scratch, "s"), ["user_id", "item_id"], ["rated_at", "rating"])
+    assert sorted(map(tuple, reopened.current().collect())) == before
+    assert sum(1 for r in before if r[3] == T(2022, 1, 1)) == 60
