@@ -36,9 +36,14 @@ BLANKS = r"[ \t]+"
 NO_QUOTE = "\u0000"
 
 
+def hadoop_path(path: str) -> str:
+    """``path`` with the retired ``s3n://`` scheme replaced by ``s3a://``."""
+    return "s3a://" + path[len("s3n://"):] if path.startswith("s3n://") else path
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files (local, HDFS or object-store paths): one column ``value``."""
-    return spark.read.text(path)
+    return spark.read.text(hadoop_path(path))
 
 
 def _fields(line: Column, sep: str) -> Column:
@@ -55,14 +60,23 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds.try_cast("bigint"), F.lit(EPOCH).cast("timestamp_ntz"))
 
 
-def read_ratings_text(spark: SparkSession, path: str, sep: str = "whitespace") -> DataFrame:
-    """Rating lines ``user item rating time``, separated by blanks/tabs (default) or e.g. ``::``."""
+def read_ratings_text(spark: SparkSession, path: str, sep: str = "whitespace", strict: bool = False) -> DataFrame:
+    """Rating lines ``user item rating time``, separated by blanks/tabs (default) or e.g. ``::``.
+
+    A field that does not convert is NULL; with ``strict`` a line without a valid user,
+    item and rating fails the job instead. The time field is optional.
+    """
     fields = _fields(F.col("value"), sep)
     lines = read_lines(spark, path).filter(F.trim(F.col("value")) != "")
+    user = _field(fields, 0).try_cast("bigint")
+    item = _field(fields, 1).try_cast("bigint")
+    rating = _field(fields, 2).try_cast("double")
+    if strict:
+        lines = _fail_on(lines, [user.isNull(), item.isNull(), rating.isNull()])
     return lines.select(
-        _field(fields, 0).try_cast("bigint").alias("user_id"),
-        _field(fields, 1).try_cast("bigint").alias("item_id"),
-        _field(fields, 2).try_cast("double").alias("rating"),
+        user.alias("user_id"),
+        item.alias("item_id"),
+        rating.alias("rating"),
         epoch_seconds_to_timestamp(_field(fields, 3)).alias("rated_at"),
     )
 
@@ -96,44 +110,72 @@ def read_titles_text(
     )
 
 
-def read_delimited(spark: SparkSession, path: str, names_and_types: list[tuple[str, str]], sep: str = ",") -> DataFrame:
+def read_delimited(
+    spark: SparkSession,
+    path: str,
+    names_and_types: list[tuple[str, str]],
+    sep: str = ",",
+    strict: bool = False,
+    required: int | None = None,
+) -> DataFrame:
     """Headerless delimited lines; quotes are ordinary characters, extra fields are ignored.
 
     Every field is read as text and converted with ``try_cast``, so a bad value is NULL
-    and a short line has NULLs at its end.
+    and a short line has NULLs at its end. With ``strict``, a line with fewer than
+    ``required`` fields (default: all) or a non-empty field that does not convert fails
+    the job instead, naming the line.
     """
     lines = read_lines(spark, path).filter(F.trim(F.col("value")) != "")
     fields = F.split(F.regexp_replace(F.col("value"), r"\r$", ""), sep)
-    cols = []
+    needed = len(names_and_types) if required is None else required
+    cols, problems = [], [F.size(fields) < F.lit(needed)]
     for i, (name, dtype) in enumerate(names_and_types):
         value = _field(fields, i)
-        cols.append((value if dtype == "string" else F.trim(value).try_cast(dtype)).alias(name))
+        if dtype == "string":
+            cols.append(value.alias(name))
+            continue
+        typed = F.trim(value).try_cast(dtype)
+        problems.append(typed.isNull() & (F.trim(value) != F.lit("")))
+        cols.append(typed.alias(name))
+    if strict:
+        lines = _fail_on(lines, problems)
     return lines.select(*cols)
 
 
-def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_delimited(spark, path, [("id", "bigint"), ("name", "string"), ("age", "int"), ("num_friends", "int")])
+def _fail_on(lines: DataFrame, problems: list[Column]) -> DataFrame:
+    """Fail the job at the first line (column ``value``) for which any problem holds."""
+    bad = F.coalesce(problems[0], F.lit(False))
+    for p in problems[1:]:
+        bad = bad | F.coalesce(p, F.lit(False))
+    failure = F.raise_error(F.concat(F.lit("malformed line: "), F.col("value")))
+    return lines.filter(F.when(bad, failure.cast("boolean")).otherwise(F.lit(True)))
+
+
+def read_people_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    return read_delimited(
+        spark, path, [("id", "bigint"), ("name", "string"), ("age", "int"), ("num_friends", "int")], strict=strict
+    )
 
 
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_readings_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     names = ["station_id", "obs_date", "obs_type", "value", "m_flag", "q_flag", "s_flag", "obs_time"]
     types = ["string", "string", "string", "double", "string", "string", "string", "string"]
-    df = read_delimited(spark, path, list(zip(names, types)))
+    df = read_delimited(spark, path, list(zip(names, types)), strict=strict, required=4)
     # Flags are '' when unset, never NULL; a missing time stays NULL.
     fixed = {c: F.coalesce(F.col(c), F.lit("")) for c in ("m_flag", "q_flag", "s_flag")}
     fixed["obs_time"] = F.when(F.col("obs_time") != "", F.col("obs_time"))
     return df.withColumns(fixed).select(*names)
 
 
-def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_purchases_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     return read_delimited(
-        spark, path, [("customer_id", "bigint"), ("item_id", "bigint"), ("amount", "decimal(12,2)")]
+        spark, path, [("customer_id", "bigint"), ("item_id", "bigint"), ("amount", "decimal(12,2)")], strict=strict
     )
 
 
-def read_points_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_points_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """``label,x`` lines; ``point_id`` numbers the lines (stable for the same files and splits)."""
-    df = read_delimited(spark, path, [("label", "double"), ("x", "double")])
+    df = read_delimited(spark, path, [("label", "double"), ("x", "double")], strict=strict)
     return df.select((F.monotonically_increasing_id() + 1).alias("point_id"), "label", "x")
 
 

@@ -81,3 +81,31 @@ def test_imported_tables_feed_the_jobs(spark, scratch):
     top = films.similar_items(spark, out, item_id=10, min_score=0.9, min_strength=0).collect()
     assert [(r.item_id, r.title, r.strength) for r in top] == [(20, "Twenty (1991)", 2)]
     assert graph.degrees_of_separation(spark, out, source=1, target=3).first() == (2, 1)
+
+
+def test_strict_mode_fails_on_a_malformed_line(spark, scratch):
+    import pytest
+
+    good = write(scratch, "ok.csv", "0,Will,33,385\n1,Jean-Luc,26,2\n")
+    assert text.read_people_csv(spark, good, strict=True).count() == 2
+    bad = write(scratch, "bad.csv", "0,Will,33,385\n2,Bad,x,3\n")
+    with pytest.raises(Exception, match="malformed line: 2,Bad,x,3"):
+        text.read_people_csv(spark, bad, strict=True).collect()
+    short = write(scratch, "short.csv", "ITE00100554,18000101,TMAX\n")
+    with pytest.raises(Exception, match="malformed line"):
+        text.read_readings_csv(spark, short, strict=True).collect()
+    four = write(scratch, "four.csv", "ITE00100554,18000101,TMAX,-75\n")
+    assert text.read_readings_csv(spark, four, strict=True).first().value == -75.0
+
+
+def test_retired_s3n_scheme_is_mapped():
+    assert text.hadoop_path("s3n://bucket/x") == "s3a://bucket/x"
+    assert text.hadoop_path("/local/x") == "/local/x"
+
+
+def test_strict_ratings(spark, scratch):
+    import pytest
+
+    assert text.read_ratings_text(spark, write(scratch, "r1", "1 2 3\n"), strict=True).first().rated_at is None
+    with pytest.raises(Exception, match="malformed line"):
+        text.read_ratings_text(spark, write(scratch, "r2", "1 2 x 0\n"), strict=True).collect()
