@@ -11,8 +11,14 @@ pair::
 The norms cover co-raters only and nothing is mean-centred. The three sums and the count
 are ordinary aggregates, so Spark combines them map-side before the shuffle by pair.
 
-The all-pairs self-join is quadratic in each user's number of ratings; users above
-``rows_per_slice`` ratings are split across several tasks (see ``quarry.operators.skew``).
+Exact repeats of a (user, item, rating) row are first collapsed into one row with a
+weight ``w`` (map-side combined); a co-rating of two weighted rows stands for
+``w_a * w_b`` co-ratings, so the sums become ``sum(x*y*w)`` and so on and the strength
+``sum(w)``. The results are the same, and a group of copies, however large, joins as one
+row.
+
+The all-pairs self-join is quadratic in each user's number of distinct rows; users above
+``rows_per_slice`` of them are split across several tasks (see ``quarry.operators.skew``).
 Neighbours of one item never build all pairs: that item's rows are joined to the same
 users' other rows only.
 """
@@ -45,14 +51,19 @@ def valid_ratings(ratings: DataFrame, user: str = "user_id", item: str = "item_i
     )
 
 
+def weighted_ratings(ratings: DataFrame) -> DataFrame:
+    """``(user_id, item_id, rating, w)``: each distinct row once, with ``w`` its number of copies."""
+    return ratings.groupBy("user_id", "item_id", "rating").agg(F.count(F.lit(1)).alias("w"))
+
+
 def shuffle_partitions(spark) -> int:
     """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def co_rating_plan(counts: DataFrame, rows_per_slice: int) -> tuple[int, int]:
-    """Exact number of co-ratings, sum of n(n-1)/2 over users, and number of hot users,
-    from the per-user counts in one small job."""
+    """Exact number of joined rows, sum of n(n-1)/2 over users' distinct rows, and number
+    of hot users, from the per-user counts in one small job."""
     row = counts.agg(
         F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("pairs"),
         F.count_if(F.col("count") > rows_per_slice).alias("hot"),
@@ -66,30 +77,32 @@ def co_ratings(
     partitions: int | None = None,
     pairs_per_partition: int = DEFAULT_PAIRS_PER_PARTITION,
 ) -> DataFrame:
-    """All co-ratings ``(user_id, item_a, item_b, x, y)`` of ``(user_id, item_id, rating)`` rows.
-
-    An equi-join on the user with the theta condition ``item_a < item_b`` applied inside
-    the join; hot users are joined on (user, slice). The input is hash-partitioned on the
-    join key first, into a number of partitions sized from the exact co-rating count
-    (unless ``partitions`` is given): the join emits far more rows than it reads
-    (quadratic per user), so counts sized from the input would leave the pair generation
-    and its map-side aggregation to a few tasks. Both sides of the self-join reuse that
-    one shuffle.
+    """Weighted co-ratings ``(user_id, item_a, item_b, x, y, w)`` of ``(user_id, item_id, rating)`` rows.
+
+    Repeated rows are collapsed first (``weighted_ratings``); ``w`` is the number of
+    co-ratings a joined row stands for. An equi-join on the user with the theta condition
+    ``item_a < item_b`` applied inside the join; hot users are joined on (user, slice).
+    The rows are hash-partitioned on the join key first, into a number of partitions sized
+    from the exact joined-row count (unless ``partitions`` is given): the join emits far
+    more rows than it reads (quadratic per user), so counts sized from the input would
+    leave the pair generation and its map-side aggregation to a few tasks. Both sides of
+    the self-join reuse that one shuffle.
     """
-    counts = skew.key_counts(ratings, "user_id").persist()
+    rows = weighted_ratings(ratings)
+    counts = skew.key_counts(rows, "user_id").persist()
     try:
         total, n_hot = co_rating_plan(counts, rows_per_slice)
         n = partitions or max(shuffle_partitions(ratings.sparkSession), math.ceil(total / pairs_per_partition))
-        hot = skew.hot_keys(ratings, "user_id", rows_per_slice, quadratic=True, counts=counts) if n_hot else None
+        hot = skew.hot_keys(rows, "user_id", rows_per_slice, quadratic=True, counts=counts) if n_hot else None
     finally:
         counts.unpersist()
     if hot is None:
-        by_user = ratings.repartition(n, "user_id")
+        by_user = rows.repartition(n, "user_id")
         a, b = by_user.alias("a"), by_user.alias("b")
         cond = (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.item_id") < F.col("b.item_id"))
     else:
-        split = skew.split_rows(ratings, hot, "user_id")
-        copies = skew.replicate_rows(ratings, hot, "user_id")
+        split = skew.split_rows(rows, hot, "user_id")
+        copies = skew.replicate_rows(rows, hot, "user_id")
         a = split.repartition(n, "user_id", skew.SLICE).alias("a")
         b = copies.repartition(n, "user_id", skew.SLICE).alias("b")
         cond = (
@@ -103,16 +116,21 @@ def co_ratings(
         F.col("b.item_id").alias("item_b"),
         F.col("a.rating").alias("x"),
         F.col("b.rating").alias("y"),
+        (F.col("a.w") * F.col("b.w")).alias("w"),
     )
 
 
-def cosine_by_key(pairs: DataFrame, keys: list[str], x: str = "x", y: str = "y") -> DataFrame:
-    """Per group of ``keys``: cosine ``score`` of the x and y columns and ``strength`` (row count)."""
+def cosine_by_key(pairs: DataFrame, keys: list[str], x: str = "x", y: str = "y", w: str | None = "w") -> DataFrame:
+    """Per group of ``keys``: cosine ``score`` of the x and y columns and ``strength``.
+
+    Each row counts ``w`` times (once when ``w`` is None); strength is the weighted row count.
+    """
+    weight = F.col(w).cast("double") if w else F.lit(1.0)
     agg = pairs.groupBy(*keys).agg(
-        F.sum(F.col(x) * F.col(y)).alias("_sxy"),
-        F.sum(F.col(x) * F.col(x)).alias("_sxx"),
-        F.sum(F.col(y) * F.col(y)).alias("_syy"),
-        F.count(F.lit(1)).alias("strength"),
+        F.sum(F.col(x) * F.col(y) * weight).alias("_sxy"),
+        F.sum(F.col(x) * F.col(x) * weight).alias("_sxx"),
+        F.sum(F.col(y) * F.col(y) * weight).alias("_syy"),
+        (F.sum(F.col(w)) if w else F.count(F.lit(1))).cast("bigint").alias("strength"),
     )
     denom = F.sqrt("_sxx") * F.sqrt("_syy")
     score = F.when(denom == 0, F.lit(0.0)).otherwise(F.col("_sxy") / denom)
@@ -146,13 +164,18 @@ def item_neighbors(
     """Score and strength of every item co-rated with ``item_id``: ``(item_id, score, strength)``.
 
     Equal to the pairs of ``item_similarity`` that contain ``item_id``, with the other
-    member as ``item_id``, without building any other pair. The query item's rows are
-    broadcast when a count bounds them; a very popular item is joined by a shuffle on
-    the user instead, with hot users split.
+    member as ``item_id``, without building any other pair. The query item's (weighted)
+    rows are broadcast when a count bounds them, so the other rows are never shuffled
+    before the final aggregation; a very popular item is joined by a shuffle on the user
+    instead, with hot users split.
     """
     r = valid_ratings(ratings)
-    query_rows = r.filter(F.col("item_id") == F.lit(item_id)).select("user_id", F.col("rating").alias("q"))
-    others = r.filter(F.col("item_id") != F.lit(item_id))
+    # Only the film's own rows are collapsed into weighted rows: the join is linear in the
+    # other rows, but copies of the film's rows would multiply them.
+    query_rows = weighted_ratings(r.filter(F.col("item_id") == F.lit(item_id))).select(
+        "user_id", F.col("rating").alias("q"), F.col("w").alias("wq")
+    )
+    others = r.filter(F.col("item_id") != F.lit(item_id)).withColumn("w", F.lit(1).cast("bigint"))
     query_rows, small = skew.bounded_broadcast(query_rows, max_broadcast_rows)
     if small:
         joined = others.join(query_rows, "user_id")
@@ -169,6 +192,7 @@ def item_neighbors(
         "item_id",
         F.when(before, F.col("q")).otherwise(F.col("rating")).alias("x"),
         F.when(before, F.col("rating")).otherwise(F.col("q")).alias("y"),
+        (F.col("w") * F.col("wq")).alias("w"),
     )
     return cosine_by_key(oriented, ["item_id"])
 

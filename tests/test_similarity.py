@@ -126,3 +126,19 @@ def test_flagship_reads_only_needed_columns(spark, sf0001):
 
     plan = films.similar_items(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "rated_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_groups_of_copies_join_as_weighted_rows(spark):
+    # Made-up ratings: one user repeats the same two rows hundreds of times.
+    rows = [(1, 3, 4.0)] * 300 + [(1, 7, 2.0)] * 200 + [(1, 9, 5.0), (2, 3, 1.0), (2, 7, 5.0)]
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    want = brute_force_pairs(rows)
+    got = as_dict(sim.item_similarity(ratings))
+    assert set(got) == set(want) and got[(3, 7)][1] == 300 * 200 + 1
+    for key, (score, strength) in want.items():
+        assert got[key] == (pytest.approx(score, abs=1e-9), strength)
+    near = {r.item_id: (r.score, r.strength) for r in sim.item_neighbors(ratings, 3).collect()}
+    assert near == {7: (pytest.approx(want[(3, 7)][0], abs=1e-9), want[(3, 7)][1]),
+                    9: (pytest.approx(want[(3, 9)][0], abs=1e-9), want[(3, 9)][1])}
+    joined = sim.co_ratings(sim.valid_ratings(ratings)).count()
+    assert joined == 4
