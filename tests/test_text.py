@@ -39,3 +39,24 @@ def test_strip_non_ascii_keeps_rows_apart(spark):
     df = spark.createDataFrame([("café", 1), ("caf", 2), ("ή", 3)], "word STRING, n BIGINT")
     rows = df.select(strip_non_ascii(F.col("word")).alias("w"), "n").filter(F.col("w") != "").collect()
     assert sorted((r.w, r.n) for r in rows) == [("caf", 1), ("caf", 2)]
+
+
+def test_tokenisers_agree_with_an_independent_implementation(spark):
+    import random
+
+    import regex
+
+    # Made-up strings over letters, accents, combining marks, Greek capitals (final sigma),
+    # digits, punctuation and several kinds of spaces.
+    alphabet = list("abcXYZéÉçΣΑΒσςΩ0129_'’-.,!?") + ["́", " ", "  ", "\t", " ", "　", " ", "\u0085"]
+    rnd = random.Random(11)
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 40))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, text STRING")
+    got = {
+        r.i: (list(r.raw), list(r.words))
+        for r in df.select("i", whitespace_tokens(F.col("text")).alias("raw"), word_tokens(F.col("text")).alias("words")).collect()
+    }
+    for i, t in enumerate(texts):
+        raw = [x for x in regex.split(r"[\t-\r\x1c-\x1f\x85\p{Z}]+", t) if x]
+        words = [x for x in regex.split(r"[^\p{L}\p{N}_]+", t.lower()) if x]
+        assert got[i] == (raw, words), t
