@@ -86,3 +86,41 @@ def test_every_micro_batch_emits_the_whole_table(spark, scratch):
     batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(batches) == len(LINES)
     assert sum(r.n for r in spark.read.parquet(sink).collect()) == len(LINES)
+
+
+def test_log_fields_agree_with_python_patterns_on_generated_lines(spark):
+    import random
+    import re
+
+    from pyspark.sql import functions as F
+
+    from quarry.functions import logs as patterns
+    from quarry.functions.logs import log_fields
+
+    rnd = random.Random(5)
+    hosts = ["192.0.2.7", "localhost", "2001:db8::1", "a.example.org", ""]
+    zones = ["-0500", "+0100", "+0000", "0100"]
+    requests = ['"GET /x HTTP/1.1"', '"POST /y?q=1"', '"-"', '"GET  /z  HTTP/1.0"', ""]
+    tails = [" 200 512", " 404 -", " 302 10 \"http://r/\" \"agent\"", " 2000 5", " 500 7\n", ""]
+    # Made-up log-like lines, many of them deliberately malformed.
+    lines = []
+    for _ in range(300):
+        line = f"{rnd.choice(hosts)} - - [0{rnd.randint(1, 9)}/Jan/2024:03:04:0{rnd.randint(0, 9)} {rnd.choice(zones)}] "
+        line += rnd.choice(requests) + rnd.choice(tails)
+        lines.append(line if rnd.random() > 0.1 else line[: rnd.randint(0, len(line))])
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i INT, line STRING")
+    got = {r.i: tuple(r)[1:] for r in df.select("i", *log_fields(F.col("line"))).collect()}
+
+    def first(pattern, text, group=1):
+        m = re.search(pattern, text)
+        return m.group(group) if m else ""
+
+    for i, t in enumerate(lines):
+        status = first(patterns.STATUS, t)
+        size = first(patterns.CONTENT_SIZE, t)
+        want = (
+            first(patterns.HOST, t), first(patterns.TIMESTAMP, t),
+            first(patterns.REQUEST, t, 1), first(patterns.REQUEST, t, 2), first(patterns.REQUEST, t, 3),
+            int(status) if status else None, int(size) if size else None,
+        )
+        assert got[i] == want, t
