@@ -64,7 +64,9 @@ def _with_slices(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return df.join(hot, key, "left").withColumn(SLICES, F.coalesce(F.col(SLICES), F.lit(1)))
 
 
-def split_rows(df: DataFrame, hot: DataFrame, key: str, spread: list[str | Column] | None = None, seed: int = 17) -> DataFrame:
+def split_rows(
+    df: DataFrame, hot: DataFrame, key: str, spread: list[str | Column] | None = None, seed: int = 17
+) -> DataFrame:
     """Assign each row a slice in [0, slices).
 
     By default the slice is a seeded random draw per row, so even exact copies of one row

@@ -68,7 +68,9 @@ def most_connected_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_hero_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id in the name list or anywhere in the graph, flagged by where it was found."""
     tokens = graph.parse_lines(_lines(spark, data_dir)).select(F.explode("ids").alias("id"))
-    in_graph = tokens.filter(F.col("id").isNotNull()).select("id", F.lit(False).alias("named"), F.lit(True).alias("in_graph"))
+    in_graph = tokens.filter(F.col("id").isNotNull()).select(
+        "id", F.lit(False).alias("named"), F.lit(True).alias("in_graph")
+    )
     named = read_table(spark, data_dir, "hero_names").select(
         F.col("hero_id").alias("id"), F.lit(True).alias("named"), F.lit(False).alias("in_graph")
     )
