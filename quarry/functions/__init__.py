@@ -1,0 +1 @@
+"""Column expressions: tokenisers, web-log fields, unit conversions and report formats."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over files landing in a folder."""
