@@ -82,31 +82,46 @@ def read_ratings_text(spark: SparkSession, path: str, sep: str = "whitespace", s
 
 
 def read_titles_text(
-    spark: SparkSession, path: str, sep: str = "|", encoding: str = "ISO-8859-1", genres_field: bool | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = "|",
+    encoding: str = "ISO-8859-1",
+    genres_field: bool | None = None,
+    genre_names: list[str] | None = None,
+    first_flag: int = 5,
 ) -> DataFrame:
     """Film catalog lines ``item<sep>title<sep>third...``, decoded with ``encoding``.
 
     With ``sep='|'`` the third field is the release date; with ``sep='::'`` it is a
-    ``|``-separated genre list (``genres_field`` overrides the choice).
+    ``|``-separated genre list (``genres_field`` overrides the choice). A pipe layout that
+    ends in one 0/1 flag field per genre gets its ``genres`` from ``genre_names``, the
+    genre of each flag field in order, starting at field ``first_flag`` (0-based).
     """
-    with_genres = (sep != "|") if genres_field is None else genres_field
+    with_genres = (sep != "|") if genre_names is None and genres_field is None else bool(genres_field)
+    n_fields = first_flag + len(genre_names) if genre_names else 3
     raw = (
         spark.read.option("sep", sep)
         .option("quote", NO_QUOTE)
         .option("encoding", encoding)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
-        .schema("f0 STRING, f1 STRING, f2 STRING")
+        .schema(", ".join(f"f{i} STRING" for i in range(n_fields)))
         .csv(path)
     )
-    genres = F.when(F.col("f2").isNull() | (F.col("f2") == ""), F.array().cast("array<string>")).otherwise(
-        F.split(F.col("f2"), r"\|")
-    )
+    if genre_names:
+        flagged = [F.when(F.trim(F.col(f"f{first_flag + i}")) == "1", F.lit(g)) for i, g in enumerate(genre_names)]
+        genres = F.filter(F.array(*flagged), lambda g: g.isNotNull())
+    elif with_genres:
+        genres = F.when(F.col("f2").isNull() | (F.col("f2") == ""), F.array().cast("array<string>")).otherwise(
+            F.split(F.col("f2"), r"\|")
+        )
+    else:
+        genres = F.array().cast("array<string>")
     return raw.select(
         F.trim(F.col("f0")).try_cast("bigint").alias("item_id"),
         F.col("f1").alias("title"),
         (F.lit(None).cast("string") if with_genres else F.col("f2")).alias("release_date"),
-        (genres if with_genres else F.array().cast("array<string>")).alias("genres"),
+        genres.alias("genres"),
     )
 
 

@@ -109,3 +109,12 @@ def test_strict_ratings(spark, scratch):
     assert text.read_ratings_text(spark, write(scratch, "r1", "1 2 3\n"), strict=True).first().rated_at is None
     with pytest.raises(Exception, match="malformed line"):
         text.read_ratings_text(spark, write(scratch, "r2", "1 2 x 0\n"), strict=True).collect()
+
+
+def test_pipe_titles_with_genre_flags(spark, scratch):
+    # Made-up catalog lines: id|title|date|video date|url|flag per genre.
+    path = write(scratch, "g.item", "1|A (1995)|01-Jan-1995||http://x|0|1|1\n2|B (1996)|02-Feb-1996||http://y|0|0|0\n",
+                 encoding="latin-1")
+    rows = {r.item_id: r for r in text.read_titles_text(spark, path, genre_names=["unknown", "Action", "Drama"]).collect()}
+    assert rows[1].genres == ["Action", "Drama"] and rows[2].genres == []
+    assert rows[1].release_date == "01-Jan-1995"
