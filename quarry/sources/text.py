@@ -24,14 +24,18 @@ access_lines   raw log lines, one file per delivery
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.skew import bounded_broadcast
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import SCHEMAS, table_path
 
 EPOCH = "1970-01-01 00:00:00"
 BLANKS = r"[ \t]+"
+# Largest table of file splits (one row each) that is broadcast when numbering lines.
+MAX_BROADCAST_SPLITS = 1_000_000
 # Quote character that never occurs, so quotes in fields are ordinary characters.
 NO_QUOTE = "\u0000"
 
@@ -197,14 +201,27 @@ def read_points_csv(spark: SparkSession, path: str, strict: bool = False) -> Dat
 def read_book_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of each book file: ``book_id`` from the file path, 1-based ``line_no``.
 
-    Each file is read whole so line numbers are exact; a book is one task's input.
+    Files are read in ordinary splits, so a very large book is spread over many tasks.
+    Lines are numbered within each split, and each split is offset by the line counts of
+    the earlier splits of the same file (a table of one row per split). The numbered
+    lines are checkpointed so the numbering cannot change when a task is retried.
     """
-    books = spark.read.text(path, wholetext=True).select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("book_id"), F.col("value")
-    )
-    text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return books.select("book_id", F.posexplode(F.split(text, r"\r?\n")).alias("pos", "text")).select(
-        "book_id", (F.col("pos") + 1).cast("int").alias("line_no"), "text"
+    checkpoint_dir(spark)
+    lines = spark.read.text(hadoop_path(path)).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("text"),
+    ).checkpoint(eager=True)
+    splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    offsets, _ = bounded_broadcast(offsets, MAX_BROADCAST_SPLITS)
+    numbered = lines.join(offsets, ["_file", "_block"])
+    return numbered.select(
+        F.xxhash64("_file").alias("book_id"),
+        (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "text",
     )
 
 

@@ -118,3 +118,22 @@ def test_pipe_titles_with_genre_flags(spark, scratch):
     rows = {r.item_id: r for r in text.read_titles_text(spark, path, genre_names=["unknown", "Action", "Drama"]).collect()}
     assert rows[1].genres == ["Action", "Drama"] and rows[2].genres == []
     assert rows[1].release_date == "01-Jan-1995"
+
+
+def test_book_line_numbers_span_many_splits(spark, scratch):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    lines = [f"line {i} " + "x" * (i % 7) for i in range(1, 301)] + ["", "last"]
+    write(scratch, "books/long.txt", "\n".join(lines) + "\n")
+    write(scratch, "books/short.txt", "one\ntwo\n")
+    spark.conf.set(key, "256")
+    try:
+        got = text.read_book_lines(spark, os.path.join(scratch, "books")).collect()
+    finally:
+        spark.conf.set(key, before)
+    by_book = {}
+    for r in got:
+        by_book.setdefault(r.book_id, {})[r.line_no] = r.text
+    long_book = max(by_book.values(), key=len)
+    assert long_book == {i + 1: t for i, t in enumerate(lines)}
+    assert sorted(map(len, by_book.values())) == [2, len(lines)]
