@@ -50,8 +50,13 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def vertex_lines(lines: DataFrame) -> DataFrame:
     """One row per valid line: ``id`` (first token) and ``neighbors`` (the other tokens)."""
-    parsed = parse_lines(lines).filter(~F.col("bad"))
-    return parsed.select(F.col("ids")[0].alias("id"), F.slice("ids", 2, F.size("ids")).alias("neighbors"))
+    return parsed_vertex_lines(parse_lines(lines))
+
+
+def parsed_vertex_lines(parsed: DataFrame) -> DataFrame:
+    """``vertex_lines`` of lines already run through ``parse_lines``."""
+    valid = parsed.filter(~F.col("bad"))
+    return valid.select(F.col("ids")[0].alias("id"), F.slice("ids", 2, F.size("ids")).alias("neighbors"))
 
 
 def vertex_table(lines: DataFrame) -> DataFrame:
@@ -60,7 +65,12 @@ def vertex_table(lines: DataFrame) -> DataFrame:
     Neighbour entries are counted per (vertex, neighbour) before grouping, so a hub vertex
     sends its distinct neighbours, not every entry, through the shuffle.
     """
-    entries = vertex_lines(lines).select("id", F.explode_outer("neighbors").alias("neighbor"))
+    return parsed_vertex_table(parse_lines(lines))
+
+
+def parsed_vertex_table(parsed: DataFrame) -> DataFrame:
+    """``vertex_table`` of lines already run through ``parse_lines``."""
+    entries = parsed_vertex_lines(parsed).select("id", F.explode_outer("neighbors").alias("neighbor"))
     merged = sorted_values_with_repeats(entries, "id", "neighbor", "neighbors")
     return merged.select("id", "neighbors", F.size("neighbors").alias("degree"))
 

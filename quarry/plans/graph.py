@@ -26,11 +26,14 @@ def parse_adjacency_lines(spark: SparkSession, data_dir: str, out_path: str | No
     Lines holding a token that is not a 64-bit integer are written to ``<out>/rejected``
     and left out of the vertex table at ``<out>/vertices``.
     """
-    lines = _lines(spark, data_dir)
     path = out_path or output_dir(spark, "graph", data_dir)
-    rejected = graph.parse_lines(lines).filter(F.col("bad")).select("line_id", "line")
-    rejected.write.mode("overwrite").parquet(f"{path}/rejected")
-    graph.vertex_table(lines).write.mode("overwrite").parquet(f"{path}/vertices")
+    # Tokenising is the expensive step; both outputs reuse the parsed lines.
+    parsed = graph.parse_lines(_lines(spark, data_dir)).persist()
+    try:
+        parsed.filter(F.col("bad")).select("line_id", "line").write.mode("overwrite").parquet(f"{path}/rejected")
+        graph.parsed_vertex_table(parsed).write.mode("overwrite").parquet(f"{path}/vertices")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{path}/vertices")
 
 
