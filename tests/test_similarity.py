@@ -142,3 +142,17 @@ def test_groups_of_copies_join_as_weighted_rows(spark):
                     9: (pytest.approx(want[(3, 9)][0], abs=1e-9), want[(3, 9)][1])}
     joined = sim.co_ratings(sim.valid_ratings(ratings)).count()
     assert joined == 4
+
+
+def test_neighbour_table_from_a_written_pair_table(spark, sf0001, scratch):
+    from quarry.plans import films
+
+    pairs = films.item_similarity(spark, sf0001, out_path=f"{scratch}/pairs")
+    assert pairs.count() > 0
+    direct = films.item_neighbors_top_k(spark, sf0001, min_strength=1, out_path=f"{scratch}/n1")
+    reused = films.item_neighbors_top_k(spark, sf0001, min_strength=1, out_path=f"{scratch}/n2", pairs_path=f"{scratch}/pairs")
+    assert as_rounded_rows(direct) == as_rounded_rows(reused)
+
+
+def as_rounded_rows(df):
+    return sorted(tuple(round(v, 12) if isinstance(v, float) else v for v in r) for r in df.collect())
