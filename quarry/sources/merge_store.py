@@ -29,8 +29,9 @@ LOG_SCHEMA = "version INT, batch_id STRING, buckets INT"
 class LatestTable:
     """Table holding one current row per ``keys``, the greatest by ``order``.
 
-    ``buckets`` fixes the bucket count when the table is created; an existing table keeps
-    the count recorded in its log.
+    ``buckets`` fixes the bucket count when the table is created (default: the cluster's
+    parallelism, one bucket per core); an existing table keeps the count recorded in its
+    log.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], buckets: int | None = None):
@@ -38,7 +39,7 @@ class LatestTable:
         self.path = path.rstrip("/")
         self.keys = keys
         self.order = order
-        self.requested_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.requested_buckets = buckets or spark.sparkContext.defaultParallelism
         self._prefix = "latest_" + hashlib.sha1(self.path.encode()).hexdigest()[:12]
 
     def _log(self) -> list[tuple[int, str, int]]:
