@@ -131,10 +131,10 @@ def duplicate_groups(incoming: DataFrame, stored: DataFrame | None = None) -> Da
     both = settled(both.select("digest", F.greatest("new.last", "old.last").alias("keep_id"), F.expr("new.copies + old.copies").alias("group_size")))
     within = groups.filter("copies > 1").join(both, "digest", "left_anti").select("digest", "last", "copies")
     repeated = both.union(within)
-    repeated = small_side(settled(repeated))
+    repeated = small_side(settled(repeated), F.lit(8))
 
     # Equal texts are combined before they are shuffled, so a large group of copies stays cheap.
-    members = small_side(settled(rows.join(repeated, "digest").select("doc_id", "tag", "digest")))
+    members = small_side(settled(rows.join(repeated, "digest").select("doc_id", "tag", "digest")), F.lit(8))
     same_row = texts["doc_id"].eqNullSafe(members["doc_id"]) & (texts["tag"] == members["tag"])
     bytes_of = (
         texts.join(members, same_row)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
-# A side of a join is broadcast only after its rows were counted; rows here hold a few numbers each.
-BROADCAST_ROWS = 500_000
+# A side of a join is broadcast only after its size was measured, in values of eight bytes or so.
+BROADCAST_VALUES = 2_000_000
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -17,9 +17,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Hint a broadcast of a settled frame of narrow rows if it has few; else leave the join to Spark."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, more: Column | None = None) -> DataFrame:
+    """Hint a broadcast of a settled frame if it is small; else leave the join to Spark.
+
+    A row counts as one value for each column; ``more`` adds what its lists or strings hold.
+    """
+    values = F.lit(len(df.columns)) if more is None else F.lit(len(df.columns)) + more
+    return F.broadcast(df) if (df.agg(F.sum(values)).first()[0] or 0) <= BROADCAST_VALUES else df
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def _encoder(model: bytes) -> tuple[UnitEncoder, np.ndarray]:
     encode = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     ends = [x[-1] for x in encode([".", "!", "?", "...", '."', ".)"]) if len(x) == 1]
     special = tuple(t.content.encode() for t in tokenizer.get_added_tokens_decoder().values())
-    return UnitEncoder(encode, _word_units, special), np.array(ends)
+    return UnitEncoder(encode, _word_units, special, lower=True), np.array(ends)
 
 
 def best_cuts(places: np.ndarray, harm: np.ndarray, size: int) -> list[int]:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm.words import hash_ranges, ragged, text_bytes
+from quarry.llm.words import LOWER, hash_ranges, ragged, text_bytes
 
 # Distinct units a task remembers before it starts anew, which bounds its memory.
 UNITS_KEPT = 1_000_000
@@ -25,8 +25,9 @@ class UnitEncoder:
     documents that hold one of the byte strings ``whole`` are encoded in one piece.
     """
 
-    def __init__(self, encode: Callable, cut: Callable, whole: tuple[bytes, ...], known: dict[str, list[int]] | None = None):
+    def __init__(self, encode: Callable, cut: Callable, whole: tuple[bytes, ...], known: dict[str, list[int]] | None = None, lower: bool = False):
         self.encode, self.cut, self.whole, self.given = encode, cut, whole, known or {}
+        self.lower = lower  # for tokenizers that do not tell A from a
         self._forget()
 
     def _forget(self) -> None:
@@ -49,6 +50,7 @@ class UnitEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text's first id. A null counts as empty."""
         data, offsets = text_bytes(texts)
+        data = LOWER[data] if self.lower else data
         start, end, first = self.cut(data, offsets)
         distinct, where, back = np.unique(hash_ranges(data, start, end), return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, distinct)

@@ -103,7 +103,7 @@ def redact(docs: DataFrame, owner: str = "source", mark: str = "[SECRET]") -> Da
     # Longer values first, so that one value inside another leaves no rest.
     values = spans.select("doc_id", F.explode(F.array_distinct(live)).alias("value")).filter("doc_id is not null").groupBy("doc_id")
     ordered = F.expr("array_sort(collect_set(value), (a, b) -> length(b) - length(a))")
-    found = small_side(settled(values.agg(ordered.alias("_live"))))
+    found = small_side(settled(values.agg(ordered.alias("_live"))), F.length(F.array_join("_live", "")) / 8)
     text = F.when(F.col("_live").isNull(), F.col("text")).otherwise(
         F.aggregate("_live", F.col("text"), lambda t, v: F.replace(t, v, F.lit(mark)))
     )
