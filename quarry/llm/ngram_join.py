@@ -6,6 +6,10 @@ one bucket at least is equal in both. Its content is the pair's meeting point. S
 into bands, each with its own number of buckets, and a set joins the band below when a smaller
 partner may lie there.
 
+Passages that many documents share would let unrelated documents meet. Their shingles are left out of
+the buckets, which is safe: leaving out the same shingles on both sides never adds a difference. Sets
+that have too little left then meet by their whole content as well.
+
 Documents that meet form clusters. A cluster is compared in tiles of bounded size: hashed
 bitmaps bound the overlap of two sets from above, and the pairs left are settled by
 intersecting the sorted shingle arrays. Once a document is known to belong to a component
@@ -30,6 +34,8 @@ from quarry.sources.tables import table_path
 # Shingles of one block of a cluster; a tile holds two blocks at most.
 BLOCK_SHINGLES = 1_000_000
 BITMAP_WORDS = 32
+# Shingles left out of the buckets at most, and in how many documents of one slice they occur at least.
+COMMON_SHINGLES, COMMON_DOCUMENTS = 500_000, 3
 
 
 @cache
@@ -41,26 +47,52 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(edges)
 
 
-def _meeting_points(found: np.ndarray, percent: int) -> np.ndarray:
-    """Content hashes of the set's buckets, for its own band and the one below if a partner may lie there."""
+def _points(held: np.ndarray, band: int, buckets: int, most: int) -> tuple[np.ndarray, bool]:
+    """Content hashes of the buckets of ``held``, and whether equal sets might have no bucket in common but empty ones."""
+    at = ((held >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))[: len(at)]
+    number, content = at[first], np.add.reduceat(held, first) if len(first) else held
+    return mix(content + mix(number + np.uint64((band + 1) << 40))), buckets - len(first) >= buckets - most
+
+
+def _meeting_points(found: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Where the set meets others, in its own band and in the one below if a partner may lie there."""
     edges, size, out = _bands(percent), len(found), []
     own = int(np.searchsorted(edges, size, "right")) - 1
+    rare = found[common[np.minimum(np.searchsorted(common, found), len(common) - 1)] != found] if len(common) else found
     for band in (own, own - 1):
         if band < 0 or (band < own and size * percent > (edges[own] - 1) * 100):
             continue
         most = (int(edges[band + 1]) - 1) * (100 - percent) // percent  # shingles in which a pair may differ
         buckets = most + 2 if most else 1
-        at = ((found >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-        number, content = at[first], np.add.reduceat(found, first)
-        if buckets - len(first) > 1:  # only then may a pair have no equal bucket but empty ones
-            empty = np.setdiff1d(np.arange(buckets, dtype=np.uint64), number)
-            number, content = np.concatenate((number, empty)), np.concatenate((content, np.zeros(len(empty), np.uint64)))
-        out.append(mix(content + mix(number + np.uint64((band + 1) << 40))))
+        points, unsure = _points(rare, band, buckets, most)
+        out.append(points)
+        if unsure:
+            points, unsure = _points(found, band, buckets, most)
+            out.append(mix(points))
+        if unsure:  # small sets in few buckets; the empty ones are points too
+            at = ((found >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            out.append(mix(mix(np.setdiff1d(np.arange(buckets, dtype=np.uint64), at) + np.uint64((band + 1) << 40))))
     return np.concatenate(out)
 
 
-def _shingled(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _often(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Shingles that several different documents of a slice hold."""
+    for batch in slices(batches):
+        sets = {(len(s), int(s.sum(dtype=np.uint64))): s for s in shingle_sets(hash_words(batch.column("text"), lower=True), n)}
+        shingles, documents = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+        kept = documents >= COMMON_DOCUMENTS
+        yield pa.RecordBatch.from_arrays([pa.array(shingles[kept].view(np.int64)), pa.array(documents[kept])], ["shingle", "n"])
+
+
+def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
+    """The most common shingles, in order; a bounded number, and any choice gives the same links."""
+    often = docs.mapInArrow(lambda batches: _often(batches, n), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    chosen = often.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()
+    return np.sort(chosen.column("shingle").to_numpy().view(np.uint64))
+
+
+def _shingled(batches: Iterator[pa.RecordBatch], n: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(hash_words(batch.column("text"), lower=True), n)
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -68,7 +100,7 @@ def _shingled(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterat
         prints = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
         first: dict[tuple[int, int], int] = {}
         copy_of = np.array([first.setdefault(k, i) for i, k in enumerate(zip(sizes.tolist(), prints.tolist(), strict=True))])
-        points = [_meeting_points(s, percent) if len(s) and copy_of[i] == i else s[:0] for i, s in enumerate(sets)]
+        points = [_meeting_points(s, common, percent) if len(s) and copy_of[i] == i else s[:0] for i, s in enumerate(sets)]
         row = np.repeat(np.arange(len(sets)), [len(p) for p in points])
         point = np.concatenate(points)
         # A point that several rows of this slice share is sent once; the other rows link to its sender.
@@ -146,9 +178,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     rows that repeat a doc_id count as one document. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    spread = spread_input(docs)
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(spread, shingle_words))
     shingled = settled(
-        spread_input(docs).mapInArrow(
-            lambda batches: _shingled(batches, shingle_words, percent),
+        spread.mapInArrow(
+            lambda batches: _shingled(batches, shingle_words, percent, common.value),
             "doc_id long, n_shingles long, fingerprint long, points array<long>, links array<long>",
         )
     )
