@@ -40,10 +40,10 @@ COMMON_SHINGLES, COMMON_DOCUMENTS = 500_000, 3
 
 @cache
 def _bands(percent: int) -> np.ndarray:
-    """Lower bounds of the size bands, each (100 / percent)^2 times the one before."""
+    """Lower bounds of the size bands, each 100 / percent times the one before."""
     edges = [1]
     while edges[-1] < 2**40:
-        edges.append(max(edges[-1] + 1, edges[-1] * 10_000 // percent**2 + 1))
+        edges.append(max(edges[-1] + 1, edges[-1] * 100 // percent + 1))
     return np.array(edges)
 
 
@@ -64,7 +64,7 @@ def _meeting_points(found: np.ndarray, common: np.ndarray, percent: int) -> np.n
         if band < 0 or (band < own and size * percent > (edges[own] - 1) * 100):
             continue
         most = (int(edges[band + 1]) - 1) * (100 - percent) // percent  # shingles in which a pair may differ
-        buckets = most + 2 if most else 1
+        buckets = most + 2 + most // 8 if most else 1  # more than needed, as some are empty
         points, unsure = _points(rare, band, buckets, most)
         out.append(points)
         if unsure:
