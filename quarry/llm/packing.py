@@ -125,16 +125,17 @@ def _packed(batches: Iterator[pa.RecordBatch], model: bytes, size: int, separato
         length = np.diff(np.append(start, cuts[-1]))
         doc = np.searchsorted(first, start, "right") - 1
         window = np.searchsorted(cuts, start, "right") - 1
-        pieces = [ids[a : a + n].astype("<u4") for a, n in zip(start.tolist(), length.tolist(), strict=True)]
+        bounds = np.append(start, cuts[-1])
+        stream = ids[: cuts[-1]]
         columns = [
             names.take(pa.array(doc)),
             start - first[doc] + gone[doc],
             length,
-            np.array([zlib.crc32(p.tobytes()) for p in pieces], np.int64),
+            np.array([zlib.crc32(stream[a:b].astype("<u4").tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], np.int64),
             total[doc],
             sequence + window,
             start - cuts[window],
-            pa.array([p.astype(np.int32) if with_ids else None for p in pieces], pa.list_(pa.int32())),
+            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(stream)) if with_ids else pa.nulls(len(start), pa.list_(pa.int32())),
         ]
         sequence += len(cuts) - 1
         return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [c.split()[0] for c in SCHEMA.split(", ")])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from quarry.llm.words import LOWER, hash_ranges, ragged, text_bytes
 
 # Distinct units a task remembers before it starts anew, which bounds its memory.
-UNITS_KEPT = 1_000_000
+UNITS_KEPT = 500_000
 
 
 class UnitEncoder:

@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 # Text handled at once; a longer document is a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 # Bytes hashed at once, which bounds the temporary arrays for a document of any length.
-PIECE_BYTES = 1_000_000
+PIECE_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -111,7 +111,7 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         low = int(start[at])
         to = max(at + 1, int(np.searchsorted(end, low + PIECE_BYTES, "right")))
         size = int(end[to - 1]) - low
-        power, inverse = _powers(1 << max(20, size.bit_length()))
+        power, inverse = _powers(1 << max(18, size.bit_length()))
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(_byte_codes()[data[low : low + size]] * power[:size], out=sums[1:])
         a, b = start[at:to] - low, end[at:to] - low
