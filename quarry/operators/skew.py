@@ -22,11 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 SLICE = "_slice"
 SLICES = "_slices"
 
 # Largest hot-key table that is broadcast; above it the slice counts are shuffle-joined.
 MAX_BROADCAST_HOT_KEYS = 200_000
+MAX_BROADCAST_BYTES = 256_000_000
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -50,10 +53,10 @@ def hot_keys(
     ratio = F.col("count") / F.lit(rows_per_slice)
     slices = F.least(F.ceil(ratio * ratio), F.col("count")) if quadratic else F.ceil(ratio)
     source = counts if counts is not None else key_counts(df, key)
-    hot = source.filter(F.col("count") > rows_per_slice).select(key, slices.cast("int").alias(SLICES)).persist()
+    checkpoint_dir(df.sparkSession)
+    hot = source.filter(F.col("count") > rows_per_slice).select(key, slices.cast("int").alias(SLICES)).checkpoint()
     n_hot = hot.count()
     if n_hot == 0:
-        hot.unpersist()
         return None
     if n_hot <= MAX_BROADCAST_HOT_KEYS:
         return F.broadcast(hot)
@@ -90,14 +93,15 @@ def replicate_rows(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` when a count proves it has at most ``max_rows`` rows.
+    """Broadcast ``df`` when it has at most ``max_rows`` rows and MAX_BROADCAST_BYTES of text and numbers.
 
-    Returns the (possibly hinted) frame and whether it was broadcast. The frame is
-    persisted so the count and the join read it once.
+    Returns the (possibly hinted) frame and whether it was broadcast. Nothing is cached: a
+    cache is found again by later jobs on the same path, whose files may have changed.
     """
-    df = df.persist()
-    n = df.count()
-    if n <= max_rows:
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(8 * len(df.columns)))
+    n, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    if n <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES:
         return F.broadcast(df), True
     return df, False
 

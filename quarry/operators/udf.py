@@ -1,7 +1,8 @@
 """Running a user's own Python code over a table, in Arrow batches.
 
-``mapInPandas`` hands each task its rows as pandas batches, so Python is entered once per
-batch, not once per row, and the work stays partitioned across the cluster.
+Each task gets its rows in Arrow batches, so Python is entered once per batch, not once per
+row, and the work stays partitioned across the cluster. Row functions see exact values: integers stay
+integers in a batch that also holds NULLs.
 """
 
 from __future__ import annotations
@@ -9,37 +10,25 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def _records(pdf: pd.DataFrame) -> list[dict]:
-    """Rows of a batch as dicts, with missing values as None (not NaN or NaT)."""
-    columns = []
-    for name in pdf.columns:
-        series = pdf[name]
-        values = series.tolist()
-        if series.hasnans:
-            values = [None if missing else v for v, missing in zip(values, series.isna().tolist())]
-        columns.append(values)
-    names = list(pdf.columns)
-    return [dict(zip(names, row)) for row in zip(*columns)]
-
-
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: StructType | str) -> DataFrame:
     """Apply ``fn`` to every row (as a dict); each call yields zero or more output rows.
 
     Output rows are dicts keyed by the field names of ``schema``.
     """
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
+    arrow = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = [out for rec in _records(pdf) for out in fn(rec)]
-            yield pd.DataFrame.from_records(rows, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([out for row in batch.to_pylist() for out in fn(row)], schema=arrow)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:

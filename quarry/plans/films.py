@@ -38,6 +38,13 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating events and their mean stars per calendar year; events without a time form a year NULL."""
+    return _ratings(spark, data_dir).groupBy(F.year("rated_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_stars")
+    )
+
+
 def popularity(ratings: DataFrame) -> DataFrame:
     """Ratings rows per non-NULL item id, every row counted: ``(item_id, n)``."""
     return ratings.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
@@ -341,3 +348,7 @@ ranked AS (
 )
 SELECT item_id, neighbor_id, score, strength, rank FROM ranked WHERE rank <= {TOP_K}
 """
+
+RATINGS_BY_YEAR_SQL = """
+SELECT CAST(year(rated_at) AS INT) AS year, count(*) AS n, avg(rating) AS mean_stars FROM ratings GROUP BY 1
+"""

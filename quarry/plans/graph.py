@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph
 from quarry.operators.relational import sorted_values_with_repeats
+from quarry.operators.similarity import rank_top_k
 from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
@@ -68,6 +69,14 @@ def most_connected_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.join(named, "id", "left").select("id", "name", "degree")
 
 
+def most_connected_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` vertices with the most adjacency entries (ties to the larger id), with a name and a rank."""
+    top = rank_top_k(graph.vertex_degree(_lines(spark, data_dir)), [F.col("degree").desc(), F.col("id").desc()], k)
+    names = read_table(spark, data_dir, "hero_names").select(F.col("hero_id").alias("id"), "name")
+    named = names.join(F.broadcast(top.select("id")), "id").groupBy("id").agg(F.min("name").alias("name"))
+    return top.join(F.broadcast(named), "id", "left").select("id", "name", "degree", "rank")
+
+
 def all_hero_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id in the name list or anywhere in the graph, flagged by where it was found."""
     tokens = graph.parse_lines(_lines(spark, data_dir)).select(F.explode("ids").alias("id"))
@@ -153,3 +162,11 @@ SELECT CAST(t.d AS INTEGER) AS distance,
              WHERE e.dst = {DEFAULT_TARGET} AND dist.d = t.d - 1) AS BIGINT) AS directions
 FROM t
 """
+
+MOST_CONNECTED_TOP_K_SQL = f"""
+WITH {_TOKENS_SQL},
+d AS (SELECT id, CAST(sum(len(nb)) AS BIGINT) AS degree FROM vl GROUP BY id),
+r AS (SELECT *, row_number() OVER (ORDER BY degree DESC, id DESC) AS rank FROM d)
+SELECT r.id, (SELECT min(name) FROM hero_names h WHERE h.hero_id = r.id) AS name, r.degree, CAST(r.rank AS INT) AS rank
+FROM r WHERE rank <= 10
+"""

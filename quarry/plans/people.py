@@ -41,11 +41,14 @@ def people_report(spark: SparkSession, data_dir: str, show_teenagers: int = 20)
     """Head count per age (NULL its own group), in age order.
 
     Registers the shared view first and answers the teenager query in SQL over it from
-    another session, printing the first ``show_teenagers`` rows (0 prints nothing).
+    another session. The whole answer is written to a table; its first ``show_teenagers``
+    rows are printed as a preview (0 prints nothing).
     """
     register_people_view(spark, data_dir)
+    path = output_dir(spark, "teenagers", data_dir)
+    spark.newSession().sql(TEENAGERS_SQL).write.mode("overwrite").parquet(path)
     if show_teenagers:
-        spark.newSession().sql(TEENAGERS_SQL).show(show_teenagers, truncate=False)
+        spark.read.parquet(path).show(show_teenagers, truncate=False)
     people = spark.table(f"global_temp.{PEOPLE_VIEW}")
     return people.groupBy("age").agg(F.count(F.lit(1)).alias("n")).orderBy("age")
 

@@ -62,8 +62,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for tables written by a job, below the session's checkpoint folder."""
-    base = checkpoint_dir(spark)
+    """A folder for tables written by a job, below the configured checkpoint folder.
+
+    Spark adds a folder of its own to that setting in every application; these tables lie beside
+    those, so that a later application finds them again.
+    """
+    setting = "spark.checkpoint.dir"
+    base = spark.conf.get(setting, None) or spark.sparkContext.getConf().get(setting, None) or checkpoint_dir(spark)
     return "/".join([base.rstrip("/"), "quarry", *parts])
 
 

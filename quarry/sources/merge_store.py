@@ -118,8 +118,3 @@ class LatestTable:
         log_row = self.spark.createDataFrame([(version + 1, batch_id, buckets)], LOG_SCHEMA)
         log_row.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return True
-
-
-def batch_of(columns: list[str], n_batches: int):
-    """Deterministic batch number in [0, n_batches) from a hash of ``columns``."""
-    return F.pmod(F.xxhash64(*columns), F.lit(n_batches))

@@ -50,8 +50,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(hadoop_path(path))
 
 
+def _literal(sep: str) -> str:
+    """A pattern that matches ``sep`` as it is written."""
+    return rf"\Q{sep}\E"
+
+
 def _fields(line: Column, sep: str) -> Column:
-    pattern = BLANKS if sep == "whitespace" else sep
+    pattern = BLANKS if sep == "whitespace" else _literal(sep)
     return F.split(F.trim(line), pattern)
 
 
@@ -145,7 +150,7 @@ def read_delimited(
     the job instead, naming the line.
     """
     lines = read_lines(spark, path).filter(F.trim(F.col("value")) != "")
-    fields = F.split(F.regexp_replace(F.col("value"), r"\r$", ""), sep)
+    fields = F.split(F.regexp_replace(F.col("value"), r"\r$", ""), _literal(sep))
     needed = len(names_and_types) if required is None else required
     cols, problems = [], [F.size(fields) < F.lit(needed)]
     for i, (name, dtype) in enumerate(names_and_types):
@@ -233,18 +238,23 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_vertex_names(spark: SparkSession, path: str) -> DataFrame:
-    """Lines ``id "name"``; the name is the text between the first and last double quote."""
-    pattern = r'^\s*(\d+)\s+"(.*)"\s*$'
-    lines = read_lines(spark, path).filter(F.col("value").rlike(pattern))
-    return lines.select(
-        F.regexp_extract("value", pattern, 1).try_cast("bigint").alias("hero_id"),
-        F.regexp_extract("value", pattern, 2).alias("name"),
+    """Lines ``id "name"``; the name is the text between the first and last double quote.
+
+    Every line gives a row. Where a line has no such quotes, what follows its id is the name, and a
+    line without an id has a NULL one.
+    """
+    line = F.col("value")
+    quoted = r'^[^"]*"(.*)"[^"]*$'
+    rest = F.trim(F.regexp_replace(line, r"^\s*\d+(\s|$)", ""))
+    return read_lines(spark, path).select(
+        F.regexp_extract(line, r'^\s*(\d+)(?=[\s"]|$)', 1).try_cast("bigint").alias("hero_id"),
+        F.when(line.rlike(quoted), F.regexp_extract(line, quoted, 1)).otherwise(rest).alias("name"),
     )
 
 
 def read_access_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines with their file and the file's modification time as arrival time."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(hadoop_path(path))
     return lines.select(
         (F.monotonically_increasing_id() + 1).alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),

@@ -39,15 +39,16 @@ def test_ingest_accounts_for_every_row_and_reruns_unchanged(spark, scratch):
     assert first == second
 
 
-def test_latest_wins_whatever_the_batching(spark, scratch):
+def test_latest_wins_and_new_files_are_merged(spark, scratch):
     write_table(spark, scratch, "ratings", RATINGS)
-    results = []
-    for n in (1, 3):
-        store = os.path.join(scratch, f"store{n}")
-        got = catalog.upsert_latest_ratings(spark, scratch, n_batches=n, store_path=store)
-        results.append(sorted(map(tuple, got.collect())))
-    assert results[0] == results[1]
-    assert (1, 10, 5.0, T(2021, 1, 1)) in results[0] and len(results[0]) == 3
+    current = lambda: sorted(map(tuple, catalog.upsert_latest_ratings(spark, scratch, store_path=os.path.join(scratch, "store")).collect()))
+    first = current()
+    assert (1, 10, 5.0, T(2021, 1, 1)) in first and len(first) == 3
+    assert current() == first
+    later = [(1, 10, 2.0, T(2024, 1, 1)), (1, 10, 4.0, T(2001, 1, 1)), (77, 10, 3.0, T(2020, 1, 1)), RATINGS[0]]
+    spark.createDataFrame(later, SCHEMAS["ratings"]).write.mode("append").parquet(os.path.join(scratch, "ratings.parquet"))
+    second = current()
+    assert (1, 10, 2.0, T(2024, 1, 1)) in second and (77, 10, 3.0, T(2020, 1, 1)) in second and len(second) == 4
 
 
 def test_merge_store_skips_applied_batches_and_orders_do_not_matter(spark, scratch):

@@ -64,7 +64,7 @@ def test_books_graph_names_and_logs(spark, scratch):
     adj = text.read_adjacency_text(spark, write(scratch, "g.txt", "1 2 3 \n2 1\n"))
     assert {r.line for r in adj.collect()} == {"1 2 3 ", "2 1"}
     names = text.read_vertex_names(spark, write(scratch, "n.txt", '1 "24-HOUR MAN/EMMANUEL"\n2 "A "B" C"\nbad\n'))
-    assert names.collect() == [(1, "24-HOUR MAN/EMMANUEL"), (2, 'A "B" C')]
+    assert names.collect() == [(1, "24-HOUR MAN/EMMANUEL"), (2, 'A "B" C'), (None, "bad")]
     logs = text.read_access_log_files(spark, write(scratch, "logs/a.log", "h - - [x] \"GET / HTTP/1.1\" 200 1\n"))
     row = logs.first()
     assert row.line.startswith("h - -") and row.file_name.endswith("a.log") and row.arrived_at is not None
