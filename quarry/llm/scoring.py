@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import settled, small_side
-from quarry.llm.words import Words, hash_words, ngrams, slices
+from quarry.llm.words import Words, hash_words, list_array, mix, ngrams, slices
 from quarry.operators.skew import spread_input
 from quarry.sources.tables import table_path
 
@@ -30,7 +30,9 @@ UNSEEN = 0.5  # the count of a word that the corpus lacks
 # document among ``ids``; and what else a step needs. Rows with ``own`` hold sums that documents have already.
 PACKED = {"range": pa.int32(), "counted": pa.bool_()} | dict.fromkeys(("hashes", "docs", "times", "weights", "places", "ids", "own"), pa.binary())
 PACKED_DDL = ", ".join(f"{n} {({'range': 'int', 'counted': 'boolean'}).get(n, 'binary')}" for n in PACKED)
-SUMS = "doc_id long, total double, n_words long, missed int"
+PARTS = {"bucket": pa.int32()} | dict.fromkeys(("ids", "totals", "n_words", "lost", "places"), pa.binary())
+PARTS_DDL = "bucket int, ids binary, totals binary, n_words binary, lost binary, places binary"
+SUMS_DDL = "doc_id long, total double, n_words long, missed array<int>"
 
 
 def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -146,8 +148,11 @@ def _deal_words(batches: Iterator[pa.RecordBatch], ranges: int, counted: bool, s
         yield _batch(rows, ranges, _ids(batch, scored), np.stack((own, own * 0), 1))
 
 
-def _range_sums(table: pa.Table) -> pa.Table:
-    """What the n-grams of one range add to each document's score, and the places of pairs that the corpus lacks."""
+def _range_sums(table: pa.Table, buckets: int) -> pa.Table:
+    """What the n-grams of one range add to each document's score, and the places of pairs that the corpus lacks.
+
+    Packed in one row for each bucket of documents, as a document has something in very many ranges.
+    """
     rows = table.to_pylist()
     read = lambda row, name, kind: np.frombuffer(row[name], kind)
     held = [r for r in rows if r["counted"]]
@@ -175,9 +180,33 @@ def _range_sums(table: pa.Table) -> pa.Table:
                 lost.append(names[doc[~found]])
                 places.append(read(row, "places", np.int32)[~found])
     ids, totals, n_words, lost, places = map(np.concatenate, (ids, totals, n_words, lost, places))
-    missed = pa.concat_arrays([pa.nulls(len(ids), pa.int32()), pa.array(places)])
-    columns = [np.concatenate((ids, lost)), np.concatenate((totals, np.zeros(len(lost)))), np.concatenate((n_words, lost * 0)), missed]
-    return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [c.split()[0] for c in SUMS.split(", ")])
+    there, back = np.unique(ids, return_inverse=True)
+    totals, n_words = np.bincount(back, totals, len(there)).astype(float), np.bincount(back, n_words, len(there)).astype(np.int64)
+    bucket_of = lambda these: (mix(these.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    own, other = bucket_of(there), bucket_of(lost)
+    parts = []
+    for bucket in np.unique(own).tolist():
+        held, gone = own == bucket, other == bucket
+        values = (there[held], totals[held], n_words[held], lost[gone], places[gone])
+        parts.append(dict(zip(PARTS, (bucket, *(v.tobytes() for v in values)), strict=True)))
+    return pa.Table.from_pylist(parts, pa.schema(PARTS))
+
+
+def _document_sums(table: pa.Table) -> pa.Table:
+    """The sums of one bucket of documents over all ranges, and all their missed places."""
+    ids, totals, n_words, lost, places = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        for name, kind in zip(list(PARTS)[1:], (np.int64, float, np.int64, np.int64, np.int32), strict=True)
+    )
+    there, back = np.unique(ids, return_inverse=True)
+    order = np.argsort(lost, kind="stable")
+    columns = [
+        pa.array(there),
+        pa.array(np.bincount(back, totals, len(there)).astype(float)),
+        pa.array(np.bincount(back, n_words, len(there)).astype(np.int64)),
+        list_array(places[order], np.searchsorted(there, lost[order]), len(there), pa.int32()),
+    ]
+    return pa.table(columns, ["doc_id", "total", "n_words", "missed"])
 
 
 def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
@@ -192,6 +221,7 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFra
     counted = spread_input(corpus.select(F.lit(None).cast("bigint").alias("doc_id"), text)) if corpus is not None else scored
     size, grams, counts = _frequent(counted)
     ranges = RANGES_PER_PARTITION * max(1, scored.rdd.getNumPartitions())
+    buckets = max(1, ranges // 4)
     roles = [(scored, True, True)] if corpus is None else [(scored, False, True), (counted, True, False)]
 
     def summed(deal, *more, missed: DataFrame | None = None) -> DataFrame:
@@ -201,10 +231,10 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFra
                 rows = rows.join(missed, "doc_id", "left").select("doc_id", "text", "missed")
             parts.append(rows.mapInArrow(lambda b, c=counts_too, s=scores: deal(b, ranges, c, s, (grams, counts), *more), PACKED_DDL))
         dealt = parts[0] if len(parts) == 1 else parts[0].union(parts[1])
-        return dealt.groupBy("range").applyInArrow(_range_sums, SUMS)
+        packed = dealt.groupBy("range").applyInArrow(lambda table: _range_sums(table, buckets), PARTS_DDL)
+        return packed.groupBy("bucket").applyInArrow(_document_sums, SUMS_DDL)
 
-    pairs = summed(_deal_pairs)
-    pairs = settled(pairs.groupBy("doc_id").agg(F.sum("total").alias("total"), F.sum("n_words").alias("n_words"), F.collect_list("missed").alias("missed")))
+    pairs = settled(summed(_deal_pairs))
     missed = small_side(settled(pairs.filter("size(missed) > 0").select("doc_id", "missed")), F.size("missed"))
     words = summed(_deal_words, size, missed=missed).select("doc_id", "total", "n_words")
     totals = pairs.select("doc_id", "total", "n_words").union(words).groupBy("doc_id").agg(F.sum("total").alias("total"), F.sum("n_words").alias("n_words"))
