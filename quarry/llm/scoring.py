@@ -2,8 +2,8 @@
 
 A word after another scores log(count of the pair / count of the first word). If the corpus lacks the pair, it
 scores 0.4 times the word's own share. Counts and occurrences meet by hash: every pair is dealt to
-a range of hashes, where its count is known and its logarithm is summed for each document; single words follow in the
-same way. Pairs and words so frequent that their range would overflow are few by nature. They are counted
+a range of hashes, where its count is known, and the counts go back to the documents, which sum their logarithms; single
+words follow in the same way. Pairs and words so frequent that their range would overflow are few by nature. They are counted
 first, sent to every task, and never dealt.
 """
 
@@ -26,15 +26,33 @@ BACKOFF = 0.4
 FREQUENT_SHARE = 1 / 2000
 RANGES_PER_PARTITION = 4
 UNSEEN = 0.5  # the count of a word that the corpus lacks
-# A row holds the n-grams of one slice and range, in byte strings: their hashes; if they are scored, the number of each one's
-# document among ``ids``; and what else a step needs. Rows with ``own`` hold sums that documents have already.
-PACKED = {"range": pa.int32(), "counted": pa.bool_()} | dict.fromkeys(("hashes", "docs", "times", "weights", "places", "ids", "own"), pa.binary())
+# A row holds the n-grams of one slice and range, in byte strings: their hashes; if they are scored, the documents (``ids``) and how
+# many n-grams in turn belong to each (``sizes``); and what else a step needs. Rows with ``own`` hold sums that documents have already.
+PACKED = {"range": pa.int32(), "counted": pa.bool_()} | dict.fromkeys(("hashes", "sizes", "times", "weights", "places", "ids", "own"), pa.binary())
 PACKED_DDL = ", ".join(f"{n} {({'range': 'int', 'counted': 'boolean'}).get(n, 'binary')}" for n in PACKED)
-PARTS = {"bucket": pa.int32()} | dict.fromkeys(("ids", "totals", "n_words", "lost", "places"), pa.binary())
-PARTS_DDL = "bucket int, ids binary, totals binary, n_words binary, lost binary, places binary"
+# What one range returns to a bucket of documents: own sums (``own_ids``, ``own``), counts with their weights, and missing places.
+PARTS = {"bucket": pa.int32()} | dict.fromkeys(("own_ids", "own", "ids", "sizes", "counts", "weights", "lost", "places"), pa.binary())
+PARTS_DDL = ", ".join(f"{n} {'int' if n == 'bucket' else 'binary'}" for n in PARTS)
 SUMS_DDL = "doc_id long, total double, n_words long, missed array<int>"
 
 
+def short_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers as differences from the least: all lowest bytes, then all second ones and so on, which compresses well."""
+    values = values.astype(np.int64)
+    least = values.min() if len(values) else np.int64(0)
+    over = (values - least).view(np.uint64)
+    width = np.min_scalar_type(over.max() if len(over) else 0).itemsize
+    return np.array([least, width], np.int64).tobytes() + over.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def whole_numbers(packed: bytes) -> np.ndarray:
+    """The numbers that ``short_numbers`` packed."""
+    least, width = np.frombuffer(packed, np.int64, 2)
+    over = np.zeros(((len(packed) - 16) // width, 8), np.uint8)
+    over[:, :width] = np.frombuffer(packed, np.uint8, offset=16).reshape(width, -1).T
+    return over.view("<i8").ravel() + least
+
+
 def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all word pairs and the number of their second word."""
     second = np.ones(len(words.hashes), bool)
@@ -77,39 +95,32 @@ def _look_up(keys: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> tuple[n
 
 def _deal(ranges: int, counted: bool, keys: np.ndarray, ids: np.ndarray | None, doc: np.ndarray, more: dict[str, np.ndarray]) -> list[dict]:
     """Rows for the ranges that ``keys`` fall into."""
-    order = np.argsort(keys, kind="stable")
-    keys, rows = keys[order], []
-    cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64)).tolist()
+    part_of = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    order, rows = np.lexsort((doc, part_of)), []
+    cuts = np.searchsorted(part_of[order], np.arange(ranges + 1, dtype=np.uint64)).tolist()
     for part in range(ranges):
         chosen = order[cuts[part] : cuts[part + 1]]
         if len(chosen):
-            row = {"range": part, "counted": counted, "hashes": keys[cuts[part] : cuts[part + 1]].astype(np.uint32).tobytes()}
+            row = {"range": part, "counted": counted, "hashes": keys[chosen].astype(np.uint32).tobytes()}
             if ids is not None:
-                there, local = np.unique(doc[chosen], return_inverse=True)
-                row |= {"docs": local.astype(np.uint16).tobytes(), "ids": ids[there].tobytes()}
-            rows.append(row | {name: values[chosen].tobytes() for name, values in more.items()})
+                there, sizes = np.unique(doc[chosen], return_counts=True)
+                row |= {"ids": short_numbers(ids[there]), "sizes": short_numbers(sizes)}
+            rows.append(row | {name: short_numbers(values[chosen]) for name, values in more.items()})
     return rows
 
 
 def _batch(rows: list[dict], ranges: int, ids: np.ndarray | None, own: np.ndarray) -> pa.RecordBatch:
     if ids is not None and len(ids):
-        rows.append({"range": int(ids[0]) % ranges, "counted": False, "ids": ids.tobytes(), "own": own.astype(float).tobytes()})
+        rows.append({"range": int(ids[0]) % ranges, "counted": False, "ids": short_numbers(ids), "own": own.astype(float).tobytes()})
     return pa.RecordBatch.from_arrays([pa.array([r.get(name) for r in rows], kind) for name, kind in PACKED.items()], list(PACKED))
 
 
-def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices whose documents can be numbered in two bytes."""
-    for batch in slices(batches):
-        for at in range(0, batch.num_rows, 60_000):
-            yield batch.slice(at, 60_000)
-
-
 def _ids(batch: pa.RecordBatch, scored: bool) -> np.ndarray | None:
     return batch.column("doc_id").to_numpy() if scored else None
 
 
 def _deal_pairs(batches: Iterator[pa.RecordBatch], ranges: int, counted: bool, scored: bool, known: tuple) -> Iterator[pa.RecordBatch]:
-    for batch in _short(batches):
+    for batch in slices(batches):
         words = hash_words(batch.column("text"))
         keys, place = _pairs(words)
         doc = np.searchsorted(words.first, place, "right") - 1
@@ -122,7 +133,7 @@ def _deal_pairs(batches: Iterator[pa.RecordBatch], ranges: int, counted: bool, s
 
 def _deal_words(batches: Iterator[pa.RecordBatch], ranges: int, counted: bool, scored: bool, known: tuple, size: int) -> Iterator[pa.RecordBatch]:
     """Single words, each with how often its count multiplies its document's score, less how often it divides it."""
-    for batch in _short(batches):
+    for batch in slices(batches):
         words = hash_words(batch.column("text"))
         _, place = _pairs(words)
         weight = np.zeros(len(words.hashes), np.int32)
@@ -148,63 +159,77 @@ def _deal_words(batches: Iterator[pa.RecordBatch], ranges: int, counted: bool, s
         yield _batch(rows, ranges, _ids(batch, scored), np.stack((own, own * 0), 1))
 
 
-def _range_sums(table: pa.Table, buckets: int) -> pa.Table:
-    """What the n-grams of one range add to each document's score, and the places of pairs that the corpus lacks.
+def _range_counts(table: pa.Table, buckets: int) -> pa.Table:
+    """The counts of one range's n-grams for the documents that hold them, and the places of pairs that the corpus lacks.
 
     Packed in one row for each bucket of documents, as a document has something in very many ranges.
     """
     rows = table.to_pylist()
-    read = lambda row, name, kind: np.frombuffer(row[name], kind)
+    hashes_of = lambda row: np.frombuffer(row["hashes"], np.uint32)
     held = [r for r in rows if r["counted"]]
-    hashes = np.concatenate([np.zeros(0, np.uint32), *(read(r, "hashes", np.uint32) for r in held)])
-    times = np.concatenate([np.zeros(0, np.int32), *(read(r, "times", np.int32) if r["times"] else np.ones(len(r["hashes"]) // 4, np.int32) for r in held)])
+    hashes = np.concatenate([np.zeros(0, np.uint32), *map(hashes_of, held)])
+    times = np.concatenate([np.zeros(0, np.int64), *(whole_numbers(r["times"]) if r["times"] else np.ones(len(r["hashes"]) // 4, np.int64) for r in held)])
     order = np.argsort(hashes, kind="stable")
     hashes, times = hashes[order], times[order]
     new = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)])
-    grams, counts = hashes[new], np.add.reduceat(times, new, dtype=np.int64) if len(new) else np.zeros(0, np.int64)
-    ids, totals, n_words, lost, places = ([np.zeros(0, k)] for k in (np.int64, float, np.int64, np.int64, np.int32))
+    grams, counts = hashes[new], np.add.reduceat(times, new) if len(new) else np.zeros(0, np.int64)
+
+    none = np.zeros(0, np.int64)
+    own, scored, missing = [[none, np.zeros(0), np.zeros(0)]], [[none] * 3], [[none] * 2]
     for row in rows:
         if row["own"] is not None:
-            own = read(row, "own", float).reshape(-1, 2)
-            ids.append(read(row, "ids", np.int64))
-            totals.append(own[:, 0])
-            n_words.append(own[:, 1].astype(np.int64))
-        elif row["docs"] is not None:
-            names, doc = read(row, "ids", np.int64), read(row, "docs", np.uint16)
-            found, count = _look_up(read(row, "hashes", np.uint32), grams, counts)
-            value = np.log(np.where(found, count, UNSEEN if row["weights"] else 1))
-            ids.append(names)
-            totals.append(np.bincount(doc, value * read(row, "weights", np.int32) if row["weights"] else value, len(names)))
-            n_words.append(np.zeros(len(names), np.int64))
+            own.append([whole_numbers(row["ids"]), *np.frombuffer(row["own"], float).reshape(-1, 2).T])
+        elif row["sizes"] is not None:
+            doc = np.repeat(whole_numbers(row["ids"]), whole_numbers(row["sizes"]))
+            found, count = _look_up(hashes_of(row), grams, counts)
+            scored.append([doc, count, whole_numbers(row["weights"]) if row["weights"] else found.astype(np.int64)])
             if row["places"]:
-                lost.append(names[doc[~found]])
-                places.append(read(row, "places", np.int32)[~found])
-    ids, totals, n_words, lost, places = map(np.concatenate, (ids, totals, n_words, lost, places))
-    there, back = np.unique(ids, return_inverse=True)
-    totals, n_words = np.bincount(back, totals, len(there)).astype(float), np.bincount(back, n_words, len(there)).astype(np.int64)
-    bucket_of = lambda these: (mix(these.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-    own, other = bucket_of(there), bucket_of(lost)
-    parts = []
-    for bucket in np.unique(own).tolist():
-        held, gone = own == bucket, other == bucket
-        values = (there[held], totals[held], n_words[held], lost[gone], places[gone])
-        parts.append(dict(zip(PARTS, (bucket, *(v.tobytes() for v in values)), strict=True)))
-    return pa.Table.from_pylist(parts, pa.schema(PARTS))
+                missing.append([doc[~found], whole_numbers(row["places"])[~found]])
+
+    parts: dict[int, dict] = {}
+    for name, found in (("own", own), ("scored", scored), ("missing", missing)):
+        ids, *values = (np.concatenate(c) for c in zip(*found, strict=True))
+        bucket = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((ids, bucket))
+        present, first = np.unique(bucket[order], return_index=True)
+        for number, chosen in zip(present.tolist(), np.split(order, first[1:]), strict=False):
+            part, (a, *b) = parts.setdefault(number, {"bucket": number}), (v[chosen] for v in values)
+            if name == "own":
+                part |= {"own_ids": short_numbers(ids[chosen]), "own": np.stack((a, *b), 1).tobytes()}
+            elif name == "scored":
+                there, sizes = np.unique(ids[chosen], return_counts=True)
+                part |= {"ids": short_numbers(there), "sizes": short_numbers(sizes), "counts": short_numbers(a), "weights": short_numbers(b[0])}
+            else:
+                part |= {"lost": short_numbers(ids[chosen]), "places": short_numbers(a)}
+    return pa.Table.from_pylist(list(parts.values()), pa.schema(PARTS))
 
 
 def _document_sums(table: pa.Table) -> pa.Table:
     """The sums of one bucket of documents over all ranges, and all their missed places."""
-    ids, totals, n_words, lost, places = (
-        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        for name, kind in zip(list(PARTS)[1:], (np.int64, float, np.int64, np.int64, np.int32), strict=True)
-    )
+    ids, totals, n_words, lost, places = ([np.zeros(0, k)] for k in (np.int64, float, np.int64, np.int64, np.int64))
+    for part in (row for batch in table.to_batches(max_chunksize=100) for row in batch.to_pylist()):
+        if part["own"] is not None:
+            own = np.frombuffer(part["own"], float).reshape(-1, 2)
+            ids.append(whole_numbers(part["own_ids"]))
+            totals.append(own[:, 0])
+            n_words.append(own[:, 1].astype(np.int64))
+        if part["ids"] is not None:
+            sizes, counts = whole_numbers(part["sizes"]), whole_numbers(part["counts"])
+            values = whole_numbers(part["weights"]) * np.log(np.where(counts > 0, counts, UNSEEN))
+            ids.append(whole_numbers(part["ids"]))
+            totals.append(np.add.reduceat(values, np.cumsum(sizes) - sizes))
+            n_words.append(np.zeros(len(sizes), np.int64))
+        if part["lost"] is not None:
+            lost.append(whole_numbers(part["lost"]))
+            places.append(whole_numbers(part["places"]))
+    ids, totals, n_words, lost, places = map(np.concatenate, (ids, totals, n_words, lost, places))
     there, back = np.unique(ids, return_inverse=True)
     order = np.argsort(lost, kind="stable")
     columns = [
         pa.array(there),
         pa.array(np.bincount(back, totals, len(there)).astype(float)),
         pa.array(np.bincount(back, n_words, len(there)).astype(np.int64)),
-        list_array(places[order], np.searchsorted(there, lost[order]), len(there), pa.int32()),
+        list_array(places[order].astype(np.int32), np.searchsorted(there, lost[order]), len(there), pa.int32()),
     ]
     return pa.table(columns, ["doc_id", "total", "n_words", "missed"])
 
@@ -231,7 +256,7 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFra
                 rows = rows.join(missed, "doc_id", "left").select("doc_id", "text", "missed")
             parts.append(rows.mapInArrow(lambda b, c=counts_too, s=scores: deal(b, ranges, c, s, (grams, counts), *more), PACKED_DDL))
         dealt = parts[0] if len(parts) == 1 else parts[0].union(parts[1])
-        packed = dealt.groupBy("range").applyInArrow(lambda table: _range_sums(table, buckets), PARTS_DDL)
+        packed = dealt.groupBy("range").applyInArrow(lambda table: _range_counts(table, buckets), PARTS_DDL)
         return packed.groupBy("bucket").applyInArrow(_document_sums, SUMS_DDL)
 
     pairs = settled(summed(_deal_pairs))

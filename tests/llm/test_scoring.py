@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quarry.llm import scoring
@@ -45,6 +46,11 @@ def test_scores_equal_counts(spark, monkeypatch, share):
             assert found[i] == (n, None if score is None else pytest.approx(score, abs=1e-9))
 
 
+@pytest.mark.parametrize("numbers", [[], [5], [7, 3, 300, 3], [-(2**63), 0, 2**63 - 1], [2**40, 2**40 + 70_000]])
+def test_short_numbers_round_trip(numbers):
+    assert scoring.whole_numbers(scoring.short_numbers(np.array(numbers, np.int64))).tolist() == numbers
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert scoring.score_documents(none).collect() == []
