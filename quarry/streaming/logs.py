@@ -106,8 +106,11 @@ def start_status_counts(
         return writer.start()
 
 
-def start_status_counts_console(lines: DataFrame, checkpoint_path: str, trigger_seconds: int = 10) -> StreamingQuery:
+def start_status_counts_console(
+    lines: DataFrame, checkpoint_path: str, trigger_seconds: int = 10, available_now: bool = False
+) -> StreamingQuery:
     """Running count per status printed to the console after every micro-batch (complete mode)."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
     with _shuffle_partitions(lines.sparkSession, STATE_PARTITIONS):
         return (
             status_counts(lines)
@@ -115,7 +118,7 @@ def start_status_counts_console(lines: DataFrame, checkpoint_path: str, trigger_
             .format("console")
             .option("truncate", "false")
             .option("checkpointLocation", checkpoint_path)
-            .trigger(processingTime=f"{trigger_seconds} seconds")
+            .trigger(**trigger)
             .start()
         )
 
@@ -149,7 +152,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def stream_status_counts(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_status_counts(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Count statuses over every file landed so far, resuming from ``out_dir``'s checkpoint.
 
     Returns the count table as last emitted.
@@ -161,7 +164,7 @@ def stream_status_counts(spark: SparkSession, landing_dir: str, out_dir: str, ma
 
 
 def stream_access_log_to_table(
-    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Parse every file landed so far into the table at ``out_dir``, resuming from its checkpoint."""
     lines = read_log_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
