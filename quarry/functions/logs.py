@@ -23,6 +23,12 @@ def status(line: Column) -> Column:
     return F.regexp_extract(line, STATUS, 1).try_cast("int")
 
 
+def event_time(timestamp: Column) -> Column:
+    """A log time such as ``02/Jan/2024:03:04:05 -0500`` in UTC, without zone; NULL if it is no real time."""
+    seconds = F.unix_seconds(F.try_to_timestamp(timestamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def log_fields(line: Column) -> list[Column]:
     """The seven parsed fields, named host, timestamp, method, endpoint, protocol, status, content_size."""
     return [

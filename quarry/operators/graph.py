@@ -186,3 +186,43 @@ def degrees_of_separation(edge_rows: DataFrame, source: int, target: int, max_de
         return None, 0
     finally:
         search.close()
+
+
+def influence(vertices: DataFrame, edge_rows: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """PageRank of ``vertices`` (``id``, distinct) over directed ``edge_rows``: ``(id, influence)``, adding up to 1.
+
+    Parallel edges count each; a vertex that no edge leaves gives its influence to all. The result is a sum of steps:
+    what every vertex gets at first, what it gets through one edge, through two, and so on. Once every
+    vertex's step shrinks by a factor between ``low`` and ``high``, all later steps do too, which bounds what is
+    still missing from both sides. The search ends when the bounds are within ``tolerance`` of each value.
+    """
+    checkpoint_dir(vertices.sparkSession)
+    edges_out = edge_multiplicity(edge_rows).checkpoint()
+    degrees = edges_out.groupBy("src").agg(F.sum("copies").alias("out"))
+    vertices = vertices.join(degrees.withColumnRenamed("src", "id"), "id", "left").checkpoint()
+    count, ends = vertices.agg(F.count(F.lit(1)), F.count_if(F.col("out").isNull())).first()
+    if not count:
+        return vertices.select("id", F.lit(None).cast("double").alias("influence"))
+    start = (1 - damping) / count
+    idle = start * ends  # what the vertices that no edge leaves have to give
+    state = vertices.select("id", "out", F.lit(start).alias("step"), F.lit(start).alias("total"))
+    while True:
+        giving = state.filter(F.col("out").isNotNull()).select(F.col("id").alias("src"), (F.col("step") / F.col("out")).alias("share"))
+        giving = F.broadcast(giving) if count <= MAX_BROADCAST_FRONTIER else giving
+        got = edges_out.join(giving, "src").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("copies") * F.col("share")).alias("got"))
+        step = damping * (F.coalesce("got", F.lit(0.0)) + idle / count)
+        state = state.withColumnRenamed("step", "before").join(got, "id", "left").withColumn("step", step)
+        state = state.select("id", "out", "before", "step", (F.col("total") + F.col("step")).alias("total")).checkpoint()
+        factor = F.when(F.col("before") > 0, F.col("step") / F.col("before"))
+        kept = F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("step"))), F.lit(0.0))
+        low, high, share, left, idle = state.agg(
+            F.min(factor), F.max(factor), F.max(F.col("step") / F.col("total")), F.sum("step"), kept
+        ).first()
+        state = state.drop("before")
+        if high < 1:
+            least, most = low / (1 - low), high / (1 - high)
+            if share * (most - least) <= tolerance:
+                return state.select("id", (F.col("total") + F.col("step") * (least + most) / 2).alias("influence"))
+        # Where steps swing to and fro, their sum still shrinks by the damping.
+        if left * damping / (1 - damping) <= tolerance * start:
+            return state.select("id", F.col("total").alias("influence"))

@@ -6,11 +6,12 @@ frequent words never gather their occurrences in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_non_ascii, whitespace_tokens, word_tokens
 from quarry.operators.skew import spread_input
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
 
@@ -46,6 +47,23 @@ def word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     return stripped.filter(F.col("word") != F.lit(""))
 
 
+def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart: frequent in it, and found in few other books.
+
+    A word scores its occurrences times ln((books + 1) / (books with it + 1)). Words are counted for each book
+    first, so later steps handle a book's vocabulary and not its text.
+    """
+    checkpoint_dir(spark)
+    words = spread_input(read_table(spark, data_dir, "book_lines")).select("book_id", F.explode(word_tokens(F.col("text"))).alias("word"))
+    counts = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    books = counts.select("book_id").distinct().count()
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    score = F.col("n") * F.log(F.lit(books + 1) / (F.col("holders") + 1))
+    order = Window.partitionBy("book_id").orderBy(F.round("score", 9).desc(), "word")
+    ranked = counts.join(holders, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= k).select("book_id", "word", "n", "score", "rank")
+
+
 # Reference SQL (DuckDB dialect): raw whitespace tokens, same character class as above.
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS n

@@ -1,4 +1,4 @@
-"""Write-and-read-back jobs for the file formats: JSON lines, Parquet, gzip CSV.
+"""Write-and-read-back jobs for the file formats: JSON lines, Parquet, gzip CSV, text lines.
 
 Each writes a table to a new folder below the work folder and returns what an explicit-
 schema read of that folder gives, so the result shows exactly what survives the format.
@@ -7,9 +7,11 @@ schema read of that folder gives, so the result shows exactly what survives the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.operators.relational import attach_titles
 from quarry.session import fresh_dir
-from quarry.sources import files
+from quarry.sources import files, text
 from quarry.sources.tables import SCHEMAS, read_table
 
 
@@ -34,6 +36,33 @@ def export_purchases_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, path, SCHEMAS["purchases"])
 
 
+def hero_names_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character names written as lines ``id "name"`` and loaded from them; lines without an id or a name go to a table of rejects."""
+    path = fresh_dir(spark, "export", "hero_names_text")
+    quoted = F.concat(F.lit('"'), "name", F.lit('"'))
+    text.write_lines(read_table(spark, data_dir, "hero_names"), [F.col("hero_id"), quoted], f"{path}/lines", sep=" ")
+    names = text.read_vertex_names(spark, f"{path}/lines")
+    fits = F.col("hero_id").isNotNull() & F.col("name").isNotNull()
+    text.read_lines(spark, f"{path}/lines").filter(~F.col("value").rlike(r'(?s)^\s*-?\d+\s*".*"[^"]*$')).write.parquet(f"{path}/rejected")
+    return names.filter(fits)
+
+
+def rated_films_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and catalogue written as ``::`` lines and loaded from them: every rating with its film's title."""
+    path = fresh_dir(spark, "export", "rated_films_text")
+    ratings = read_table(spark, data_dir, "ratings")
+    text.write_lines(ratings, [F.col(c) for c in ratings.columns], f"{path}/ratings")
+    text.write_lines(read_table(spark, data_dir, "titles"), [F.col("item_id"), F.col("title")], f"{path}/titles")
+    loaded = text.read_ratings_text(spark, f"{path}/ratings", sep="::")
+    rated = attach_titles(loaded, text.read_title_lines(spark, f"{path}/titles"))
+    return rated.select("user_id", "item_id", "title", "rating", "rated_at")
+
+
 # Reference SQL (DuckDB dialect): a lossless round trip returns the table unchanged.
 EXPORT_RATINGS_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
 EXPORT_PURCHASES_SQL = "SELECT customer_id, item_id, amount FROM purchases"
+HERO_NAMES_FROM_TEXT_SQL = "SELECT hero_id, translate(name, chr(10) || chr(13), '  ') AS name FROM hero_names"
+RATED_FILMS_FROM_TEXT_SQL = """
+SELECT user_id, r.item_id, nullif(translate(title, chr(10) || chr(13), '  '), '') AS title, rating, rated_at
+FROM ratings r LEFT JOIN titles t ON r.item_id = t.item_id
+"""

@@ -109,6 +109,13 @@ def degrees_of_separation(
     return spark.createDataFrame([(distance, directions)], "distance INT, directions BIGINT")
 
 
+def character_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every character of the graph: a link from an influential character counts for more."""
+    lines = _lines(spark, data_dir)
+    vertices = graph.parse_lines(lines).filter(~F.col("bad")).select(F.explode("ids").alias("id")).distinct()
+    return graph.influence(vertices, graph.edges(lines))
+
+
 # Reference SQL (DuckDB dialect) over the raw adjacency lines and names.
 _TOKENS_SQL = r"""
 tok AS (SELECT list_filter(regexp_split_to_array(line, '\s+'), lambda x: x <> '') AS tk FROM adjacency_lines),

@@ -120,6 +120,22 @@ def load_readings(spark: SparkSession, data_dir: str, out_path: str | None = Non
     return clean.select("station_id", "obs_date", "obs_type", "value", "m_flag", "s_flag", "obs_time")
 
 
+def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical low, high (in °F) and precipitation (in mm) of each station for each month of the year.
+
+    Each element is averaged over its day first, so a day that was reported repeatedly counts once.
+    """
+    element = F.trim("obs_type")
+    valid = classify_readings(_readings(spark, data_dir)).filter(F.col("reason").isNull() & element.isin("TMIN", "TMAX", "PRCP"))
+    days = valid.groupBy("station_id", "_date", element.alias("element")).agg(F.avg("value").alias("value"))
+    mean = lambda name: F.avg(F.when(F.col("element") == name, F.col("value")))
+    return days.groupBy("station_id", F.month("_date").alias("month")).agg(
+        tenths_celsius_to_fahrenheit(mean("TMIN")).alias("mean_low_f"),
+        tenths_celsius_to_fahrenheit(mean("TMAX")).alias("mean_high_f"),
+        (mean("PRCP") / 10).alias("mean_precip_mm"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw readings table.
 _F = "value * CAST(0.1 AS DOUBLE) * (CAST(9 AS DOUBLE) / 5) + 32"
 
@@ -169,3 +185,14 @@ FROM readings
 WHERE value IS NOT NULL AND q_flag = '' AND regexp_full_match(obs_date, '[0-9]{8}')
   AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL
 """
+
+CLIMATE_NORMALS_SQL = f"""
+WITH days AS (
+  SELECT station_id, obs_date, obs_type, avg(value) AS value FROM ({LOAD_READINGS_SQL})
+  WHERE obs_type IN ('TMIN', 'TMAX', 'PRCP') GROUP BY ALL)
+SELECT station_id, CAST(month(obs_date) AS INTEGER) AS month,
+       {_F.replace("value", "avg(value) FILTER (obs_type = 'TMIN')")} AS mean_low_f,
+       {_F.replace("value", "avg(value) FILTER (obs_type = 'TMAX')")} AS mean_high_f,
+       avg(value) FILTER (obs_type = 'PRCP') / 10 AS mean_precip_mm
+FROM days GROUP BY station_id, month(obs_date)
+"""

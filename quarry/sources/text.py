@@ -9,7 +9,7 @@ folder layout the jobs read.
 Layouts:
 
 =============  ===============================================================
-ratings        ``user item rating epoch-seconds``, separated by blanks/tabs or ``::``
+ratings        ``user item rating time``, separated by blanks/tabs or ``::``
 titles         ``item|title|release-date|...`` or ``item::title::Genre|Genre``
 people         ``id,name,age,friends``
 readings       ``station,yyyyMMdd,element,value,m-flag,q-flag,s-flag,HHmm``
@@ -73,7 +73,7 @@ def read_ratings_text(spark: SparkSession, path: str, sep: str = "whitespace", s
     """Rating lines ``user item rating time``, separated by blanks/tabs (default) or e.g. ``::``.
 
     A field that does not convert is NULL; with ``strict`` a line without a valid user,
-    item and rating fails the job instead. The time field is optional.
+    item and rating fails the job instead. The time field is optional: seconds since 1970, or a date and time.
     """
     fields = _fields(F.col("value"), sep)
     lines = read_lines(spark, path).filter(F.trim(F.col("value")) != "")
@@ -86,7 +86,7 @@ def read_ratings_text(spark: SparkSession, path: str, sep: str = "whitespace", s
         user.alias("user_id"),
         item.alias("item_id"),
         rating.alias("rating"),
-        epoch_seconds_to_timestamp(_field(fields, 3)).alias("rated_at"),
+        F.coalesce(epoch_seconds_to_timestamp(_field(fields, 3)), _field(fields, 3).try_cast("timestamp_ntz")).alias("rated_at"),
     )
 
 
@@ -244,14 +244,34 @@ def read_vertex_names(spark: SparkSession, path: str) -> DataFrame:
     line without an id has a NULL one.
     """
     line = F.col("value")
-    quoted = r'^[^"]*"(.*)"[^"]*$'
-    rest = F.trim(F.regexp_replace(line, r"^\s*\d+(\s|$)", ""))
+    quoted = r'(?s)^[^"]*"(.*)"[^"]*$'
+    rest = F.trim(F.regexp_replace(line, r"^\s*-?\d+(\s|$)", ""))
     return read_lines(spark, path).select(
-        F.regexp_extract(line, r'^\s*(\d+)(?=[\s"]|$)', 1).try_cast("bigint").alias("hero_id"),
+        F.regexp_extract(line, r'^\s*(-?\d+)(?=[\s"]|$)', 1).try_cast("bigint").alias("hero_id"),
         F.when(line.rlike(quoted), F.regexp_extract(line, quoted, 1)).otherwise(rest).alias("name"),
     )
 
 
+def one_line(text: Column) -> Column:
+    """``text`` with each line feed and carriage return replaced by a blank, so that it fits a text line."""
+    return F.translate(text, "\n\r", "  ")
+
+
+def write_lines(df: DataFrame, fields: list[Column], path: str, sep: str = "::") -> None:
+    """Write one line per row of ``df``: its ``fields`` as text, separated by ``sep``; NULL is an empty field."""
+    texts = [F.coalesce(one_line(f.cast("string")), F.lit("")) for f in fields]
+    df.select(F.array_join(F.array(*texts), sep).alias("value")).write.text(path)
+
+
+def read_title_lines(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
+    """Catalogue lines ``item<sep>title`` as ``(item_id, title)``; the title may hold ``sep`` itself, an empty one is NULL."""
+    line = F.col("value")
+    title = F.when(F.contains(line, F.lit(sep)), F.substring(line, F.instr(line, sep) + len(sep), F.length(line)))
+    return read_lines(spark, path).select(
+        F.substring_index(line, sep, 1).try_cast("bigint").alias("item_id"), F.nullif(title, F.lit("")).alias("title")
+    )
+
+
 def read_access_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines with their file and the file's modification time as arrival time."""
     lines = spark.read.text(hadoop_path(path))

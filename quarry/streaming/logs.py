@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.functions.logs import log_fields, status
+from quarry.functions.logs import event_time, log_fields, status
 
 # Partitions of the status-count state: a few hundred status codes at most.
 STATE_PARTITIONS = 4
@@ -53,6 +53,40 @@ def status_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy(status(F.col("line")).alias("status")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def hourly_traffic(lines: DataFrame) -> DataFrame:
+    """Requests and server errors per UTC hour and path (the endpoint without its query): ``(hour, path, n, errors)``.
+
+    Lines without a real time are left out.
+    """
+    fields = parse_lines(lines).select(
+        F.date_trunc("hour", event_time(F.col("timestamp"))).cast("timestamp_ntz").alias("hour"),
+        F.substring_index("endpoint", "?", 1).alias("path"),
+        F.col("status").between(500, 599).alias("failed"),
+    )
+    counts = fields.filter(F.col("hour").isNotNull()).groupBy("hour", "path")
+    return counts.agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("errors"))
+
+
+def start_hourly_traffic(lines: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = False) -> StreamingQuery:
+    """Add the hourly counts of every micro-batch to the table at ``sink_path``.
+
+    Each micro-batch has its own folder there, which a replay after a restart replaces, so no line is lost or
+    counted twice. No state is kept between batches: a line counts however late it comes.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hourly_traffic(batch).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_hourly_traffic(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The counts added up over all micro-batches so far."""
+    parts = spark.read.schema("hour TIMESTAMP_NTZ, path STRING, n BIGINT, errors BIGINT").parquet(sink_path)
+    return parts.groupBy("hour", "path").agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"))
+
+
 def _overwrite_with(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -171,3 +205,11 @@ def stream_access_log_to_table(
     sink = f"{out_dir}/table"
     run_until_caught_up(start_parsed_log_append(lines, sink, f"{out_dir}/checkpoint", available_now=True))
     return spark.read.schema(parse_lines(lines).schema).parquet(sink)
+
+
+def stream_hourly_traffic(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count requests per hour and path over every file landed so far, resuming from ``out_dir``'s checkpoint."""
+    lines = read_log_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+    sink = f"{out_dir}/counts"
+    run_until_caught_up(start_hourly_traffic(lines, sink, f"{out_dir}/checkpoint", available_now=True))
+    return read_hourly_traffic(spark, sink)

@@ -61,3 +61,39 @@ def test_bad_tokens_are_flagged(spark):
     flagged = {r.line_id: r.bad for r in graph.parse_lines(df).collect()}
     assert flagged == {1: True, 2: True, 3: False}
     assert {r.id for r in graph.vertex_table(df).collect()} == {4}
+
+
+def power_iteration(edges, ids, damping=0.85):
+    """PageRank of a small graph by plain repetition."""
+    out = {v: [b for a, b in edges if a == v] for v in ids}
+    rank = dict.fromkeys(ids, 1 / len(ids))
+    for _ in range(300):
+        idle = sum(rank[v] for v in ids if not out[v])
+        new = dict.fromkeys(ids, (1 - damping + damping * idle) / len(ids))
+        for v in ids:
+            for b in out[v]:
+                new[b] += damping * rank[v] / len(out[v])
+        rank = new
+    return rank
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (4, 3), (5, 6)],  # parallel edges, an unlinked vertex, a dead end
+        [(i, i % 2 + 10) for i in range(5)] + [(10, 11), (11, 10)],  # steps that swing between two hubs
+        [(1, 1)],
+    ],
+)
+def test_influence_equals_power_iteration(spark, edges):
+    ids = sorted({v for e in edges for v in e})
+    vertices = spark.createDataFrame([(v,) for v in ids], "id long")
+    got = dict(graph.influence(vertices, spark.createDataFrame(edges, "src long, dst long")).collect())
+    want = power_iteration(edges, ids)
+    assert got.keys() == want.keys()
+    assert all(abs(got[v] - want[v]) <= 1e-3 * want[v] for v in ids)
+
+
+def test_influence_of_no_vertices(spark):
+    none = spark.createDataFrame([], "id long")
+    assert graph.influence(none, spark.createDataFrame([], "src long, dst long")).count() == 0

@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
+from quarry.functions.logs import event_time
+from quarry.plans.logs import web_visits
 from quarry.streaming import logs
 
 # Made-up log lines: a dotted IPv4 host with a negative offset, a dotless host without
@@ -124,3 +128,39 @@ def test_log_fields_agree_with_python_patterns_on_generated_lines(spark):
             int(status) if status else None, int(size) if size else None,
         )
         assert got[i] == want, t
+
+
+def test_event_times(spark):
+    times = {
+        "02/Jan/2024:03:04:05 -0500": datetime.datetime(2024, 1, 2, 8, 4, 5),
+        "02/jAN/2024:03:04:05 +0130": datetime.datetime(2024, 1, 2, 1, 34, 5),
+        "30/Feb/2024:03:04:05 +0000": None,
+        "02/Foo/2024:03:04:05 +0000": None,
+        "02/Jan/2024:25:04:05 +0000": None,
+        "02/Jan/2024:03:04:05 +9900": None,
+        "02/Jan/2024:03:04:05 +0060": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select("t", event_time(F.col("t")))
+    assert dict(map(tuple, rows.collect())) == times
+
+
+def test_hourly_traffic_restart(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    landed(spark, LINES).write.parquet(landing)
+    run = lambda: sorted(map(tuple, logs.stream_hourly_traffic(spark, landing, out, max_files_per_trigger=1).collect()))
+    hour = lambda h: datetime.datetime(2024, 1, 2, h)
+    assert run() == [(hour(2), "/c", 1, 1), (hour(3), "/b", 1, 0), (hour(8), "/a", 1, 0)]
+    late = [LINES[0], '192.0.2.1 - - [02/Jan/2024:03:59:59 -0500] "GET /a?q=1 HTTP/1.1" 503 512']
+    landed(spark, late, first_id=10).write.mode("append").parquet(landing)
+    for _ in range(2):
+        assert run() == [(hour(2), "/c", 1, 1), (hour(3), "/b", 1, 0), (hour(8), "/a", 3, 1)]
+
+
+def test_visits_end_after_half_an_hour(spark, scratch):
+    times = ["00:00:00", "00:30:00", "01:00:01", "01:00:01"]
+    lines = [f'h - - [02/Jan/2024:{t} +0000] "GET / HTTP/1.1" 200 1' for t in times]
+    landed(spark, lines).write.parquet(f"{scratch}/access_lines.parquet")
+    at = lambda *t: datetime.datetime(2024, 1, 2, *t)
+    assert sorted(map(tuple, web_visits(spark, scratch).collect())) == [
+        ("h", at(0), at(0, 30), 2), ("h", at(1, 0, 1), at(1, 0, 1), 2)]
