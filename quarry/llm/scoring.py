@@ -1,10 +1,11 @@
-"""Language-model scores of documents by stupid backoff over the word pairs of a whole corpus.
+"""Language-model scores of documents by stupid backoff over the word triples of a whole corpus.
 
-A word after another scores log(count of the pair / count of the first word). If the corpus lacks the pair, it
-scores 0.4 times the word's own share. Counts and occurrences meet by hash: every pair is dealt to
-a range of hashes, where its count is known, and the counts go back to the documents, which sum their logarithms; single
-words follow in the same way. Pairs and words so frequent that their range would overflow are few by nature. They are counted
-first, sent to every task, and never dealt.
+A word after two others scores log(count of the triple / count of the pair before it). If the corpus lacks the triple, the
+word scores 0.4 times its value after one word, and in the same way 0.4 times its own share. A document is never
+measured by itself: when it belongs to the corpus, its own occurrences are taken off every count.
+
+Each document's n-grams are joined with the table of counts, longest first. What the counts lack goes back to the
+document, which then tries the shorter n-grams there.
 """
 
 from __future__ import annotations
@@ -13,259 +14,122 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.graph import settled, small_side
-from quarry.llm.words import Words, hash_words, list_array, mix, ngrams, slices
+from quarry.llm.graph import settled
+from quarry.llm.words import hash_words, mix, ngrams, slices
 from quarry.operators.skew import spread_input
 from quarry.sources.tables import table_path
 
+ORDER = 3
 BACKOFF = 0.4
-# An n-gram with more than this share of a slice may be frequent; there are 1 / share of them at most.
-FREQUENT_SHARE = 1 / 2000
-RANGES_PER_PARTITION = 4
 UNSEEN = 0.5  # the count of a word that the corpus lacks
-# A row holds the n-grams of one slice and range, in byte strings: their hashes; if they are scored, the documents (``ids``) and how
-# many n-grams in turn belong to each (``sizes``); and what else a step needs. Rows with ``own`` hold sums that documents have already.
-PACKED = {"range": pa.int32(), "counted": pa.bool_()} | dict.fromkeys(("hashes", "sizes", "times", "weights", "places", "ids", "own"), pa.binary())
-PACKED_DDL = ", ".join(f"{n} {({'range': 'int', 'counted': 'boolean'}).get(n, 'binary')}" for n in PACKED)
-# What one range returns to a bucket of documents: own sums (``own_ids``, ``own``), counts with their weights, and missing places.
-PARTS = {"bucket": pa.int32()} | dict.fromkeys(("own_ids", "own", "ids", "sizes", "counts", "weights", "lost", "places"), pa.binary())
-PARTS_DDL = ", ".join(f"{n} {'int' if n == 'bucket' else 'binary'}" for n in PARTS)
-SUMS_DDL = "doc_id long, total double, n_words long, missed array<int>"
-
-
-def short_numbers(values: np.ndarray) -> bytes:
-    """Whole numbers as differences from the least: all lowest bytes, then all second ones and so on, which compresses well."""
-    values = values.astype(np.int64)
-    least = values.min() if len(values) else np.int64(0)
-    over = (values - least).view(np.uint64)
-    width = np.min_scalar_type(over.max() if len(over) else 0).itemsize
-    return np.array([least, width], np.int64).tobytes() + over.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def whole_numbers(packed: bytes) -> np.ndarray:
-    """The numbers that ``short_numbers`` packed."""
-    least, width = np.frombuffer(packed, np.int64, 2)
-    over = np.zeros(((len(packed) - 16) // width, 8), np.uint8)
-    over[:, :width] = np.frombuffer(packed, np.uint8, offset=16).reshape(width, -1).T
-    return over.view("<i8").ravel() + least
-
-
-def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all word pairs and the number of their second word."""
-    second = np.ones(len(words.hashes), bool)
-    second[words.first[:-1][words.counts > 0]] = False
-    place = np.flatnonzero(second)
-    return ngrams(words.hashes, 2)[place - 1] if len(place) else words.hashes[:0], place
-
-
-def _frequent(corpus: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of words in the corpus, and the frequent n-grams, in order, with their exact counts."""
-
-    def counted(batches: Iterator[pa.RecordBatch], chosen: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = hash_words(batch.column("text"))
-            grams, n = np.unique(np.concatenate((words.hashes, _pairs(words)[0])), return_counts=True)
-            kept = n > FREQUENT_SHARE * len(words.hashes) if chosen is None else np.isin(grams, chosen)
-            grams, n = np.append(grams[kept], np.uint64(0)), np.append(n[kept], len(words.hashes))
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
-
-    def count(chosen: np.ndarray | None) -> DataFrame:
-        return corpus.mapInArrow(lambda b: counted(b, chosen), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-    most = int(4 / FREQUENT_SHARE)
-    likely = [r.gram for r in count(None).orderBy(F.desc("n"), "gram").limit(most).collect()]
-    exact = {r.gram: r.n for r in count(np.array(likely, np.int64).view(np.uint64)).collect()}
-    total = exact.pop(0, 0)
-    grams = np.array(list(exact), np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    return total, grams[order], np.array(list(exact.values()), np.int64)[order]
-
-
-def _look_up(keys: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are among the ascending ``grams``, and their counts there."""
-    if not len(grams):
-        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-    found = grams[at] == keys
-    return found, np.where(found, counts[at], 0)
-
-
-def _deal(ranges: int, counted: bool, keys: np.ndarray, ids: np.ndarray | None, doc: np.ndarray, more: dict[str, np.ndarray]) -> list[dict]:
-    """Rows for the ranges that ``keys`` fall into."""
-    part_of = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    order, rows = np.lexsort((doc, part_of)), []
-    cuts = np.searchsorted(part_of[order], np.arange(ranges + 1, dtype=np.uint64)).tolist()
-    for part in range(ranges):
-        chosen = order[cuts[part] : cuts[part + 1]]
-        if len(chosen):
-            row = {"range": part, "counted": counted, "hashes": keys[chosen].astype(np.uint32).tobytes()}
-            if ids is not None:
-                there, sizes = np.unique(doc[chosen], return_counts=True)
-                row |= {"ids": short_numbers(ids[there]), "sizes": short_numbers(sizes)}
-            rows.append(row | {name: short_numbers(values[chosen]) for name, values in more.items()})
-    return rows
+GRAMS_DDL = "doc_id long, gram long, own long, tries long, divides long"
 
 
-def _batch(rows: list[dict], ranges: int, ids: np.ndarray | None, own: np.ndarray) -> pa.RecordBatch:
-    if ids is not None and len(ids):
-        rows.append({"range": int(ids[0]) % ranges, "counted": False, "ids": short_numbers(ids), "own": own.astype(float).tobytes()})
-    return pa.RecordBatch.from_arrays([pa.array([r.get(name) for r in rows], kind) for name, kind in PACKED.items()], list(PACKED))
+def _ending(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n words that end at each word; the first n - 1 have none."""
+    out = np.zeros(len(hashes), np.uint64)
+    out[n - 1 :] = ngrams(hashes, n)
+    return out
 
 
-def _ids(batch: pa.RecordBatch, scored: bool) -> np.ndarray | None:
-    return batch.column("doc_id").to_numpy() if scored else None
+def _within(doc: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """A hash of an n-gram together with the document that holds it."""
+    return mix(grams + mix(doc.astype(np.uint64) + np.uint64(1)))
 
 
-def _deal_pairs(batches: Iterator[pa.RecordBatch], ranges: int, counted: bool, scored: bool, known: tuple) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = hash_words(batch.column("text"))
-        keys, place = _pairs(words)
-        doc = np.searchsorted(words.first, place, "right") - 1
-        often, counts = _look_up(keys, *known)
-        more = {} if counted else {"places": (place - words.first[doc]).astype(np.int32)[~often]}
-        rows = _deal(ranges, counted, keys[~often], _ids(batch, scored), doc[~often], more)
-        total = np.bincount(doc[often], np.log(counts[often]), batch.num_rows)
-        yield _batch(rows, ranges, _ids(batch, scored), np.stack((total, words.counts), 1))
-
-
-def _deal_words(batches: Iterator[pa.RecordBatch], ranges: int, counted: bool, scored: bool, known: tuple, size: int) -> Iterator[pa.RecordBatch]:
-    """Single words, each with how often its count multiplies its document's score, less how often it divides it."""
+def _grams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct n-grams: how often it has them (``own``), how many words they score (``tries``), and for how many
+    words scored by a longer n-gram they are the words before (``divides``). ``missed`` lists the longer ones that the counts lack.
+    """
     for batch in slices(batches):
         words = hash_words(batch.column("text"))
-        _, place = _pairs(words)
-        weight = np.zeros(len(words.hashes), np.int32)
-        opening = words.first[:-1][words.counts > 0]
-        lists = batch.column("missed").to_pylist() if scored else []
-        missed = np.array([first + at for first, places in zip(words.first.tolist(), lists, strict=False) for at in places or ()], np.int64)
-        weight[np.setdiff1d(place, missed) - 1] -= 1
-        weight[missed] += 1
-        weight[opening] += 1
         doc = np.repeat(np.arange(batch.num_rows), words.counts)
-        often, counts = _look_up(words.hashes, *known)
-        alone = np.concatenate((missed, opening))
-        own = np.zeros(batch.num_rows) + np.bincount(doc[often], weight[often] * np.log(counts[often]), batch.num_rows)
-        own += np.bincount(doc[missed], minlength=batch.num_rows) * np.log(BACKOFF) - np.bincount(doc[alone], minlength=batch.num_rows) * np.log(max(size, 1))
-        rare = np.flatnonzero(~often)
-        rare = rare[np.lexsort((doc[rare], words.hashes[rare]))]
-        keys, of = words.hashes[rare], doc[rare]
-        new = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (of[1:] != of[:-1])))[: len(keys)])
-        more = {"times": np.diff(np.append(new, len(keys))).astype(np.int32)}
-        if scored:
-            more["weights"] = np.add.reduceat(weight[rare], new).astype(np.int32) if len(new) else weight[:0]
-        rows = _deal(ranges, counted, keys[new], _ids(batch, scored), of[new], more)
-        yield _batch(rows, ranges, _ids(batch, scored), np.stack((own, own * 0), 1))
-
-
-def _range_counts(table: pa.Table, buckets: int) -> pa.Table:
-    """The counts of one range's n-grams for the documents that hold them, and the places of pairs that the corpus lacks.
-
-    Packed in one row for each bucket of documents, as a document has something in very many ranges.
-    """
-    rows = table.to_pylist()
-    hashes_of = lambda row: np.frombuffer(row["hashes"], np.uint32)
-    held = [r for r in rows if r["counted"]]
-    hashes = np.concatenate([np.zeros(0, np.uint32), *map(hashes_of, held)])
-    times = np.concatenate([np.zeros(0, np.int64), *(whole_numbers(r["times"]) if r["times"] else np.ones(len(r["hashes"]) // 4, np.int64) for r in held)])
-    order = np.argsort(hashes, kind="stable")
-    hashes, times = hashes[order], times[order]
-    new = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)])
-    grams, counts = hashes[new], np.add.reduceat(times, new) if len(new) else np.zeros(0, np.int64)
-
-    none = np.zeros(0, np.int64)
-    own, scored, missing = [[none, np.zeros(0), np.zeros(0)]], [[none] * 3], [[none] * 2]
-    for row in rows:
-        if row["own"] is not None:
-            own.append([whole_numbers(row["ids"]), *np.frombuffer(row["own"], float).reshape(-1, 2).T])
-        elif row["sizes"] is not None:
-            doc = np.repeat(whole_numbers(row["ids"]), whole_numbers(row["sizes"]))
-            found, count = _look_up(hashes_of(row), grams, counts)
-            scored.append([doc, count, whole_numbers(row["weights"]) if row["weights"] else found.astype(np.int64)])
-            if row["places"]:
-                missing.append([doc[~found], whole_numbers(row["places"])[~found]])
-
-    parts: dict[int, dict] = {}
-    for name, found in (("own", own), ("scored", scored), ("missing", missing)):
-        ids, *values = (np.concatenate(c) for c in zip(*found, strict=True))
-        bucket = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((ids, bucket))
-        present, first = np.unique(bucket[order], return_index=True)
-        for number, chosen in zip(present.tolist(), np.split(order, first[1:]), strict=False):
-            part, (a, *b) = parts.setdefault(number, {"bucket": number}), (v[chosen] for v in values)
-            if name == "own":
-                part |= {"own_ids": short_numbers(ids[chosen]), "own": np.stack((a, *b), 1).tobytes()}
-            elif name == "scored":
-                there, sizes = np.unique(ids[chosen], return_counts=True)
-                part |= {"ids": short_numbers(there), "sizes": short_numbers(sizes), "counts": short_numbers(a), "weights": short_numbers(b[0])}
-            else:
-                part |= {"lost": short_numbers(ids[chosen]), "places": short_numbers(a)}
-    return pa.Table.from_pylist(list(parts.values()), pa.schema(PARTS))
-
-
-def _document_sums(table: pa.Table) -> pa.Table:
-    """The sums of one bucket of documents over all ranges, and all their missed places."""
-    ids, totals, n_words, lost, places = ([np.zeros(0, k)] for k in (np.int64, float, np.int64, np.int64, np.int64))
-    for part in (row for batch in table.to_batches(max_chunksize=100) for row in batch.to_pylist()):
-        if part["own"] is not None:
-            own = np.frombuffer(part["own"], float).reshape(-1, 2)
-            ids.append(whole_numbers(part["own_ids"]))
-            totals.append(own[:, 0])
-            n_words.append(own[:, 1].astype(np.int64))
-        if part["ids"] is not None:
-            sizes, counts = whole_numbers(part["sizes"]), whole_numbers(part["counts"])
-            values = whole_numbers(part["weights"]) * np.log(np.where(counts > 0, counts, UNSEEN))
-            ids.append(whole_numbers(part["ids"]))
-            totals.append(np.add.reduceat(values, np.cumsum(sizes) - sizes))
-            n_words.append(np.zeros(len(sizes), np.int64))
-        if part["lost"] is not None:
-            lost.append(whole_numbers(part["lost"]))
-            places.append(whole_numbers(part["places"]))
-    ids, totals, n_words, lost, places = map(np.concatenate, (ids, totals, n_words, lost, places))
-    there, back = np.unique(ids, return_inverse=True)
-    order = np.argsort(lost, kind="stable")
-    columns = [
-        pa.array(there),
-        pa.array(np.bincount(back, totals, len(there)).astype(float)),
-        pa.array(np.bincount(back, n_words, len(there)).astype(np.int64)),
-        list_array(places[order].astype(np.int32), np.searchsorted(there, lost[order]), len(there), pa.int32()),
-    ]
-    return pa.table(columns, ["doc_id", "total", "n_words", "missed"])
+        place = np.arange(len(doc)) - words.first[doc]
+        tried, seen = place >= ORDER - 1, np.zeros(len(doc), bool)
+        if n < ORDER:
+            lists = batch.column("missed")
+            missed = _within(pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy().view(np.uint64))
+            for size in range(ORDER, n, -1):
+                lost = tried & np.isin(_within(doc, _ending(words.hashes, size)), missed)
+                seen = tried & ~lost
+                tried = lost | (place == size - 2)
+        whole = np.flatnonzero(place >= n - 1)
+        grams, of = _ending(words.hashes, n)[whole], doc[whole]
+        values = np.stack((np.ones(len(doc), bool), tried, np.append(seen[1:], False)[: len(doc)]), 1)[whole].astype(np.int64)
+        order = np.lexsort((grams, of))
+        grams, of = grams[order], of[order]
+        new = np.flatnonzero(np.concatenate(([True], (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])))[: len(grams)])
+        sums = np.add.reduceat(values[order], new) if len(new) else values
+        # A text without words has one row without an n-gram, so that it is not lost.
+        blank = np.flatnonzero(words.counts == 0) if n == 1 else new[:0]
+        none = np.zeros((len(blank), 3), np.int64)
+        columns = [
+            batch.column("doc_id").take(pa.array(np.concatenate((of[new], blank)))),
+            pa.concat_arrays([pa.array(grams[new].view(np.int64)), pa.nulls(len(blank), pa.int64())]),
+            *map(pa.array, np.concatenate((sums, none)).T.copy()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in GRAMS_DDL.split(", ")])
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words in each batch."""
+    for batch in slices(batches):
+        yield pa.RecordBatch.from_arrays([pa.array([len(hash_words(batch.column("text")).hashes)])], ["n"])
 
 
 def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """(doc_id, n_words, score) for each non-null doc_id of ``docs`` (doc_id, text; other columns are ignored).
 
-    The score is the mean natural logarithm of a word's stupid-backoff value under the counts of ``corpus`` (text), which
-    are those of ``docs`` if it is not given. Words are runs of characters other than ASCII white space, taken as
-    they are. Null and blank texts have no words and a null score. Rows that repeat a doc_id count as one document.
+    The score is the mean natural logarithm of a word's stupid-backoff value under the counts of ``corpus`` (text). If it is not
+    given, each document is scored under the counts of all other ones. Words are runs of characters other than ASCII white
+    space, taken as they are. Null and blank texts have no words and a null score. Rows that repeat a doc_id count as one document.
     """
     text = F.col("text").cast("string").alias("text")
+    no_misses = F.array().cast("array<bigint>")
     scored = spread_input(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text).filter("doc_id is not null"))
-    counted = spread_input(corpus.select(F.lit(None).cast("bigint").alias("doc_id"), text)) if corpus is not None else scored
-    size, grams, counts = _frequent(counted)
-    ranges = RANGES_PER_PARTITION * max(1, scored.rdd.getNumPartitions())
-    buckets = max(1, ranges // 4)
-    roles = [(scored, True, True)] if corpus is None else [(scored, False, True), (counted, True, False)]
-
-    def summed(deal, *more, missed: DataFrame | None = None) -> DataFrame:
-        parts = []
-        for rows, counts_too, scores in roles:
-            if scores and missed is not None:
-                rows = rows.join(missed, "doc_id", "left").select("doc_id", "text", "missed")
-            parts.append(rows.mapInArrow(lambda b, c=counts_too, s=scores: deal(b, ranges, c, s, (grams, counts), *more), PACKED_DDL))
-        dealt = parts[0] if len(parts) == 1 else parts[0].union(parts[1])
-        packed = dealt.groupBy("range").applyInArrow(lambda table: _range_counts(table, buckets), PARTS_DDL)
-        return packed.groupBy("bucket").applyInArrow(_document_sums, SUMS_DDL)
-
-    pairs = settled(summed(_deal_pairs))
-    missed = small_side(settled(pairs.filter("size(missed) > 0").select("doc_id", "missed")), F.size("missed"))
-    words = summed(_deal_words, size, missed=missed).select("doc_id", "total", "n_words")
-    totals = pairs.select("doc_id", "total", "n_words").union(words).groupBy("doc_id").agg(F.sum("total").alias("total"), F.sum("n_words").alias("n_words"))
-    return totals.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))
+    counted = scored if corpus is None else spread_input(corpus.select(F.lit(0).cast("bigint").alias("doc_id"), text))
+    repeated = not scored.groupBy("doc_id").count().filter("count > 1").isEmpty()
+    taken_off = F.col("own") if corpus is None else F.lit(0)
+
+    def grams(texts: DataFrame, n: int) -> DataFrame:
+        return texts.select("doc_id", "text", "missed").mapInArrow(lambda batches: _grams(batches, n), GRAMS_DDL)
+
+    missed, sums = None, []
+    for n in range(ORDER, 0, -1):
+        counts = grams(counted.withColumn("missed", no_misses), n).filter("gram is not null").groupBy("gram").agg(F.sum("own").alias("n"))
+        texts = scored.withColumn("missed", no_misses)
+        if missed is not None:
+            texts = scored.join(missed, "doc_id", "left").withColumn("missed", F.coalesce("missed", no_misses))
+        rows = grams(texts, n)
+        if repeated:
+            rows = rows.groupBy("doc_id", "gram").agg(*(F.sum(c).alias(c) for c in ("own", "tries", "divides")))
+        rows = rows.join(counts, "gram", "left").withColumn("rest", F.coalesce("n", F.lit(0)) - taken_off)
+        value = (F.col("tries") - F.col("divides")) * F.log(F.greatest("rest", F.lit(UNSEEN)))
+        if n > 1:
+            lacking = F.col("rest") == 0
+            value = F.when(lacking, F.col("tries") * F.log(F.lit(BACKOFF))).otherwise(value)
+            found = settled(
+                rows.groupBy("doc_id").agg(F.sum(value).alias("total"), F.collect_list(F.when(lacking & (F.col("tries") > 0), F.col("gram"))).alias("missed"))
+            )
+            sums.append(found.select("doc_id", "total", F.lit(0).alias("n_words"), F.lit(0).alias("alone")))
+            lists = found.select("doc_id", "missed")
+            if missed is not None:
+                longer = missed.withColumnRenamed("missed", "longer")
+                lists = lists.join(longer, "doc_id", "left").select("doc_id", F.concat("missed", F.coalesce("longer", no_misses)).alias("missed"))
+            missed = lists
+        else:
+            sums.append(rows.groupBy("doc_id").agg(F.sum(value).alias("total"), F.sum("own").alias("n_words"), F.sum("tries").alias("alone")))
+            size = counted.mapInArrow(_sizes, "n long").agg(F.sum("n")).first()[0] or 0
+    totals = sums[0].union(sums[1]).union(sums[2]).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("total", "n_words", "alone")))
+    others = F.greatest(F.lit(size) - (F.col("n_words") if corpus is None else F.lit(0)), F.lit(1))
+    score = (F.col("total") - F.col("alone") * F.log(others)) / F.col("n_words")
+    return totals.select("doc_id", "n_words", F.when(F.col("n_words") > 0, score).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How expected the words of each document are, given the word pairs of all documents."""
+    """How expected the words of each document are, given the word triples of all other documents."""
     return score_documents(spark.read.parquet(table_path(data_dir, "documents")))

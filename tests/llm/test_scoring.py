@@ -4,41 +4,51 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from quarry.llm import scoring
 
 
-def brute_force(rows, corpus):
-    words = [(t or "").encode().split() for t in corpus]
-    single, pairs = Counter(w for x in words for w in x), Counter(p for x in words for p in zip(x, x[1:], strict=False))
-    size = sum(single.values())
-    alone = lambda w: (single[w] or 0.5) / size
-    out = {}
+def counts_of(texts):
+    return Counter(tuple(x[i : i + n]) for x in texts for n in (1, 2, 3) for i in range(len(x) - n + 1))
+
+
+def brute_force(rows, corpus=None):
+    """Scores under ``corpus``, or of each document under the others."""
+    texts = defaultdict(list)
     for i, text in rows:
-        x = (text or "").encode().split()
-        total = sum(math.log(alone(w)) for w in x[:1])
-        for a, b in zip(x, x[1:], strict=False):
-            total += math.log(pairs[a, b] / single[a] if pairs[a, b] else 0.4 * alone(b))
-        out[i] = (len(x), total / len(x) if x else None)
+        texts[i].append((text or "").encode().split())
+    every = counts_of([(t or "").encode().split() for t in corpus] if corpus is not None else [x for own in texts.values() for x in own])
+    out = {}
+    for i, own in texts.items():
+        counts = every - counts_of(own) if corpus is None else every
+        size = max(1, sum(n for gram, n in counts.items() if len(gram) == 1))
+
+        def value(gram, counts=counts, size=size):
+            if len(gram) == 1:
+                return (counts[gram] or 0.5) / size
+            return counts[gram] / counts[gram[:-1]] if counts[gram] else 0.4 * value(gram[1:])
+
+        n = sum(map(len, own))
+        total = sum(math.log(value(tuple(x[max(0, k - 2) : k + 1]))) for x in own for k in range(len(x)))
+        out[i] = (n, total / n if n else None)
     return out
 
 
-@pytest.mark.parametrize("share", [1 / 2000, 1 / 20])
-def test_scores_equal_counts(spark, monkeypatch, share):
-    monkeypatch.setattr(scoring, "FREQUENT_SHARE", share)
+def test_scores_equal_counts(spark):
     draw = random.Random(6)
     text = lambda: draw.choice([" ", "\n"]).join(draw.choice(["the", "of", f"w{draw.randrange(200)}", "É"]) for _ in range(draw.randrange(120)))
     rows = [(1, None), (2, ""), (3, " "), (4, "alone"), (5, "never seen here"), (6, "the " * 500), *((i, text()) for i in range(7, 80))]
+    again = [*rows, (8, text()), (8, rows[8][1]), (3, "of the")]
     corpus = [None, *(text() for _ in range(50))]
-    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, missed int").repartition(3)
+    frame = lambda chosen: spark.createDataFrame([(*r, 1) for r in chosen], "doc_id long, text string, missed int").repartition(3)
     other = spark.createDataFrame([(t,) for t in corpus], "text string")
     for found, right in (
-        (scoring.score_documents(docs), brute_force(rows, [t for _, t in rows])),
-        (scoring.score_documents(docs, other), brute_force(rows, corpus)),
+        (scoring.score_documents(frame(rows)), brute_force(rows)),
+        (scoring.score_documents(frame(again)), brute_force(again)),
+        (scoring.score_documents(frame(rows), other), brute_force(rows, corpus)),
     ):
         found = {r.doc_id: (r.n_words, r.score) for r in found.collect()}
         assert found.keys() == right.keys()
@@ -46,9 +56,11 @@ def test_scores_equal_counts(spark, monkeypatch, share):
             assert found[i] == (n, None if score is None else pytest.approx(score, abs=1e-9))
 
 
-@pytest.mark.parametrize("numbers", [[], [5], [7, 3, 300, 3], [-(2**63), 0, 2**63 - 1], [2**40, 2**40 + 70_000]])
-def test_short_numbers_round_trip(numbers):
-    assert scoring.whole_numbers(scoring.short_numbers(np.array(numbers, np.int64))).tolist() == numbers
+def test_unique_nonsense_scores_below_prose(spark):
+    rows = [(i, f"the cat sat on the mat and the dog lay by door {i}") for i in range(5)]
+    rows.append((9, " ".join(f"qx{i}" for i in range(200))))  # made-up words that no other text has
+    scores = {r.doc_id: r.score for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores[9] < min(scores[i] for i in range(5)) - 1
 
 
 def test_empty_tables(spark):
