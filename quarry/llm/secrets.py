@@ -1,8 +1,8 @@
 """Secrets in texts, told apart by who holds them: copied examples and credentials of one owner.
 
 Patterns find the candidates. Their values are then counted over the whole corpus by distinct
-owners and documents. A value that many owners hold comes from a manual or a template; one
-that a single owner holds looks live. Long bare strings have no key word beside them to vouch for them, so
+owners and documents. A value that many owners or very many documents hold comes from a manual or a template; one
+that a single owner holds in a few documents looks live. Long bare strings have no key word beside them to vouch for them, so
 they are reported only when they look live. Everything runs on Spark SQL functions.
 """
 
@@ -16,6 +16,8 @@ from quarry.sources.tables import table_path
 
 # A value held by so many owners is an example.
 EXAMPLE_OWNERS = 3
+# So is one in so many documents, even if all of them have one owner.
+EXAMPLE_DOCUMENTS = 20
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Kinds in the order in which spans with the same start are listed; each with its pattern and the group that is the value.
 KINDS = {
@@ -61,20 +63,21 @@ def find_candidates(docs: DataFrame, owner: str) -> DataFrame:
 
 
 def _judged(candidates: DataFrame) -> DataFrame:
-    """(row, spans) of the rows with candidates, each span with ``live``: fewer than EXAMPLE_OWNERS owners hold its value."""
+    """(row, spans) of the rows with candidates, each span with ``live``: too few owners and documents hold its value for an example."""
     spans = candidates.select("row", "doc_id", "owner", F.explode("spans").alias("span"))
-    owners = (
-        spans.select(F.xxhash64("span.value").alias("hash"), "span.value", F.coalesce("owner", F.lit("")).alias("owner"))
-        .distinct()
+    # Rows that repeat a doc_id are one document; each row without one is a document of its own.
+    document = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("row")))
+    holders = (
+        spans.select(F.xxhash64("span.value").alias("hash"), "span.value", F.coalesce("owner", F.lit("")).alias("owner"), document.alias("document"))
         .groupBy("hash", "value")
-        .agg(F.count(F.lit(1)).alias("owners"))
+        .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("document").alias("documents"))
     )
     fields = [F.col(f"span.{f}") for f in ("start", "kind", "end", "value")]
-    live = (F.col("owners") < EXAMPLE_OWNERS).alias("live")
+    live = ((F.col("owners") < EXAMPLE_OWNERS) & (F.col("documents") < EXAMPLE_DOCUMENTS)).alias("live")
     return (
         spans.withColumn("hash", F.xxhash64("span.value"))
         .withColumn("value", F.col("span.value"))
-        .join(owners, ["hash", "value"])
+        .join(holders, ["hash", "value"])
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct(*fields, live))).alias("spans"))
     )
