@@ -25,7 +25,6 @@ from tokenizers import Tokenizer
 
 from quarry.llm.pieces import UnitEncoder
 from quarry.llm.words import slices
-from quarry.operators.skew import spread_input
 from quarry.sources.tables import table_path
 
 # Harm of a cut after a sentence and within one, as the share of a sequence that one would pad to avoid it.
@@ -160,9 +159,10 @@ def _packed(batches: Iterator[pa.RecordBatch], model: bytes, size: int, separato
         yield cut(np.cumsum([0, *parts]))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, separator: int = 2, with_ids: bool = True) -> DataFrame:
-    """Pack ``docs`` (doc_id, text; other columns are ignored) in the order in which they are read.
+def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, separator: int = 2, with_ids: bool = True, order: str = "doc_id") -> DataFrame:
+    """Pack ``docs`` (doc_id, text and the column ``order``; others are ignored) in ascending ``order``, nulls first.
 
+    Each task packs one range of that column, and ``sequence_id`` ascends over all of them.
     One row for each piece of a document: its first token's number in the document (``start``), its ``length``,
     the CRC-32 of its ids as unsigned little-endian 32-bit numbers, the document's token count with the
     separator, and its place: ``sequence_id`` and ``offset``. With ``with_ids`` the ids themselves follow.
@@ -170,7 +170,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, separ
     except those whose length is a power of two.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
-    texts = spread_input(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col(order).alias("_order"))
+    ranges = max(texts.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
+    texts = texts.repartitionByRange(ranges, "_order").sortWithinPartitions("_order").select("doc_id", "text")
     packed = texts.mapInArrow(lambda b: _packed(b, model.value, size, separator, with_ids), SCHEMA)
     return packed if with_ids else packed.drop("ids")
 

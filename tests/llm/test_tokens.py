@@ -79,6 +79,18 @@ def test_packing_keeps_every_token_once(spark, docs, texts, size):
     assert padding <= 0.06 * sum(r.length for rows in sequences.values() for r in rows)
 
 
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_packing_follows_the_order_column(spark, partitions):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, "some words " * (i % 50), -i) for i in range(400)]
+    random.Random(5).shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rank int").repartition(partitions)
+    for order, right in (("doc_id", list(range(400))), ("rank", list(range(399, -1, -1)))):
+        pieces = packing.pack_documents(docs, path, 64, order=order).collect()
+        pieces.sort(key=lambda r: (r.sequence_id, r.offset))
+        assert list(dict.fromkeys(r.doc_id for r in pieces)) == right
+
+
 def test_cuts_are_the_cheapest():
     draw = random.Random(1)
     for _ in range(200):
