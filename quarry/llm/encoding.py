@@ -104,17 +104,17 @@ def _digests(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Rec
     encoder = _encoder(model)
     spelled = [str(i) for i in range(encoder.model.vocab_size())]
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    for batch in slices(batches):
-        ids, first = encoder.ids(batch.column("text"))
-        lists = [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)]
+    for batch in _encoded(batches, model):
+        lists = batch.column("ids").to_pylist()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
-                pa.array(np.diff(first), pa.int64()),
+                pa.array(map(len, lists), pa.int64()),
                 pa.array([sha(",".join(map(spelled.__getitem__, x))) for x in lists]),
                 pa.array([sha(encoder.model.decode(x) if x else "") for x in lists]),
+                pa.array([sha(",".join(map(str, x))) for x in batch.column("ends").to_pylist()]),
             ],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ends_sha256"],
         )
 
 
@@ -145,12 +145,12 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): fingerprints of each text's ids and of what they decode to.
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256, ends_sha256): fingerprints of each text's ids, what they decode to and where pieces end.
 
     They tell whether another installation encodes a corpus alike without moving the ids.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    kinds = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    kinds = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ends_sha256 string"
     return _texts(docs).mapInArrow(lambda b: _digests(b, model.value), kinds)
 
 

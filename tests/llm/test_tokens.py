@@ -51,6 +51,7 @@ def test_encoding_equals_library(spark, docs, texts):
         assert digests[doc_id].n_tokens == len(ids)
         assert digests[doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert digests[doc_id].decoded_sha256 == hashlib.sha256(decoded[doc_id].encode()).hexdigest()
+        assert digests[doc_id].ends_sha256 == hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest()
 
 
 @pytest.mark.parametrize("size", [64, 4096])
