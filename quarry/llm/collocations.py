@@ -33,7 +33,8 @@ ABSORBED_PERCENT = 80
 NO_LANG = "und"
 
 # Units of one length that have a rank, and with it 16 bytes in every task.
-RANKED = 1 << 20
+RANK_BITS = 20
+RANKED = 1 << RANK_BITS
 # Bits of the filter for the frequent units beyond those.
 FILTER_BITS = 27
 # Side of a tile in bits, and tiles on a side of the square that may be counted densely.
@@ -118,8 +119,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([zeros, langs.take(pa.array(where)), none, pa.array(totals)], names)
 
 
-def cell_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of ranks with their counts: tiles that are full enough in dense arrays, all other cells sorted."""
+def cell_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of ranks, as one number each, with counts: tiles that are full enough in dense arrays, all other cells sorted."""
     side = 1 << TILE_BITS
     tile = np.where(np.maximum(left, right) < DENSE_TILES * side, (left >> TILE_BITS) * DENSE_TILES + (right >> TILE_BITS), DENSE_TILES**2)
     dense = np.bincount(tile, minlength=DENSE_TILES**2 + 1) >= side * side // 8
@@ -130,16 +131,18 @@ def cell_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         table = np.bincount((left[inside] & (side - 1)) << TILE_BITS | (right[inside] & (side - 1)), minlength=side * side)
         found = np.flatnonzero(table)
         row, column = (t // DENSE_TILES << TILE_BITS) + (found >> TILE_BITS), (t % DENSE_TILES << TILE_BITS) + (found & (side - 1))
-        cells.append(row << 32 | column)
+        cells.append(row << RANK_BITS | column)
         counts.append(table[found])
     sparse = ~dense[tile]
-    found, n = np.unique(left[sparse] << 32 | right[sparse], return_counts=True)
-    cells, counts = np.concatenate((*cells, found)), np.concatenate((*counts, n))
-    return cells >> 32, cells & 0xFFFFFFFF, counts
+    found, n = np.unique(left[sparse] << RANK_BITS | right[sparse], return_counts=True)
+    return np.concatenate((*cells, found)), np.concatenate((*counts, n))
 
 
-def neighbours(found: Pieces, levels: list[Level]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all overlapping neighbours among the frequent units of the last level, with counts."""
+def neighbours(found: Pieces, levels: list[Level]) -> pa.RecordBatch:
+    """All overlapping neighbours (left, right, n) among the frequent units of the last level.
+
+    ``left`` holds both ranks, and ``right`` is null, if both units have one; else they are the units' keys.
+    """
     keys, follows = found.keys, found.goes_on
     for i, level in enumerate(levels):
         ranks, frequent = level.find(keys)
@@ -152,13 +155,14 @@ def neighbours(found: Pieces, levels: list[Level]) -> tuple[np.ndarray, np.ndarr
             follows[:-1] = np.diff(place) == 1
     left, right = ranks[at], ranks[at + 1]
     ranked = (left >= 0) & (right >= 0)
-    a, b, n = cell_counts(left[ranked], right[ranked])
+    cells, n = cell_counts(left[ranked], right[ranked])
     x, y = keys[at[~ranked]], keys[at[~ranked] + 1]
     order = np.lexsort((y, x))
     x, y = x[order], y[order]
     new = np.flatnonzero(np.concatenate((np.ones(min(1, len(x)), bool), (x[1:] != x[:-1]) | (y[1:] != y[:-1]))))
-    by_rank = levels[-1].by_rank
-    return np.concatenate((by_rank[a], x[new])), np.concatenate((by_rank[b], y[new])), np.concatenate((n, np.diff(np.append(new, len(x)))))
+    left, right = np.concatenate((cells, x[new].view(np.int64))), np.concatenate((np.zeros(len(cells), np.int64), y[new].view(np.int64)))
+    n = np.concatenate((n, np.diff(np.append(new, len(x)))))
+    return pa.RecordBatch.from_arrays([pa.array(left), pa.array(right, mask=np.arange(len(right)) < len(cells)), pa.array(n)], ["left", "right", "n"])
 
 
 def ranked(units: DataFrame) -> Level:
@@ -202,13 +206,17 @@ def _longer(docs: DataFrame, levels: list[Level], units: DataFrame) -> DataFrame
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=COUNTED_BYTES):
-            left, right, n = neighbours(pieces(batch), shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(n.astype(np.int64))], ["left", "right", "n"])
+            yield neighbours(pieces(batch), shared.value)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_rank = shared.value[-1].by_rank
         for batch in batches:
-            left, right = (batch.column(i).to_numpy().view(np.uint64) for i in range(2))
-            yield pa.RecordBatch.from_arrays([pa.array(joint_keys(left, right).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+            left, right = (batch.column(i).fill_null(0).to_numpy().view(np.uint64).copy() for i in range(2))
+            cells = batch.column(1).is_null().to_numpy(zero_copy_only=False)
+            both = left[cells].astype(np.int64)
+            left[cells], right[cells] = by_rank[both >> RANK_BITS], by_rank[both & ((1 << RANK_BITS) - 1)]
+            keys = [pa.array(k.view(np.int64)) for k in (joint_keys(left, right), left, right)]
+            yield pa.RecordBatch.from_arrays([*keys, batch.column(2)], ["key", *batch.schema.names])
 
     counts = docs.mapInArrow(counted, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
     frequent = settled(counts.filter(F.col("n") >= LEAST_COUNT).mapInArrow(keyed, "key long, left long, right long, n long"))

@@ -70,8 +70,9 @@ def test_dense_and_sorted_cells_agree():
     rng = np.random.default_rng(1)
     left, right = (np.minimum(rng.geometric(0.002, 600_000), 9_000) for _ in range(2))
     want = Counter(zip(left.tolist(), right.tolist(), strict=True))
-    a, b, n = collocations.cell_counts(left, right)
-    assert dict(zip(zip(a.tolist(), b.tolist(), strict=True), n.tolist(), strict=True)) == want
+    cells, n = collocations.cell_counts(left, right)
+    ranks = [divmod(cell, 1 << collocations.RANK_BITS) for cell in cells.tolist()]
+    assert dict(zip(ranks, n.tolist(), strict=True)) == want
 
 
 def test_no_documents(spark):
