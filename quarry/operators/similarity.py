@@ -17,10 +17,11 @@ weight ``w`` (map-side combined); a co-rating of two weighted rows stands for
 ``sum(w)``. The results are the same, and a group of copies, however large, joins as one
 row.
 
-The all-pairs self-join is quadratic in each user's number of distinct rows; users above
-``rows_per_slice`` of them are split across several tasks (see ``quarry.operators.skew``).
+The all-pairs self-join is quadratic in each user's number of distinct rows; the rows of users
+above ``rows_per_slice`` of them are dealt over a grid of tasks (see ``quarry.operators.skew``).
 Neighbours of one item never build all pairs: that item's rows are joined to the same
-users' other rows only.
+users' other rows only. And where only strong pairs are wanted, items too rarely rated to have
+one leave before any pair is built (``pairable_ratings``).
 """
 
 from __future__ import annotations
@@ -31,12 +32,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import skew
+from quarry.session import checkpoint_dir
 
-# A user with more ratings than this is spread over several join tasks; in the all-pairs
-# self-join each task then builds at most about this many squared co-ratings.
+# A user with more ratings than this is spread over several join tasks; a cell of the all-pairs
+# self-join then builds at most about this many squared co-ratings.
 DEFAULT_ROWS_PER_SLICE = 20_000
 # Co-ratings per partition of the all-pairs self-join (about a few hundred MB of rows).
 DEFAULT_PAIRS_PER_PARTITION = 20_000_000
+# Largest set of items, kept for their possible strength, that is broadcast to the ratings.
+MAX_BROADCAST_ITEMS = 5_000_000
 # Largest set of one item's ratings that is broadcast to the join with all ratings.
 MAX_BROADCAST_ITEM_ROWS = 2_000_000
 # Scores are ranked after rounding to this many decimals, so that float noise in the last
@@ -81,36 +85,37 @@ def co_ratings(
 
     Repeated rows are collapsed first (``weighted_ratings``); ``w`` is the number of
     co-ratings a joined row stands for. An equi-join on the user with the theta condition
-    ``item_a < item_b`` applied inside the join; hot users are joined on (user, slice).
+    ``item_a < item_b`` applied inside the join; each hot user's rows meet in a grid of cells.
     The rows are hash-partitioned on the join key first, into a number of partitions sized
     from the exact joined-row count (unless ``partitions`` is given): the join emits far
     more rows than it reads (quadratic per user), so counts sized from the input would
     leave the pair generation and its map-side aggregation to a few tasks. Both sides of
-    the self-join reuse that one shuffle.
+    the other users' self-join reuse that one shuffle.
     """
     rows = weighted_ratings(ratings)
     counts = skew.key_counts(rows, "user_id").persist()
     try:
         total, n_hot = co_rating_plan(counts, rows_per_slice)
         n = partitions or max(shuffle_partitions(ratings.sparkSession), math.ceil(total / pairs_per_partition))
-        hot = skew.hot_keys(rows, "user_id", rows_per_slice, quadratic=True, counts=counts) if n_hot else None
+        hot = skew.hot_keys(rows, "user_id", rows_per_slice, counts=counts) if n_hot else None
     finally:
         counts.unpersist()
     if hot is None:
         by_user = rows.repartition(n, "user_id")
-        a, b = by_user.alias("a"), by_user.alias("b")
-        cond = (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.item_id") < F.col("b.item_id"))
-    else:
-        split = skew.split_rows(rows, hot, "user_id")
-        copies = skew.replicate_rows(rows, hot, "user_id")
-        a = split.repartition(n, "user_id", skew.SLICE).alias("a")
-        b = copies.repartition(n, "user_id", skew.SLICE).alias("b")
-        cond = (
-            (F.col("a.user_id") == F.col("b.user_id"))
-            & (F.col(f"a.{skew.SLICE}") == F.col(f"b.{skew.SLICE}"))
-            & (F.col("a.item_id") < F.col("b.item_id"))
-        )
-    return a.join(b, cond, "inner").select(
+        return _pairs(by_user, by_user, ["user_id"])
+    others = rows.join(hot, "user_id", "left_anti").repartition(n, "user_id")
+    cell = ["user_id", skew.GRID_ROW, skew.GRID_COLUMN]
+    a, b = (side.repartition(n, *cell) for side in skew.grid(rows, hot, "user_id", ["item_id", "rating"]))
+    return _pairs(others, others, ["user_id"]).unionByName(_pairs(a, b, cell))
+
+
+def _pairs(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Weighted co-ratings of the rows of ``a`` and ``b`` that are equal in ``keys``."""
+    a, b = a.alias("a"), b.alias("b")
+    cond = F.col("a.item_id") < F.col("b.item_id")
+    for key in keys:
+        cond &= F.col(f"a.{key}") == F.col(f"b.{key}")
+    return a.join(b, cond).select(
         F.col("a.user_id").alias("user_id"),
         F.col("a.item_id").alias("item_a"),
         F.col("b.item_id").alias("item_b"),
@@ -120,6 +125,23 @@ def co_ratings(
     )
 
 
+def pairable_ratings(ratings: DataFrame, min_strength: int) -> DataFrame:
+    """The ``valid_ratings`` of items that may have more than ``min_strength`` co-ratings with one other item.
+
+    A user with ``n`` rows for an item adds at most ``n`` times the user's most rows for any item to
+    the strength of each of its pairs. An item whose users add up to no more than the threshold has
+    no pair above it, so leaving it out changes no other pair. Users who rated one item only add nothing.
+    """
+    rows = valid_ratings(ratings)
+    counts = rows.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    users = counts.groupBy("user_id").agg(F.max("n").alias("most"), F.count(F.lit(1)).alias("items")).filter("items > 1")
+    bounds = counts.join(users, "user_id").groupBy("item_id").agg(F.sum(F.col("n") * F.col("most")).alias("bound"))
+    checkpoint_dir(ratings.sparkSession)
+    items = bounds.filter(F.col("bound") > min_strength).select("item_id").checkpoint()
+    items, _ = skew.bounded_broadcast(items, MAX_BROADCAST_ITEMS)
+    return rows.join(items, "item_id", "left_semi").select("user_id", "item_id", "rating")
+
+
 def cosine_by_key(pairs: DataFrame, keys: list[str], x: str = "x", y: str = "y", w: str | None = "w") -> DataFrame:
     """Per group of ``keys``: cosine ``score`` of the x and y columns and ``strength``.
 

@@ -15,6 +15,10 @@ operators here find such keys and spread them:
 Joining a split side to a replicated side on (key, slice) produces exactly the pairs of
 the plain join, with a hot key's work spread over ``slices`` tasks. Cold keys keep
 slice 0 and are neither split nor copied.
+
+In a self-join a key's work grows with the square of its rows, and copying one side whole to
+that many slices would cost the cube. ``grid`` deals both sides over a square of cells instead: a row
+lies in one band of its side and is copied along it only.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from quarry.session import checkpoint_dir
 
 SLICE = "_slice"
 SLICES = "_slices"
+GRID_ROW, GRID_COLUMN = "_row", "_column"
 
 # Largest hot-key table that is broadcast; above it the slice counts are shuffle-joined.
 MAX_BROADCAST_HOT_KEYS = 200_000
@@ -37,21 +42,15 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).count()
 
 
-def hot_keys(
-    df: DataFrame, key: str, rows_per_slice: int, quadratic: bool = False, counts: DataFrame | None = None
-) -> DataFrame | None:
+def hot_keys(df: DataFrame, key: str, rows_per_slice: int, counts: DataFrame | None = None) -> DataFrame | None:
     """Keys of ``df`` with more than ``rows_per_slice`` rows, with their slice counts.
 
-    For a join whose work per key is linear in its rows, a key of ``n`` rows gets
-    ``ceil(n / rows_per_slice)`` slices. For a self-join, where a key's work is quadratic,
-    it gets ``ceil((n / rows_per_slice)^2)`` slices (at most ``n``), so each task does no
-    more pair work than a key of ``rows_per_slice`` rows would. ``counts`` may pass
+    A key of ``n`` rows gets ``ceil(n / rows_per_slice)`` slices. ``counts`` may pass
     precomputed ``key_counts``.
 
     Returns None when no key is hot, so callers can keep the plain join plan.
     """
-    ratio = F.col("count") / F.lit(rows_per_slice)
-    slices = F.least(F.ceil(ratio * ratio), F.col("count")) if quadratic else F.ceil(ratio)
+    slices = F.ceil(F.col("count") / F.lit(rows_per_slice))
     source = counts if counts is not None else key_counts(df, key)
     checkpoint_dir(df.sparkSession)
     hot = source.filter(F.col("count") > rows_per_slice).select(key, slices.cast("int").alias(SLICES)).checkpoint()
@@ -92,6 +91,22 @@ def replicate_rows(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return with_n.withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))).drop(SLICES)
 
 
+def grid(df: DataFrame, hot: DataFrame, key: str, spread: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a self-join of the ``hot`` keys of ``df``, to be joined on (key, GRID_ROW, GRID_COLUMN).
+
+    A key with ``s`` slices has ``s * s`` cells. A row of the left side lies in one grid row, drawn by a hash of its
+    ``spread`` columns, and is copied to each of its cells; a row of the right side lies in one grid column. So any two rows meet in one
+    cell, every cell pairs about ``rows_per_slice`` rows with as many, and a row has ``s`` copies on each side.
+    """
+    held = df.join(hot, key)
+    band = F.pmod(F.xxhash64(*spread), F.col(SLICES)).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
+    return (
+        held.select(*df.columns, band.alias(GRID_ROW), each.alias(GRID_COLUMN)),
+        held.select(*df.columns, each.alias(GRID_ROW), band.alias(GRID_COLUMN)),
+    )
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` when it has at most ``max_rows`` rows and MAX_BROADCAST_BYTES of text and numbers.
 

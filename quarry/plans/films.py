@@ -224,14 +224,18 @@ def item_neighbors_top_k(
     """For every film its best ``k`` neighbours above the thresholds; written for lookups.
 
     With ``pairs_path`` the neighbours come from a pair table already written by
-    ``item_similarity`` (skipping the pair aggregation); otherwise the pairs are computed.
+    ``item_similarity`` (skipping the pair aggregation); otherwise the pairs are computed,
+    without the films that cannot reach ``min_strength`` with any other.
 
     The neighbour table keeps the window's partitioning by ``item_id`` and is sorted by
     item within each file, so Parquet statistics let a lookup of one film skip most row
     groups. (A range repartition would sample its input in an extra pass, recomputing
     the whole pair aggregation.) Returns the rows read back.
     """
-    pairs = spark.read.parquet(pairs_path) if pairs_path else item_similarity_pairs(spark, data_dir)
+    if pairs_path:
+        pairs = spark.read.parquet(pairs_path)
+    else:
+        pairs = sim.item_similarity(sim.pairable_ratings(_ratings(spark, data_dir), min_strength))
     table = sim.neighbors_top_k(pairs, min_score, min_strength, k).select(
         "item_id", "neighbor_id", "score", "strength", "rank"
     )

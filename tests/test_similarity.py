@@ -8,7 +8,9 @@ import random
 from collections import defaultdict
 
 import pytest
+
 from quarry.operators import similarity as sim
+from quarry.operators import skew
 
 SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE"
 # (user, item, rating): user 3 rates 10 and 30 only, users 4 has a zero rating.
@@ -80,6 +82,31 @@ def test_all_pairs_match_brute_force_with_and_without_slicing(spark, rows_per_sl
         assert got[key][0] == pytest.approx(score, abs=1e-9)
 
 
+def test_a_hot_user_is_copied_along_grid_bands_only(spark):
+    ratings = spark.createDataFrame([(1, i, 3.0) for i in range(100)] + [(2, 1, 1.0), (2, 2, 5.0)], SCHEMA)
+    hot = skew.hot_keys(ratings, "user_id", 10)
+    left, right = skew.grid(ratings, hot, "user_id", ["item_id", "rating"])
+    assert left.count() == right.count() == 100 * 10
+    cells = [skew.GRID_ROW, skew.GRID_COLUMN]
+    met = left.withColumnRenamed("item_id", "a").join(right.withColumnRenamed("item_id", "b"), cells)
+    assert met.count() == met.select("a", "b").distinct().count() == 100 * 100
+    assert met.groupBy(*cells).count().agg({"count": "max"}).first()[0] <= 4 * 10 * 10
+
+
+@pytest.mark.parametrize("min_strength", [0, 3, 12, 1_000])
+def test_items_that_cannot_be_strong_leave_before_pairing(spark, min_strength):
+    rows = random_ratings(4) + [(u, 100 + u, 4.0) for u in range(40)] + [(77, 200, 1.0)] * 30
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    kept = sim.pairable_ratings(ratings, min_strength)
+    strong = {k: v for k, v in brute_force_pairs(rows).items() if v[1] > min_strength}
+    got = {k: v for k, v in as_dict(sim.item_similarity(kept)).items() if v[1] > min_strength}
+    assert got.keys() == strong.keys()
+    assert all(got[k] == (pytest.approx(strong[k][0], abs=1e-9), strong[k][1]) for k in got)
+    assert sim.co_ratings(kept).count() <= sim.co_ratings(sim.valid_ratings(ratings)).count()
+    if min_strength == 12:
+        assert kept.select("item_id").distinct().count() <= 15
+
+
 @pytest.mark.parametrize("max_broadcast_rows,rows_per_slice", [(2_000_000, 20_000), (0, 20_000), (0, 5)])
 def test_one_item_equals_filtered_all_pairs(spark, max_broadcast_rows, rows_per_slice):
     rows = random_ratings(2)

@@ -38,7 +38,7 @@ def test_preview_rows_are_copies(spark, sf0001):
 
 
 def test_python_only_in_the_user_function_query(spark, sf0001):
-    assert "MapInPandas" in custom.apply_user_function(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in custom.apply_user_function(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for query in [films.item_popularity, films.item_rating_stats, films.items_rated_by_user, films.item_cogroup]:
         plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "Pandas" not in plan
