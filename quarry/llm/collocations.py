@@ -40,7 +40,7 @@ FILTER_BITS = 27
 # Side of a tile in bits, and tiles on a side of the square that may be counted densely.
 TILE_BITS, DENSE_TILES = 10, 8
 # Bytes of text whose neighbours are counted together.
-COUNTED_BYTES = 12_000_000
+COUNTED_BYTES = 6_000_000
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
