@@ -5,18 +5,18 @@ runs of blanks; a vertex may span several lines. Edges go from a line's vertex t
 neighbour entry in the listed direction, and a neighbour listed twice is two parallel
 edges.
 
-Breadth-first search keeps the distinct (src, dst) edges with their multiplicity,
-cached in their (src, dst) grouping, which stays balanced even when a hub vertex holds a
-large share of all edges. Each level joins only the new frontier to them: a frontier
-whose counted size is within ``MAX_BROADCAST_FRONTIER`` is broadcast, so the edges do not
-move at all; a larger one is shuffle-joined, where adaptive execution splits a hub's
-oversized partition. Every level's newly reached vertices are checkpointed to the
-session's checkpoint folder, which cuts the lineage and lets a lost executor be
-recovered from files.
+Searches work on the distinct edges with their multiplicity, kept by the end they are followed from
+(``EdgeSide``). A level of a breadth-first search moves its frontier to the edges, never the edges: a
+frontier whose counted size is within ``MAX_BROADCAST_FRONTIER`` is broadcast, a larger one is shuffled into the
+buckets of the stored edges. A hub's edges are dealt over several parts, and the hub is copied to each.
+Every level's newly reached vertices are checkpointed to the session's checkpoint folder, which cuts the lineage and
+lets a lost executor be recovered from files.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,10 @@ from quarry.session import checkpoint_dir
 BLANK_RUN = r"\s+"
 # Largest frontier (vertices) broadcast to the edge join.
 MAX_BROADCAST_FRONTIER = 1_000_000
+# A frontier of so few vertices is looked up in the edges by a filter, which skips the files and row groups without them.
+FEW_VERTICES = 10
+# Edges of one vertex kept together; a hub with more has its edges dealt over several parts.
+EDGES_PER_PART = 1_000_000
 
 
 def line_tokens(line: Column) -> Column:
@@ -101,31 +105,58 @@ def edge_multiplicity(edge_rows: DataFrame) -> DataFrame:
     return edge_rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
 
 
+@dataclass
+class EdgeSide:
+    """Edges as they are followed from one end: ``edges`` (near, part, far, copies) and ``hubs`` (near, parts).
+
+    The edges of a vertex that is no hub are all in part 0.
+    """
+
+    edges: DataFrame
+    hubs: DataFrame
+
+    def beyond(self, frontier: DataFrame, size: int) -> DataFrame:
+        """The edges whose near end is one of the ``size`` vertices of ``frontier`` (id)."""
+        if size <= FEW_VERTICES:
+            return self.edges.filter(F.col("near").isin([r.id for r in frontier.collect()]))
+        return self.joined(frontier.withColumnRenamed("id", "near"), size)
+
+    def joined(self, rows: DataFrame, size: int) -> DataFrame:
+        """The edges of the ``size`` vertices of ``rows``, with the other columns of ``rows`` (near, ...)."""
+        if size <= MAX_BROADCAST_FRONTIER:
+            return self.edges.join(F.broadcast(rows), "near")
+        parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+        copies = rows.join(F.broadcast(self.hubs), "near", "left").withColumn("part", F.explode(parts)).drop("parts")
+        return self.edges.join(copies, ["near", "part"])
+
+
+def edge_side(copies: DataFrame, near: str, far: str, edges_per_part: int = EDGES_PER_PART) -> EdgeSide:
+    """The distinct edges ``copies`` (src, dst, copies), to be followed from ``near`` to ``far``.
+
+    There are at most as many hubs as ``edges_per_part`` goes into the number of edges, so they fit a broadcast.
+    """
+    checkpoint_dir(copies.sparkSession)
+    counts = copies.groupBy(F.col(near).alias("near")).count().filter(F.col("count") > edges_per_part)
+    hubs = counts.select("near", F.ceil(F.col("count") / edges_per_part).cast("int").alias("parts")).checkpoint()
+    dealt = copies.select(F.col(near).alias("near"), F.col(far).alias("far"), "copies").join(F.broadcast(hubs), "near", "left")
+    part = F.coalesce(F.pmod(F.xxhash64("far"), F.col("parts")), F.lit(0)).cast("int")
+    return EdgeSide(dealt.select("near", part.alias("part"), "far", "copies"), hubs)
+
+
 class FrontierSearch:
-    """Level-by-level breadth-first search from one source vertex.
+    """Level-by-level breadth-first search from one vertex.
 
     ``levels`` holds one checkpointed frame of ``(id)`` per distance; ``visited`` is their
     union. The driver only decides whether to continue; all vertex sets stay in Spark.
     """
 
-    def __init__(self, edge_rows: DataFrame, source: int):
-        spark = edge_rows.sparkSession
+    def __init__(self, side: EdgeSide, start: int):
+        spark = side.edges.sparkSession
         checkpoint_dir(spark)
-        self.edges = edge_multiplicity(edge_rows).persist()
-        start = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
-        self.levels: list[DataFrame] = [start]
+        self.side = side
+        self.levels: list[DataFrame] = [spark.range(1).select(F.lit(start).cast("bigint").alias("id"))]
         self.sizes: list[int] = [1]
 
-    @property
-    def frontier(self) -> DataFrame:
-        return self.levels[-1]
-
-    def _join_frontier(self, edges: DataFrame) -> DataFrame:
-        frontier = self.frontier
-        if self.sizes[-1] <= MAX_BROADCAST_FRONTIER:
-            frontier = F.broadcast(frontier)
-        return frontier.join(edges, frontier["id"] == edges["src"])
-
     def visited(self) -> DataFrame:
         out = None
         for distance, level in enumerate(self.levels):
@@ -133,63 +164,64 @@ class FrontierSearch:
             out = rows if out is None else out.unionByName(rows)
         return out
 
-    def arrivals(self, target: int) -> int:
-        """Edges, parallel copies counted, from the current frontier into ``target``."""
-        into = self.edges.filter(F.col("dst") == F.lit(target))
-        hits = self._join_frontier(into).agg(F.sum("copies").alias("n"))
-        return int(hits.first()["n"] or 0)
-
     def expand(self) -> bool:
         """Add the next level; returns False when no new vertex is reached."""
-        reached = self._join_frontier(self.edges).select(F.col("dst").alias("id")).distinct()
-        new = reached.join(self.visited().select("id"), "id", "left_anti").checkpoint(eager=True)
+        reached = self.side.beyond(self.levels[-1], self.sizes[-1]).select(F.col("far").alias("id")).distinct()
+        new = reached.join(self.visited().select("id"), "id", "left_anti").checkpoint()
         size = new.count()
-        if size == 0:
-            return False
-        self.levels.append(new)
-        self.sizes.append(size)
-        return True
+        if size:
+            self.levels.append(new)
+            self.sizes.append(size)
+        return size > 0
 
-    def close(self) -> None:
-        self.edges.unpersist()
 
-
-def bfs_distances(edge_rows: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
+def bfs_distances(out: EdgeSide, source: int, max_depth: int = 10) -> DataFrame:
     """Least hop count from ``source`` to every vertex reachable within ``max_depth`` edges."""
-    search = FrontierSearch(edge_rows, source)
-    try:
-        for _ in range(max_depth):
-            if not search.expand():
-                break
-        return search.visited()
-    finally:
-        search.close()
+    search = FrontierSearch(out, source)
+    for _ in range(max_depth):
+        if not search.expand():
+            break
+    return search.visited()
 
 
-def degrees_of_separation(edge_rows: DataFrame, source: int, target: int, max_depth: int = 10) -> tuple[int | None, int]:
+def degrees_of_separation(out: EdgeSide, into: EdgeSide, source: int, target: int, max_depth: int = 10) -> tuple[int | None, int]:
     """``(distance, directions)`` from ``source`` to ``target``.
 
     ``directions`` counts the edges, parallel ones included, from vertices at distance
     ``distance - 1`` into the target. ``(0, 0)`` when source is target; ``(None, 0)`` when
     the target is not reached within ``max_depth``.
+
+    The search goes forward from the source and backward from the target, always from the smaller frontier, so
+    neither gets far into the graph. Where the two first meet, the vertices on shortest paths are
+    marked, and the marks follow the backward levels to the target; the last hop is counted from them.
     """
     if source == target:
         return 0, 0
-    search = FrontierSearch(edge_rows, source)
-    try:
-        for depth in range(1, max_depth + 1):
-            hits = search.arrivals(target)
-            if hits > 0:
-                return depth, hits
-            if depth == max_depth or not search.expand():
-                break
-        return None, 0
-    finally:
-        search.close()
-
-
-def influence(vertices: DataFrame, edge_rows: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """PageRank of ``vertices`` (``id``, distinct) over directed ``edge_rows``: ``(id, influence)``, adding up to 1.
+    there, back = FrontierSearch(out, source), FrontierSearch(into, target)
+    while len(there.levels) + len(back.levels) - 2 < max_depth:
+        # The target's own edges are needed in any case, for the last hop.
+        search = back if len(back.levels) == 1 else min(there, back, key=lambda search: search.sizes[-1])
+        if not search.expand():
+            return None, 0
+        marked = there.levels[-1].join(back.levels[-1], "id", "left_semi").checkpoint()
+        size = marked.count()
+        if size:
+            return len(there.levels) + len(back.levels) - 2, _last_hops(out, back, marked, size, target)
+    return None, 0
+
+
+def _last_hops(out: EdgeSide, back: FrontierSearch, marked: DataFrame, size: int, target: int) -> int:
+    """Edges into ``target`` from the ``marked`` vertices of the last backward level, along shortest paths."""
+    for level in reversed(back.levels[1:-1]):
+        onward = out.beyond(marked, size).select(F.col("far").alias("id")).distinct()
+        marked = level.join(onward, "id", "left_semi").checkpoint()
+        size = marked.count()
+    into = back.side.edges.filter(F.col("near") == F.lit(target)).withColumnRenamed("far", "id")
+    return into.join(marked, "id", "left_semi").agg(F.sum("copies")).first()[0]
+
+
+def influence(vertices: DataFrame, out: EdgeSide, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """PageRank of ``vertices`` (``id``, distinct) over the edges ``out``: ``(id, influence)``, adding up to 1.
 
     Parallel edges count each; a vertex that no edge leaves gives its influence to all. The result is a sum of steps:
     what every vertex gets at first, what it gets through one edge, through two, and so on. Once every
@@ -197,9 +229,8 @@ def influence(vertices: DataFrame, edge_rows: DataFrame, damping: float = 0.85,
     still missing from both sides. The search ends when the bounds are within ``tolerance`` of each value.
     """
     checkpoint_dir(vertices.sparkSession)
-    edges_out = edge_multiplicity(edge_rows).checkpoint()
-    degrees = edges_out.groupBy("src").agg(F.sum("copies").alias("out"))
-    vertices = vertices.join(degrees.withColumnRenamed("src", "id"), "id", "left").checkpoint()
+    degrees = out.edges.groupBy(F.col("near").alias("id")).agg(F.sum("copies").alias("out"))
+    vertices = vertices.join(degrees, "id", "left").checkpoint()
     count, ends = vertices.agg(F.count(F.lit(1)), F.count_if(F.col("out").isNull())).first()
     if not count:
         return vertices.select("id", F.lit(None).cast("double").alias("influence"))
@@ -207,9 +238,8 @@ def influence(vertices: DataFrame, edge_rows: DataFrame, damping: float = 0.85,
     idle = start * ends  # what the vertices that no edge leaves have to give
     state = vertices.select("id", "out", F.lit(start).alias("step"), F.lit(start).alias("total"))
     while True:
-        giving = state.filter(F.col("out").isNotNull()).select(F.col("id").alias("src"), (F.col("step") / F.col("out")).alias("share"))
-        giving = F.broadcast(giving) if count <= MAX_BROADCAST_FRONTIER else giving
-        got = edges_out.join(giving, "src").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("copies") * F.col("share")).alias("got"))
+        giving = state.filter(F.col("out").isNotNull()).select(F.col("id").alias("near"), (F.col("step") / F.col("out")).alias("share"))
+        got = out.joined(giving, count).groupBy(F.col("far").alias("id")).agg(F.sum(F.col("copies") * F.col("share")).alias("got"))
         step = damping * (F.coalesce("got", F.lit(0.0)) + idle / count)
         state = state.withColumnRenamed("step", "before").join(got, "id", "left").withColumn("step", step)
         state = state.select("id", "out", "before", "step", (F.col("total") + F.col("step")).alias("total")).checkpoint()

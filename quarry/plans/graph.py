@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.operators.relational import sorted_values_with_repeats
 from quarry.operators.similarity import rank_top_k
 from quarry.session import output_dir
-from quarry.sources.tables import read_table
+from quarry.sources.graph_store import GraphStore
+from quarry.sources.tables import read_table, table_path
 
 # Vertices used when no other is given: a hub of the graph and another vertex.
 DEFAULT_SOURCE = 1
@@ -21,21 +21,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "adjacency_lines")
 
 
+def _store(spark: SparkSession, data_dir: str, path: str | None = None) -> GraphStore:
+    path = path or output_dir(spark, "graph", data_dir)
+    return GraphStore(spark, _lines(spark, data_dir), table_path(data_dir, "adjacency_lines"), path)
+
+
 def parse_adjacency_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """One sorted neighbour list per vertex, merged over its lines; written for the graph jobs.
+    """One sorted neighbour list per vertex, merged over its lines; stored for the graph jobs.
 
-    Lines holding a token that is not a 64-bit integer are written to ``<out>/rejected``
-    and left out of the vertex table at ``<out>/vertices``.
+    Lines holding a token that is not a 64-bit integer are stored apart and left out.
     """
-    path = out_path or output_dir(spark, "graph", data_dir)
-    # Tokenising is the expensive step; both outputs reuse the parsed lines.
-    parsed = graph.parse_lines(_lines(spark, data_dir)).persist()
-    try:
-        parsed.filter(F.col("bad")).select("line_id", "line").write.mode("overwrite").parquet(f"{path}/rejected")
-        graph.parsed_vertex_table(parsed).write.mode("overwrite").parquet(f"{path}/vertices")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{path}/vertices")
+    store = _store(spark, data_dir, out_path)
+    return spark.read.parquet(f"{store.build()}/vertices")
 
 
 def vertex_degree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +43,9 @@ def vertex_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 def vertex_neighbors_lookup(spark: SparkSession, data_dir: str, vertex: int = DEFAULT_SOURCE) -> DataFrame:
     """The merged, sorted neighbour list of one vertex (no row when it starts no line).
 
-    Lines that do not contain the id's digits at all are dropped by a plain substring test
-    before any tokenising (a superset of the vertex's lines); the exact test on the parsed
-    first token follows, before any grouping.
+    Read from the stored vertices, which are sorted by id: files and pages without the vertex are skipped.
     """
-    candidates = _lines(spark, data_dir).filter(F.col("line").contains(str(abs(vertex))))
-    lines = graph.vertex_lines(candidates).filter(F.col("id") == F.lit(vertex))
-    entries = lines.select("id", F.explode_outer("neighbors").alias("neighbor"))
-    merged = sorted_values_with_repeats(entries, "id", "neighbor", "neighbors")
-    return merged.select("id", "neighbors", F.size("neighbors").alias("degree"))
+    return _store(spark, data_dir).vertices().filter(F.col("id") == F.lit(vertex))
 
 
 def most_connected_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +85,7 @@ def bfs_distances(
     spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Least hop count from ``source`` to every vertex reachable within ``max_depth`` edges."""
-    return graph.bfs_distances(graph.edges(_lines(spark, data_dir)), source, max_depth)
+    return graph.bfs_distances(_store(spark, data_dir).side("out"), source, max_depth)
 
 
 def degrees_of_separation(
@@ -105,7 +96,8 @@ def degrees_of_separation(
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """One row: hops from ``source`` to ``target`` and the edges that reach it at that hop."""
-    distance, directions = graph.degrees_of_separation(graph.edges(_lines(spark, data_dir)), source, target, max_depth)
+    store = _store(spark, data_dir)
+    distance, directions = graph.degrees_of_separation(store.side("out"), store.side("into"), source, target, max_depth)
     return spark.createDataFrame([(distance, directions)], "distance INT, directions BIGINT")
 
 
@@ -113,7 +105,7 @@ def character_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every character of the graph: a link from an influential character counts for more."""
     lines = _lines(spark, data_dir)
     vertices = graph.parse_lines(lines).filter(~F.col("bad")).select(F.explode("ids").alias("id")).distinct()
-    return graph.influence(vertices, graph.edges(lines))
+    return graph.influence(vertices, _store(spark, data_dir).side("out"))
 
 
 # Reference SQL (DuckDB dialect) over the raw adjacency lines and names.

@@ -40,6 +40,6 @@ def test_word_counts_and_bfs_do_not_depend_on_partitioning(spark, sf0001):
     many = sorted(map(tuple, books.count_tokens(lines.repartition(9), word_tokens(F.col("text"))).collect()))
     assert one == many
     adjacency = spark.read.parquet(f"{sf0001}/adjacency_lines.parquet")
-    d1 = sorted(map(tuple, graph.bfs_distances(graph.edges(adjacency.coalesce(1)), 1).collect()))
-    d2 = sorted(map(tuple, graph.bfs_distances(graph.edges(adjacency.repartition(6)), 1).collect()))
+    sides = [graph.edge_side(graph.edge_multiplicity(graph.edges(part)), "src", "dst") for part in (adjacency.coalesce(1), adjacency.repartition(6))]
+    d1, d2 = (sorted(map(tuple, graph.bfs_distances(side, 1).collect())) for side in sides)
     assert d1 == d2
