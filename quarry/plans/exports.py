@@ -58,6 +58,39 @@ def rated_films_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("user_id", "item_id", "title", "rating", "rated_at")
 
 
+def people_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member records written as comma-separated lines and loaded from them; lines that do not fit go to a table of rejects."""
+    path = fresh_dir(spark, "export", "people_text")
+    people = read_table(spark, data_dir, "people")
+    text.write_lines(people, [F.col(c) for c in people.columns], f"{path}/lines", sep=",")
+    return text.read_people_csv(spark, f"{path}/lines", rejected=f"{path}/rejected")
+
+
+def readings_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather observations written as comma-separated lines and loaded from them; lines that do not fit go to a table of rejects."""
+    path = fresh_dir(spark, "export", "readings_text")
+    readings = read_table(spark, data_dir, "readings")
+    fields = [F.translate(c, ",", " ") if kind == "string" else F.col(c) for c, kind in readings.dtypes]
+    text.write_lines(readings, fields, f"{path}/lines", sep=",")
+    return text.read_readings_csv(spark, f"{path}/lines", rejected=f"{path}/rejected")
+
+
+def points_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled points written as lines ``label,x`` and loaded from them; lines that do not fit go to a table of rejects."""
+    path = fresh_dir(spark, "export", "points_text")
+    text.write_lines(read_table(spark, data_dir, "points"), [F.col("label"), F.col("x")], f"{path}/lines", sep=",")
+    return text.read_points_csv(spark, f"{path}/lines", rejected=f"{path}/rejected").select("label", "x")
+
+
+def catalog_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film catalogue written as pipe-separated lines and loaded from them; lines that do not fit go to a table of rejects."""
+    path = fresh_dir(spark, "export", "catalog_text")
+    fields = [F.col("item_id"), F.col("title"), F.translate("release_date", "|", " ")]
+    text.write_lines(read_table(spark, data_dir, "titles"), fields, f"{path}/lines", sep="|")
+    films = text.read_titles_text(spark, f"{path}/lines", encoding="UTF-8", open_title=True, rejected=f"{path}/rejected")
+    return films.select("item_id", "title", "release_date")
+
+
 # Reference SQL (DuckDB dialect): a lossless round trip returns the table unchanged.
 EXPORT_RATINGS_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
 EXPORT_PURCHASES_SQL = "SELECT customer_id, item_id, amount FROM purchases"
@@ -66,3 +99,18 @@ RATED_FILMS_FROM_TEXT_SQL = """
 SELECT user_id, r.item_id, nullif(translate(title, chr(10) || chr(13), '  '), '') AS title, rating, rated_at
 FROM ratings r LEFT JOIN titles t ON r.item_id = t.item_id
 """
+PEOPLE_FROM_TEXT_SQL = "SELECT id, nullif(translate(name, chr(10) || chr(13), '  '), '') AS name, age, num_friends FROM people"
+POINTS_FROM_TEXT_SQL = "SELECT label, x FROM points"
+_IN_LINE = "translate({}, ',' || chr(10) || chr(13), '   ')"
+READINGS_FROM_TEXT_SQL = f"""
+SELECT {_IN_LINE.format("station_id")} AS station_id, {_IN_LINE.format("obs_date")} AS obs_date,
+       {_IN_LINE.format("obs_type")} AS obs_type, value, {_IN_LINE.format("m_flag")} AS m_flag,
+       {_IN_LINE.format("q_flag")} AS q_flag, {_IN_LINE.format("s_flag")} AS s_flag,
+       nullif({_IN_LINE.format("obs_time")}, '') AS obs_time
+FROM readings
+"""
+CATALOG_FROM_TEXT_SQL = """
+SELECT item_id, nullif(translate(title, chr(10) || chr(13), '  '), '') AS title,
+       nullif(translate(release_date, '|' || chr(10) || chr(13), '   '), '') AS release_date
+FROM titles
+"""

@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and ``path`` as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished dataset is at ``path``; a write that stopped half-way does not count."""
+    fs, marker = file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def write_json(df: DataFrame, path: str, compression: str | None = None) -> None:
     """One JSON object per line; NULL fields are omitted and read back as NULL."""
     writer = df.write.mode("overwrite").option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)

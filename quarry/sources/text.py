@@ -45,9 +45,10 @@ def hadoop_path(path: str) -> str:
     return "s3a://" + path[len("s3n://"):] if path.startswith("s3n://") else path
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Lines of text files (local, HDFS or object-store paths): one column ``value``."""
-    return spark.read.text(hadoop_path(path))
+    lines = spark.read.text(hadoop_path(path))
+    return lines if encoding == "UTF-8" else lines.select(F.decode(F.col("value").cast("binary"), encoding).alias("value"))
 
 
 def _literal(sep: str) -> str:
@@ -98,6 +99,8 @@ def read_titles_text(
     genres_field: bool | None = None,
     genre_names: list[str] | None = None,
     first_flag: int = 5,
+    open_title: bool = False,
+    rejected: str | None = None,
 ) -> DataFrame:
     """Film catalog lines ``item<sep>title<sep>third...``, decoded with ``encoding``.
 
@@ -105,7 +108,14 @@ def read_titles_text(
     ``|``-separated genre list (``genres_field`` overrides the choice). A pipe layout that
     ends in one 0/1 flag field per genre gets its ``genres`` from ``genre_names``, the
     genre of each flag field in order, starting at field ``first_flag`` (0-based).
+    With ``open_title`` the lines have three fields and the title may hold ``sep`` itself; empty texts are
+    NULL, and lines that do not fit go to ``rejected`` (see ``read_delimited``).
     """
+    if open_title:
+        layout = [("item_id", "bigint"), ("title", "string"), ("release_date", "string")]
+        films = read_delimited(spark, path, layout, sep, open_field="title", rejected=rejected, encoding=encoding)
+        texts = {c: F.nullif(F.col(c), F.lit("")) for c in ("title", "release_date")}
+        return films.withColumns(texts).withColumn("genres", F.array().cast("array<string>"))
     with_genres = (sep != "|") if genre_names is None and genres_field is None else bool(genres_field)
     n_fields = first_flag + len(genre_names) if genre_names else 3
     raw = (
@@ -115,7 +125,7 @@ def read_titles_text(
         .option("header", "false")
         .option("mode", "PERMISSIVE")
         .schema(", ".join(f"f{i} STRING" for i in range(n_fields)))
-        .csv(path)
+        .csv(hadoop_path(path))
     )
     if genre_names:
         flagged = [F.when(F.trim(F.col(f"f{first_flag + i}")) == "1", F.lit(g)) for i, g in enumerate(genre_names)]
@@ -141,16 +151,27 @@ def read_delimited(
     sep: str = ",",
     strict: bool = False,
     required: int | None = None,
+    open_field: str | None = None,
+    rejected: str | None = None,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Headerless delimited lines; quotes are ordinary characters, extra fields are ignored.
 
     Every field is read as text and converted with ``try_cast``, so a bad value is NULL
     and a short line has NULLs at its end. With ``strict``, a line with fewer than
     ``required`` fields (default: all) or a non-empty field that does not convert fails
-    the job instead, naming the line.
+    the job instead, naming the line. With ``rejected`` such lines are written to that
+    folder (column ``value``) and left out. The text field ``open_field`` may hold ``sep`` itself:
+    it takes all that the fields before and after it leave.
     """
-    lines = read_lines(spark, path).filter(F.trim(F.col("value")) != "")
+    lines = read_lines(spark, path, encoding).filter(F.trim(F.col("value")) != "")
     fields = F.split(F.regexp_replace(F.col("value"), r"\r$", ""), _literal(sep))
+    if open_field:
+        at = [name for name, _ in names_and_types].index(open_field)
+        more = F.greatest(F.size(fields) - len(names_and_types), F.lit(0))
+        middle = F.array_join(F.slice(fields, at + 1, more + 1), sep)
+        rest = F.slice(fields, more + at + 2, F.lit(len(names_and_types)))
+        fields = F.concat(F.slice(fields, 1, at), F.array(middle), rest)
     needed = len(names_and_types) if required is None else required
     cols, problems = [], [F.size(fields) < F.lit(needed)]
     for i, (name, dtype) in enumerate(names_and_types):
@@ -163,6 +184,10 @@ def read_delimited(
         cols.append(typed.alias(name))
     if strict:
         lines = _fail_on(lines, problems)
+    if rejected:
+        misfit = F.coalesce(F.greatest(*[F.coalesce(p, F.lit(False)) for p in [*problems, F.lit(False)]]), F.lit(False))
+        lines.filter(misfit).write.parquet(rejected)
+        lines = lines.filter(~misfit)
     return lines.select(*cols)
 
 
@@ -175,16 +200,17 @@ def _fail_on(lines: DataFrame, problems: list[Column]) -> DataFrame:
     return lines.filter(F.when(bad, failure.cast("boolean")).otherwise(F.lit(True)))
 
 
-def read_people_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    return read_delimited(
-        spark, path, [("id", "bigint"), ("name", "string"), ("age", "int"), ("num_friends", "int")], strict=strict
-    )
+def read_people_csv(spark: SparkSession, path: str, strict: bool = False, rejected: str | None = None) -> DataFrame:
+    """Lines ``id,name,age,num_friends``; the name may hold commas, an empty one is NULL."""
+    layout = [("id", "bigint"), ("name", "string"), ("age", "int"), ("num_friends", "int")]
+    people = read_delimited(spark, path, layout, strict=strict, open_field="name", rejected=rejected)
+    return people.withColumn("name", F.nullif(F.col("name"), F.lit("")))
 
 
-def read_readings_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_readings_csv(spark: SparkSession, path: str, strict: bool = False, rejected: str | None = None) -> DataFrame:
     names = ["station_id", "obs_date", "obs_type", "value", "m_flag", "q_flag", "s_flag", "obs_time"]
     types = ["string", "string", "string", "double", "string", "string", "string", "string"]
-    df = read_delimited(spark, path, list(zip(names, types)), strict=strict, required=4)
+    df = read_delimited(spark, path, list(zip(names, types)), strict=strict, required=4, rejected=rejected)
     # Flags are '' when unset, never NULL; a missing time stays NULL.
     fixed = {c: F.coalesce(F.col(c), F.lit("")) for c in ("m_flag", "q_flag", "s_flag")}
     fixed["obs_time"] = F.when(F.col("obs_time") != "", F.col("obs_time"))
@@ -197,9 +223,9 @@ def read_purchases_csv(spark: SparkSession, path: str, strict: bool = False) ->
     )
 
 
-def read_points_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_points_csv(spark: SparkSession, path: str, strict: bool = False, rejected: str | None = None) -> DataFrame:
     """``label,x`` lines; ``point_id`` numbers the lines (stable for the same files and splits)."""
-    df = read_delimited(spark, path, [("label", "double"), ("x", "double")], strict=strict)
+    df = read_delimited(spark, path, [("label", "double"), ("x", "double")], strict=strict, rejected=rejected)
     return df.select((F.monotonically_increasing_id() + 1).alias("point_id"), "label", "x")
 
 

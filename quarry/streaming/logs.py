@@ -11,6 +11,7 @@ counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.logs import event_time, log_fields, status
+from quarry.sources import versions
 
 # Partitions of the status-count state: a few hundred status codes at most.
 STATE_PARTITIONS = 4
@@ -87,13 +89,27 @@ def read_hourly_traffic(spark: SparkSession, sink_path: str) -> DataFrame:
     return parts.groupBy("hour", "path").agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"))
 
 
-def _overwrite_with(path: str):
+def _replace(path: str) -> Callable[[DataFrame, int], None]:
+    """Make each micro-batch the current version at ``path``; of those made here, the last two stay for their readers."""
+    made: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        folder = versions.publish(spark, path, batch.write.mode("overwrite").parquet, number=batch_id)
+        if folder not in made:
+            made.append(folder)
+        while len(made) > 2:
+            versions.remove(spark, made.pop(0))
 
     return write
 
 
+def read_status_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The whole count table as the last finished micro-batch left it; empty before the first."""
+    folder = versions.current(spark, sink_path)
+    return spark.read.parquet(folder) if folder else spark.createDataFrame([], "status INT, n BIGINT")
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, n: int | None):
     """Temporarily set the shuffle partition count; a starting query copies the session's settings."""
@@ -122,15 +138,15 @@ def start_status_counts(
     The count state lives in the checkpoint's state store: one row per status, so it
     needs only ``state_partitions`` partitions however large the stream is (the count is
     fixed at the first start and kept in the checkpoint). Parsing and partial counting
-    run in parallel before the shuffle. Each micro-batch replaces the table at
-    ``sink_path`` with the complete counts; replaying a batch after a restart writes the
-    same table again.
+    run in parallel before the shuffle. Each micro-batch writes the complete counts as a new
+    version below ``sink_path``, then switches to it: ``read_status_counts`` always finds a whole
+    table, also while a batch is written and after one that failed.
     """
     writer = (
         status_counts(lines)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_overwrite_with(sink_path))
+        .foreachBatch(_replace(sink_path))
     )
     if name:
         writer = writer.queryName(name)
@@ -194,7 +210,7 @@ def stream_status_counts(spark: SparkSession, landing_dir: str, out_dir: str, ma
     lines = read_log_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     sink = f"{out_dir}/counts"
     run_until_caught_up(start_status_counts(lines, sink, f"{out_dir}/checkpoint", available_now=True))
-    return spark.read.parquet(sink)
+    return read_status_counts(spark, sink)
 
 
 def stream_access_log_to_table(

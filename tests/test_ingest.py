@@ -51,6 +51,24 @@ def test_latest_wins_and_new_files_are_merged(spark, scratch):
     assert (1, 10, 2.0, T(2024, 1, 1)) in second and (77, 10, 3.0, T(2020, 1, 1)) in second and len(second) == 4
 
 
+def test_a_first_run_that_stopped_after_its_merge_is_resumed(spark, scratch, monkeypatch):
+    write_table(spark, scratch, "ratings", RATINGS)
+    merge = LatestTable.merge
+
+    def stops(self, batch_id, batch):
+        merge(self, batch_id, batch)
+        raise RuntimeError("stopped")
+
+    run = lambda: sorted(map(tuple, catalog.upsert_latest_ratings(spark, scratch, store_path=os.path.join(scratch, "store")).collect()))
+    monkeypatch.setattr(LatestTable, "merge", stops)
+    with pytest.raises(RuntimeError):
+        run()
+    monkeypatch.undo()
+    assert len(run()) == 3
+    spark.createDataFrame([(77, 10, 3.0, T(2020, 1, 1))], SCHEMAS["ratings"]).write.mode("append").parquet(os.path.join(scratch, "ratings.parquet"))
+    assert len(run()) == 4
+
+
 def test_merge_store_skips_applied_batches_and_orders_do_not_matter(spark, scratch):
     rows = spark.createDataFrame([(1, 1, 1.0, T(2020, 1, 1)), (1, 1, 2.0, T(2019, 1, 1))], SCHEMAS["ratings"])
     newer, older = rows.filter(F.col("rating") == 1.0), rows.filter(F.col("rating") == 2.0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import event_time
@@ -89,7 +90,33 @@ def test_every_micro_batch_emits_the_whole_table(spark, scratch):
     logs.run_until_caught_up(query)
     batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(batches) == len(LINES)
-    assert sum(r.n for r in spark.read.parquet(sink).collect()) == len(LINES)
+    assert sum(r.n for r in logs.read_status_counts(spark, sink).collect()) == len(LINES)
+    assert len([name for name in os.listdir(sink) if name.startswith("v=")]) == 2
+
+
+def test_readers_see_whole_counts_while_a_batch_fails(spark, scratch, monkeypatch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    counts = lambda: {r.status: r.n for r in logs.read_status_counts(spark, f"{out}/counts").collect()}
+    assert counts() == {}
+    landed(spark, LINES[:2]).write.parquet(landing)
+    logs.stream_status_counts(spark, landing, out)
+    landed(spark, LINES[:1], first_id=10).write.mode("append").parquet(landing)
+    publish = logs.versions.publish
+
+    def stops(spark, path, write, **kwargs):
+        def half(folder):
+            write(folder)
+            raise RuntimeError("stopped before the switch")
+
+        return publish(spark, path, half, **kwargs)
+
+    monkeypatch.setattr(logs.versions, "publish", stops)
+    with pytest.raises(Exception, match="stopped before the switch"):
+        logs.stream_status_counts(spark, landing, out)
+    assert counts() == {200: 1, 404: 1}
+    monkeypatch.undo()
+    logs.stream_status_counts(spark, landing, out)
+    assert counts() == {200: 2, 404: 1}
 
 
 def test_log_fields_agree_with_python_patterns_on_generated_lines(spark):

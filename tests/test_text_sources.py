@@ -98,6 +98,16 @@ def test_strict_mode_fails_on_a_malformed_line(spark, scratch):
     assert text.read_readings_csv(spark, four, strict=True).first().value == -75.0
 
 
+def test_fields_that_hold_the_separator_and_rejected_lines(spark, scratch):
+    path = write(scratch, "people.csv", '1,Ann,20,3\n2,"Lee, B.",,\n3,,x,4\nno record\n4,Cy,5,6\r\n')
+    people = text.read_people_csv(spark, path, rejected=os.path.join(scratch, "rejected"))
+    assert sorted(map(tuple, people.collect())) == [(1, "Ann", 20, 3), (2, '"Lee, B."', None, None), (4, "Cy", 5, 6)]
+    assert sorted(r.value for r in spark.read.parquet(os.path.join(scratch, "rejected")).collect()) == ["3,,x,4", "no record"]
+    path = write(scratch, "films", "7|Caf\xe9 | Bar|01-Jan-1999\n8||\n", encoding="latin-1")
+    films = text.read_titles_text(spark, path, open_title=True)
+    assert sorted(map(tuple, films.collect())) == [(7, "Caf\xe9 | Bar", "01-Jan-1999", []), (8, None, None, [])]
+
+
 def test_retired_s3n_scheme_is_mapped():
     assert text.hadoop_path("s3n://bucket/x") == "s3a://bucket/x"
     assert text.hadoop_path("/local/x") == "/local/x"
