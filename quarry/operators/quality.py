@@ -2,57 +2,57 @@
 
 A classified frame carries the raw columns, helper columns starting with ``_`` and a
 ``reason`` column that is NULL for valid rows. ``write_checked`` stores valid and rejected
-rows in one pass, as two partitions of one dataset::
+rows as two plain tables of one version (see ``quarry.sources.versions``)::
 
-    <path>/status=clean/       struct ``clean``: the typed, cleaned row
-    <path>/status=quarantine/  struct ``rejected``: the raw row, plus ``reason``
+    clean/        the typed, cleaned rows
+    quarantine/   every rejected row as it came, with its ``reason``
 
-With ``dedupe`` the rows are grouped first and a ``copies`` column records how many input
-rows each stored row stands for, so clean and quarantined rows together account for every
-input row. Writes overwrite, so a rerun on the same input leaves the same dataset.
+A run that fails leaves the tables of the run before it in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources import versions
+
 
 def write_checked(classified: DataFrame, clean_cols: list[Column], path: str, dedupe: bool = False) -> DataFrame:
-    """Write valid and rejected rows to ``path`` in one job; return the clean rows read back."""
+    """Write valid and rejected rows below ``path``; return the clean rows read back.
+
+    ``dedupe`` stores equal clean rows once. Rejected rows are all kept.
+    """
+    spark = classified.sparkSession
     raw_cols = [c for c in classified.columns if not c.startswith("_") and c != "reason"]
     valid = F.col("reason").isNull()
-    rows = classified.select(
-        F.when(valid, F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
-        F.when(valid, F.struct(*clean_cols)).alias("clean"),
-        F.when(~valid, F.struct(*[F.col(c) for c in raw_cols])).alias("rejected"),
-        F.col("reason"),
-    )
-    if dedupe:
-        rows = rows.groupBy("status", "clean", "rejected", "reason").agg(F.count(F.lit(1)).alias("copies"))
-    else:
-        rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
-    rows.write.mode("overwrite").partitionBy("status").parquet(path)
-    return read_clean(classified.sparkSession, path)
+
+    def write(folder: str) -> None:
+        counts = Observation()
+        rows = classified.observe(counts, F.count_if(valid).alias("clean"), F.count_if(~valid).alias("quarantine"))
+        clean = rows.filter(valid).select(*clean_cols)
+        (clean.distinct() if dedupe else clean).write.parquet(f"{folder}/clean")
+        classified.filter(~valid).select(*raw_cols, "reason").write.parquet(f"{folder}/quarantine")
+        found = spark.createDataFrame(list(counts.get.items()), "status STRING, rows BIGINT")
+        found.coalesce(1).write.parquet(f"{folder}/rows")
+
+    versions.publish(spark, path, write)
+    return read_clean(spark, path)
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """The valid rows stored by ``write_checked``."""
-    return spark.read.parquet(path).filter(F.col("status") == F.lit("clean")).select("clean.*")
+    return spark.read.parquet(f"{versions.current(spark, path)}/clean")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The rejected rows stored by ``write_checked``, with ``reason`` and ``copies``."""
-    return (
-        spark.read.parquet(path)
-        .filter(F.col("status") == F.lit("quarantine"))
-        .select("rejected.*", "reason", "copies")
-    )
+    """The rejected rows stored by ``write_checked``, with ``reason``."""
+    return spark.read.parquet(f"{versions.current(spark, path)}/quarantine")
 
 
 def accounted_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Input rows represented per status: ``(status, rows)``; their sum is the input row count."""
-    return spark.read.parquet(path).groupBy("status").agg(F.sum("copies").alias("rows"))
+    """Input rows that were valid and that were rejected: ``(status, rows)``."""
+    return spark.read.parquet(f"{versions.current(spark, path)}/rows")
 
 
 def latest_by_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -102,8 +102,7 @@ def classify_readings(readings: DataFrame) -> DataFrame:
 def load_readings(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Typed valid readings (date parsed, element code trimmed), quarantining the rest.
 
-    Valid and rejected rows are written in one pass to ``<out>/status=clean`` and
-    ``<out>/status=quarantine``; the valid rows are returned as read back.
+    Valid and rejected rows are written to two tables; the valid rows are returned as read back.
     """
     classified = classify_readings(_readings(spark, data_dir))
     clean_cols = [

@@ -35,8 +35,13 @@ def test_ingest_accounts_for_every_row_and_reruns_unchanged(spark, scratch):
     assert sum(r.rows for r in accounted_rows(spark, out).collect()) == len(RATINGS)
     assert {r.reason for r in read_quarantine(spark, out).collect()} == {
         "missing item", "missing rating", "missing time", "rating out of range"}
+    assert read_quarantine(spark, out).columns == [*catalog.RATING_COLUMNS, "reason"]
     second = sorted(map(tuple, catalog.ingest_ratings(spark, scratch, out_path=out).collect()))
     assert first == second
+    write_table(spark, scratch, "ratings", [RATINGS[5]] * 3 + [RATINGS[0]] * 2)
+    assert catalog.ingest_ratings(spark, scratch, out_path=out).count() == 1
+    assert read_quarantine(spark, out).count() == 3
+    assert dict(map(tuple, accounted_rows(spark, out).collect())) == {"clean": 2, "quarantine": 3}
 
 
 def test_latest_wins_and_new_files_are_merged(spark, scratch):
