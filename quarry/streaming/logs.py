@@ -23,6 +23,8 @@ from quarry.sources import versions
 
 # Partitions of the status-count state: a few hundred status codes at most.
 STATE_PARTITIONS = 4
+# Micro-batches after which the folders of the hourly counts are merged into one table.
+MERGE_EVERY = 50
 
 # Schema of landed log files: one row per delivered line.
 LANDING_SCHEMA = "line_id BIGINT, file_name STRING, arrived_at TIMESTAMP_NTZ, line STRING"
@@ -73,19 +75,41 @@ def start_hourly_traffic(lines: DataFrame, sink_path: str, checkpoint_path: str,
     """Add the hourly counts of every micro-batch to the table at ``sink_path``.
 
     Each micro-batch has its own folder there, which a replay after a restart replaces, so no line is lost or
-    counted twice. No state is kept between batches: a line counts however late it comes.
+    counted twice. No state is kept between batches: a line counts however late it comes. After every
+    ``MERGE_EVERY`` batches the table is merged into one version, and readers add only the folders since then.
     """
+    made: list[tuple[int, str]] = []
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        hourly_traffic(batch).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        spark = batch.sparkSession
+        folder = f"{sink_path}/batches/batch={batch_id}"
+        hourly_traffic(batch).write.mode("overwrite").parquet(folder)
+        made.append((batch_id, folder))
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            before, _ = _merged_traffic(spark, sink_path)
+            table = read_hourly_traffic(spark, sink_path)
+            versions.publish(spark, f"{sink_path}/merged", table.write.mode("overwrite").parquet, number=batch_id)
+            # Folders that the version before already held are of no use to any reader but a very slow one.
+            while made and made[0][0] <= before:
+                versions.remove(spark, made.pop(0)[1])
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _merged_traffic(spark: SparkSession, sink_path: str) -> tuple[int, str | None]:
+    """The last micro-batch that is part of the merged table, or -1, and the table's folder."""
+    folder = versions.current(spark, f"{sink_path}/merged")
+    return (int(folder.rsplit("=", 1)[1]), folder) if folder else (-1, None)
+
+
 def read_hourly_traffic(spark: SparkSession, sink_path: str) -> DataFrame:
     """The counts added up over all micro-batches so far."""
-    parts = spark.read.schema("hour TIMESTAMP_NTZ, path STRING, n BIGINT, errors BIGINT").parquet(sink_path)
+    schema = "hour TIMESTAMP_NTZ, path STRING, n BIGINT, errors BIGINT"
+    last, merged = _merged_traffic(spark, sink_path)
+    parts = spark.read.schema(f"{schema}, batch BIGINT").parquet(f"{sink_path}/batches").filter(F.col("batch") > last).drop("batch")
+    if merged:
+        parts = parts.unionByName(spark.read.schema(schema).parquet(merged))
     return parts.groupBy("hour", "path").agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"))
 
 

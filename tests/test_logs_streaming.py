@@ -172,7 +172,9 @@ def test_event_times(spark):
     assert dict(map(tuple, rows.collect())) == times
 
 
-def test_hourly_traffic_restart(spark, scratch):
+@pytest.mark.parametrize("merge_every", [50, 2])
+def test_hourly_traffic_restart(spark, scratch, merge_every, monkeypatch):
+    monkeypatch.setattr(logs, "MERGE_EVERY", merge_every)
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     landed(spark, LINES).write.parquet(landing)
     run = lambda: sorted(map(tuple, logs.stream_hourly_traffic(spark, landing, out, max_files_per_trigger=1).collect()))
@@ -182,6 +184,10 @@ def test_hourly_traffic_restart(spark, scratch):
     landed(spark, late, first_id=10).write.mode("append").parquet(landing)
     for _ in range(2):
         assert run() == [(hour(2), "/c", 1, 1), (hour(3), "/b", 1, 0), (hour(8), "/a", 3, 1)]
+    for i in range(4):
+        landed(spark, LINES[:1], first_id=20 + i).coalesce(1).write.mode("append").parquet(landing)
+    assert run()[-1] == (hour(8), "/a", 7, 1)
+    assert len(os.listdir(os.path.join(out, "counts", "batches"))) < (20 if merge_every > 2 else 8)
 
 
 def test_visits_end_after_half_an_hour(spark, scratch):
