@@ -220,6 +220,28 @@ def _last_hops(out: EdgeSide, back: FrontierSearch, marked: DataFrame, size: int
     return into.join(marked, "id", "left_semi").agg(F.sum("copies")).first()[0]
 
 
+def clustering(vertices: DataFrame, edge_rows: DataFrame) -> DataFrame:
+    """How closely linked the neighbours of each vertex are: ``(id, companions, triangles, clustering)``.
+
+    Direction, repeated edges and loops do not matter. Each link points to its end with more links, so that even a hub points to
+    few others; two links that leave one vertex make a triangle if their far ends are linked. ``clustering`` is the share
+    of linked pairs among all pairs of companions, NULL with fewer than two of them.
+    """
+    checkpoint_dir(vertices.sparkSession)
+    links = edge_rows.filter("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("companions")).checkpoint()
+    end = lambda name: degrees.select(F.col("id").alias(name), F.struct("companions", "id").alias(f"{name}_end"))
+    ranked = links.join(end("a"), "a").join(end("b"), "b")
+    up = ranked.select(F.least("a_end", "b_end").alias("low"), F.greatest("a_end", "b_end").alias("high"))
+    up = up.select(F.col("low.id").alias("low"), F.col("high.id").alias("high")).checkpoint()
+    pairs = up.join(up.withColumnRenamed("high", "other"), "low").filter("high < other")
+    closed = pairs.join(links, (F.col("high") == F.col("a")) & (F.col("other") == F.col("b")))
+    triangles = closed.select(F.explode(F.array("low", "high", "other")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    found = vertices.join(degrees, "id", "left").join(triangles, "id", "left").na.fill(0, ["companions", "triangles"])
+    every = F.col("companions") * (F.col("companions") - 1) / 2
+    return found.select("id", "companions", "triangles", F.when(every > 0, F.col("triangles") / every).alias("clustering"))
+
+
 def influence(vertices: DataFrame, out: EdgeSide, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """PageRank of ``vertices`` (``id``, distinct) over the edges ``out``: ``(id, influence)``, adding up to 1.
 

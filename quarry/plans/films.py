@@ -7,11 +7,13 @@ session's work folder and return the rows read back from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import similarity as sim
+from quarry.operators.quality import latest_by_key
 from quarry.operators.relational import attach_titles, catalog_ids, cogroup_sorted, sorted_values_with_repeats
+from quarry.plans.catalog import UPSERT_LATEST_RATINGS_SQL, valid_rating_events
 from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
@@ -45,6 +47,30 @@ def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who began rating in a month, how many are active in each month from then on.
+
+    A user is first reduced to the set of active months, which the period bounds however often the user rates.
+    """
+    months = F.collect_set(F.trunc("rated_at", "month")).alias("months")
+    users = _ratings(spark, data_dir).filter(F.col("rated_at").isNotNull()).groupBy("user_id").agg(months)
+    active = users.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    counts = active.groupBy("cohort", since).agg(F.count(F.lit(1)).alias("users"))
+    began = F.max(F.when(F.col("months_since") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("users") / began)
+
+
+def best_films_by_genre(spark: SparkSession, data_dir: str, min_ratings: int = 50, k: int = TOP_K) -> DataFrame:
+    """The ``k`` films of each genre with the best mean of current ratings, among those with more than ``min_ratings``."""
+    current = latest_by_key(valid_rating_events(_ratings(spark, data_dir)), ["user_id", "item_id"], ["rated_at", "rating"])
+    stars = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_stars"))
+    genres = _titles(spark, data_dir).select("item_id", "title", F.explode(F.array_distinct("genres")).alias("genre"))
+    rated = genres.filter(F.col("genre").isNotNull()).join(stars.filter(F.col("n") > min_ratings), "item_id")
+    order = [F.col("mean_stars").desc(), F.col("n").desc(), F.col("item_id")]
+    return sim.top_k_per_group(rated, "genre", order, k).select("genre", "item_id", "title", "n", "mean_stars", "rank")
+
+
 def popularity(ratings: DataFrame) -> DataFrame:
     """Ratings rows per non-NULL item id, every row counted: ``(item_id, n)``."""
     return ratings.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
@@ -356,3 +382,20 @@ SELECT item_id, neighbor_id, score, strength, rank FROM ranked WHERE rank <= {TO
 RATINGS_BY_YEAR_SQL = """
 SELECT CAST(year(rated_at) AS INT) AS year, count(*) AS n, avg(rating) AS mean_stars FROM ratings GROUP BY 1
 """
+
+RATER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', rated_at) AS DATE) AS month FROM ratings WHERE rated_at IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM a GROUP BY user_id),
+n AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INT) AS months_since, count(*) AS users
+      FROM a JOIN c USING (user_id) GROUP BY ALL)
+SELECT n.cohort, n.months_since, n.users, n.users / b.users AS share FROM n JOIN n b ON b.cohort = n.cohort AND b.months_since = 0
+"""
+
+BEST_FILMS_BY_GENRE_SQL = f"""
+WITH s AS (SELECT item_id, count(*) AS n, avg(rating) AS mean_stars FROM ({UPSERT_LATEST_RATINGS_SQL}) GROUP BY item_id),
+g AS (SELECT DISTINCT item_id, title, unnest(genres) AS genre FROM titles),
+r AS (SELECT genre, item_id, title, n, mean_stars,
+             CAST(row_number() OVER (PARTITION BY genre ORDER BY mean_stars DESC, n DESC, item_id) AS INT) AS rank
+      FROM g JOIN s USING (item_id) WHERE n > 50 AND genre IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10
+"""

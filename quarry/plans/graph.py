@@ -108,6 +108,13 @@ def character_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.influence(vertices, _store(spark, data_dir).side("out"))
 
 
+def character_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely knit each character's circle is: how many pairs of its companions are linked to each other."""
+    lines = _lines(spark, data_dir)
+    vertices = graph.parse_lines(lines).filter(~F.col("bad")).select(F.explode("ids").alias("id")).distinct()
+    return graph.clustering(vertices, graph.edges(lines))
+
+
 # Reference SQL (DuckDB dialect) over the raw adjacency lines and names.
 _TOKENS_SQL = r"""
 tok AS (SELECT list_filter(regexp_split_to_array(line, '\s+'), lambda x: x <> '') AS tk FROM adjacency_lines),
@@ -169,3 +176,15 @@ r AS (SELECT *, row_number() OVER (ORDER BY degree DESC, id DESC) AS rank FROM d
 SELECT r.id, (SELECT min(name) FROM hero_names h WHERE h.hero_id = r.id) AS name, r.degree, CAST(r.rank AS INT) AS rank
 FROM r WHERE rank <= 10
 """
+
+CHARACTER_CLUSTERING_SQL = f"""
+WITH {_TOKENS_SQL},
+v AS (SELECT DISTINCT CAST(unnest(tk) AS BIGINT) AS id FROM tok),
+l AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e WHERE src <> dst),
+t AS (SELECT x.a, x.b, y.b AS c FROM l x JOIN l y ON y.a = x.b JOIN l z ON z.a = x.a AND z.b = y.b),
+n AS (SELECT id, count(*) AS companions FROM (SELECT a AS id FROM l UNION ALL SELECT b FROM l) GROUP BY id),
+m AS (SELECT id, count(*) AS triangles FROM (SELECT unnest([a, b, c]) AS id FROM t) GROUP BY id)
+SELECT v.id, coalesce(companions, 0) AS companions, coalesce(triangles, 0) AS triangles,
+       CASE WHEN companions > 1 THEN coalesce(triangles, 0) / (companions * (companions - 1) / 2) END AS clustering
+FROM v LEFT JOIN n USING (id) LEFT JOIN m USING (id)
+"""

@@ -13,6 +13,7 @@ from quarry.sources.tables import read_table
 
 # Elements reported per station by station_type_coverage.
 CORE_ELEMENTS = ["TMAX", "TMIN", "PRCP", "SNOW", "SNWD"]
+DECADE_DAYS = 3652.5
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +136,26 @@ def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer (in °F for each decade) the daily highs of each station get, the season removed.
+
+    A day counts by how far its high is from the station's mean high in that month of the year; the trend is the
+    least-squares slope of these differences over the date, and NULL for a single day.
+    """
+    highs = classify_readings(_readings(spark, data_dir)).filter(F.col("reason").isNull() & (F.trim("obs_type") == "TMAX"))
+    days = highs.groupBy("station_id", F.col("_date").alias("day")).agg(F.avg("value").alias("value"))
+    season = days.groupBy("station_id", F.month("day").alias("month")).agg(F.avg("value").alias("usual"))
+    days = days.withColumn("month", F.month("day")).join(season, ["station_id", "month"])
+    at = F.datediff("day", F.lit("2000-01-01").cast("date"))
+    slope = F.regr_slope(F.col("value") - F.col("usual"), at)
+    return days.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        (slope * F.lit(0.1 * (9 / 5) * DECADE_DAYS)).alias("trend_f"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw readings table.
 _F = "value * CAST(0.1 AS DOUBLE) * (CAST(9 AS DOUBLE) / 5) + 32"
 
@@ -195,3 +216,12 @@ SELECT station_id, CAST(month(obs_date) AS INTEGER) AS month,
        avg(value) FILTER (obs_type = 'PRCP') / 10 AS mean_precip_mm
 FROM days GROUP BY station_id, month(obs_date)
 """
+
+TEMPERATURE_TREND_SQL = f"""
+WITH days AS (
+  SELECT station_id, obs_date AS day, avg(value) AS value FROM ({LOAD_READINGS_SQL}) WHERE obs_type = 'TMAX' GROUP BY ALL),
+d AS (SELECT *, value - avg(value) OVER (PARTITION BY station_id, month(day)) AS off, day - DATE '2000-01-01' AS since FROM days)
+SELECT station_id, count(*) AS days, min(day) AS first_day, max(day) AS last_day,
+       CASE WHEN count(*) > 1 THEN regr_slope(off, since) * (0.1::DOUBLE * 1.8::DOUBLE * {DECADE_DAYS}) END AS trend_f
+FROM d GROUP BY station_id
+"""
