@@ -118,7 +118,43 @@ def test_merge_reads_the_stored_version_without_a_shuffle_and_survives_a_new_cat
     assert plan.count("Exchange hashpartitioning") == 2
     assert store.merge("second", newer)
     before = sorted(map(tuple, store.current().collect()))
-    spark.sql(f"DROP TABLE {store._table_name(2)}")
+    spark.sql(f"DROP TABLE {store._table_name(store._log()[-1].folder)}")
     reopened = LatestTable(spark, os.path.join(scratch, "s"), ["user_id", "item_id"], ["rated_at", "rating"])
     assert sorted(map(tuple, reopened.current().collect())) == before
     assert sum(1 for r in before if r[3] == T(2022, 1, 1)) == 60
+
+
+def test_a_small_batch_rewrites_only_the_ranges_it_touches(spark, scratch):
+    """Merges of small, wide and growing batches against a dictionary that keeps the latest row of each key."""
+    store = LatestTable(spark, os.path.join(scratch, "r"), ["user_id", "item_id"], ["rated_at", "rating"], buckets=2, rows_per_range=100)
+    kept = {}
+
+    def merge(name, rows):
+        for user, item, rating, at in rows:
+            kept[user, item] = max(kept.get((user, item), (T(1, 1, 1), 0.0)), (at, rating))
+        assert store.merge(name, spark.createDataFrame(rows, SCHEMAS["ratings"]))
+        assert sorted(map(tuple, store.current().collect())) == sorted((u, i, r, at) for (u, i), (at, r) in kept.items())
+        return store._log()[-1]
+
+    first = merge("first", [(u, i, 3.0, T(2020, 1, 1)) for u in [*range(99), 2**50] for i in range(10)])
+    assert len(first.ranges) == 10 and first.rows == 1000
+    small = merge("small", [(98, 3, 5.0, T(2021, 1, 1)), (2**60, 1, 1.0, T(2020, 1, 1)), (97, 2, 1.0, T(2019, 1, 1))])
+    assert len(small.ranges) == 1 and small.rows == 1001
+    files = {os.path.relpath(f, store.path).split("/")[0] for f in (x.removeprefix("file:") for x in store.current().inputFiles())}
+    assert files == {f"v={first.folder}", f"v={small.folder}"}
+    assert spark.read.parquet(f"{store.path}/v={small.folder}").count() < 150
+    grown = merge("grown", [(u, i, 2.0, T(2020, 1, 1)) for u in range(200, 320) for i in range(10)])
+    assert grown.split == 1 and len(grown.ranges) == 1
+    again = merge("again", [(-5, 1, 2.0, T(2020, 1, 1))])
+    assert again.split == 4 and len(again.ranges) > 20
+    reopened = LatestTable(spark, store.path, ["user_id", "item_id"], ["rated_at", "rating"])
+    assert merge("last", [(-5, 1, 4.0, T(2022, 1, 1))]).ranges == [0]
+    assert reopened.current().count() == len(kept)
+
+
+def test_an_empty_first_batch(spark, scratch):
+    store = LatestTable(spark, os.path.join(scratch, "e"), ["user_id", "item_id"], ["rated_at", "rating"])
+    assert store.merge("none", spark.createDataFrame([], SCHEMAS["ratings"]))
+    assert store.current().collect() == []
+    assert store.merge("one", spark.createDataFrame([(1, 1, 2.0, T(2020, 1, 1))], SCHEMAS["ratings"]))
+    assert store.current().count() == 1
