@@ -95,12 +95,14 @@ def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
 def _shingled(batches: Iterator[pa.RecordBatch], n: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(hash_words(batch.column("text"), lower=True), n)
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)  # rows without an id link with nothing
+        ids = batch.column("doc_id").fill_null(0).to_numpy()
         sizes = np.array([len(s) for s in sets])
         prints = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
         first: dict[tuple[int, int], int] = {}
-        copy_of = np.array([first.setdefault(k, i) for i, k in enumerate(zip(sizes.tolist(), prints.tolist(), strict=True))])
-        points = [_meeting_points(s, common, percent) if len(s) and copy_of[i] == i else s[:0] for i, s in enumerate(sets)]
+        keys = zip(sizes.tolist(), prints.tolist(), strict=True)
+        copy_of = np.array([first.setdefault(k, i) if named[i] else i for i, k in enumerate(keys)])
+        points = [_meeting_points(s, common, percent) if len(s) and named[i] and copy_of[i] == i else s[:0] for i, s in enumerate(sets)]
         row = np.repeat(np.arange(len(sets)), [len(p) for p in points])
         point = np.concatenate(points)
         # A point that several rows of this slice share is sent once; the other rows link to its sender.

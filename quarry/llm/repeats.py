@@ -6,7 +6,8 @@ probed against the blocks. A repeated passage covers a whole block in each docum
 from there the exact windows around anchors are compared, which extends each hit to the whole repeat.
 
 Hashes travel in packed arrays, one row for each slice of the input and each range of hashes, and
-not as a row for each word.
+not as a row for each word. Documents are told apart by doc_id and a hash of their text, so rows may share a doc_id;
+rows that agree in both are alike and lose the same words.
 """
 
 from __future__ import annotations
@@ -28,11 +29,15 @@ from quarry.sources.tables import table_path
 RANGES_PER_PARTITION = 8
 
 
-def _packed(keys: np.ndarray, ranges: int, columns: dict[str, np.ndarray]) -> dict[str, list]:
-    """Ascending ``keys`` and their columns cut into ranges of hashes: one row of byte strings for each range."""
-    of = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    cuts = np.searchsorted(of, np.arange(ranges + 1, dtype=np.uint64)).tolist()
-    return {name: [values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for name, values in columns.items()}
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+
+
+def _packed(keys: np.ndarray, ranges: int, held: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Columns in the ascending order of their ``keys``, cut into one byte string for each of the ranges ``held``."""
+    of = _range_of(keys, ranges)
+    cuts = list(zip(np.searchsorted(of, held).tolist(), np.searchsorted(of, held, "right").tolist(), strict=True))
+    return {name: pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary()) for name, values in columns.items()}
 
 
 def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
@@ -56,11 +61,11 @@ def _anchors(batches: Iterator[pa.RecordBatch], block: int, ranges: int) -> Iter
         number, over = np.divmod(start - words.first[doc], block)
         own = np.flatnonzero(over == 0)
         own = own[np.argsort(grams[own], kind="stable")]
-        ids = batch.column("doc_id").to_numpy()
-        rows = _packed(probes, ranges, {"probes": probes.astype(np.uint32)}) | _packed(
-            grams[own], ranges, {"blocks": grams[own].astype(np.uint32), "docs": ids[doc[own]], "numbers": number[own].astype(np.int32)}
-        )
-        yield pa.RecordBatch.from_pydict({"range": pa.array(range(ranges), pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
+        ids, tags = batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy()
+        blocks = {"blocks": grams[own].astype(np.uint32), "docs": ids[doc[own]], "tags": tags[doc[own]], "numbers": number[own].astype(np.int32)}
+        held = np.unique(_range_of(probes, ranges))  # only these get a row, so rows grow with the words and not with the ranges
+        rows = _packed(probes, ranges, held, {"probes": probes.astype(np.uint32)}) | _packed(grams[own], ranges, held, blocks)
+        yield pa.RecordBatch.from_pydict({"range": pa.array(held.astype(np.int32))} | rows)
 
 
 def _repeated_blocks(table: pa.Table) -> pa.Table:
@@ -68,7 +73,8 @@ def _repeated_blocks(table: pa.Table) -> pa.Table:
     probes = np.sort(_joined(table, "probes", np.uint32))
     again = np.unique(probes[1:][probes[1:] == probes[:-1]])
     hit = np.isin(_joined(table, "blocks", np.uint32), again)
-    return pa.table({"doc_id": _joined(table, "docs", np.int64)[hit], "number": _joined(table, "numbers", np.int32)[hit]})
+    columns = {"doc_id": ("docs", np.int64), "tag": ("tags", np.int64), "number": ("numbers", np.int32)}
+    return pa.table({name: _joined(table, *of)[hit] for name, of in columns.items()})
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int, ranges: int) -> Iterator[pa.RecordBatch]:
@@ -87,10 +93,10 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, ranges: int) -> Ite
         doc, start, at = doc[kept], start[kept], at[kept]
         grams = ngrams(words.hashes, window)[start] if len(start) else np.zeros(0, np.uint64)
         order = np.argsort(grams, kind="stable")
-        ids = batch.column("doc_id").to_numpy()
-        columns = {"hashes": grams[order], "docs": ids[doc[order]], "places": at[order].astype(np.int32)}
-        rows = _packed(grams[order], ranges, columns)
-        yield pa.RecordBatch.from_pydict({"range": pa.array(range(ranges), pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
+        ids, tags = batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy()
+        columns = {"hashes": grams[order], "docs": ids[doc[order]], "tags": tags[doc[order]], "places": at[order].astype(np.int32)}
+        held = np.unique(_range_of(grams, ranges))
+        yield pa.RecordBatch.from_pydict({"range": pa.array(held.astype(np.int32))} | _packed(grams[order], ranges, held, columns))
 
 
 def _later_windows(table: pa.Table) -> pa.Table:
@@ -101,7 +107,8 @@ def _later_windows(table: pa.Table) -> pa.Table:
     new = np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)]
     least = docs[np.flatnonzero(new)][np.cumsum(new) - 1] if len(docs) else docs
     later = docs > least
-    return pa.table({"doc_id": docs[later], "place": _joined(table, "places", np.int32)[order][later]})
+    tags, places = _joined(table, "tags", np.int64)[order], _joined(table, "places", np.int32)[order]
+    return pa.table({"doc_id": docs[later], "tag": tags[later], "place": places[later]})
 
 
 def _spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -112,24 +119,27 @@ def _spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
             at = np.sort(np.array(places.as_py(), np.int64))
             gap = np.flatnonzero(np.diff(at) > window)
             spans.append(np.stack((at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)] + window), 1).ravel())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(pa.int64()))], ["doc_id", "spans"])
+        columns = [batch.column("doc_id"), batch.column("tag"), pa.array(spans, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tag", "spans"])
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
-    """(doc_id, spans): the words of each document covered by windows that also start in one with a smaller doc_id.
+    """(doc_id, tag, spans): the words of each document covered by windows that also start in one with a smaller doc_id.
 
-    ``docs`` has a row for each non-null doc_id, and text. Spans alternate between a first word and the word after the last.
+    ``docs`` has doc_id, which is not null, text and its hash ``tag``. Spans alternate between a first word and the word after the last.
     """
-    ranges = RANGES_PER_PARTITION * max(1, docs.rdd.getNumPartitions())
-    kinds = "range int, probes binary, blocks binary, docs binary, numbers binary"
+    ranges, document = RANGES_PER_PARTITION * max(1, docs.rdd.getNumPartitions()), ["doc_id", "tag"]
+    kinds = "range int, probes binary, blocks binary, docs binary, tags binary, numbers binary"
     anchors = docs.mapInArrow(lambda b: _anchors(b, window // 2, ranges), kinds)
-    blocks = anchors.groupBy("range").applyInArrow(_repeated_blocks, "doc_id long, number int")
-    blocks = settled(blocks.groupBy("doc_id").agg(F.collect_list("number").alias("numbers")))
-    around = docs.join(small_side(blocks, F.size("numbers")), "doc_id").select("doc_id", "text", "numbers")
-    windows = around.mapInArrow(lambda b: _windows(b, window, ranges), "range int, hashes binary, docs binary, places binary")
-    later = windows.groupBy("range").applyInArrow(_later_windows, "doc_id long, place int")
-    places = later.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    return places.mapInArrow(lambda b: _spans(b, window), "doc_id long, spans array<long>")
+    blocks = anchors.groupBy("range").applyInArrow(_repeated_blocks, "doc_id long, tag long, number int")
+    blocks = settled(blocks.groupBy(*document).agg(F.collect_list("number").alias("numbers")))
+    around = docs.join(small_side(blocks, F.size("numbers")), document).select(*document, "text", "numbers")
+    windows = around.mapInArrow(
+        lambda b: _windows(b, window, ranges), "range int, hashes binary, docs binary, tags binary, places binary"
+    )
+    later = windows.groupBy("range").applyInArrow(_later_windows, "doc_id long, tag long, place int")
+    places = later.groupBy(*document).agg(F.collect_list("place").alias("places"))
+    return places.mapInArrow(lambda b: _spans(b, window), "doc_id long, tag long, spans array<long>")
 
 
 def _trimmed(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
@@ -153,11 +163,13 @@ def remove_repeats(docs: DataFrame, window: int = 50, with_text: bool = True) ->
 
     Words are runs of characters other than ASCII white space; the words kept are joined by one blank. A word goes
     if a window of ``window`` words that covers it also starts in a document with a smaller doc_id. Null
-    texts have no words. Rows with a null doc_id are neither trimmed nor searched. A doc_id must not repeat.
+    texts have no words. Rows with a null doc_id are neither trimmed nor searched. Rows that share a doc_id are trimmed each by
+    itself, and never for each other's sake.
     """
-    docs = spread_input(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")))
+    text = F.col("text").cast("string")
+    docs = spread_input(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("tag"), text.alias("text")))
     spans = small_side(settled(repeated_spans(docs.filter("doc_id is not null"), window)), F.size("spans"))
-    trimmed = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    trimmed = docs.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(
         lambda b: _trimmed(b, with_text), "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"
     )
     return trimmed if with_text else trimmed.drop("text")

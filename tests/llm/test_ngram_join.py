@@ -70,3 +70,12 @@ def test_empty_table_and_null_ids(spark):
     assert ngram_join.similar_documents(docs).collect() == []
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c")], "doc_id long, text string")
     assert {tuple(r) for r in ngram_join.similar_documents(docs).collect()} == {(None, 1, None), (4, 1, 4)}
+
+
+def test_similar_texts_without_an_id_and_ids_of_all_sizes(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, long), (2**60 + 1, long + " more"), (None, long + " more"), (2**60 + 3, long), (2**60 + 3, long), (None, "a b c"), (5, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs, 3, 90).collect()), key=str)
+    low = 2**60 + 1
+    assert found == sorted([(0, 98, None), (low, 99, low), (0, 99, None), (low + 2, 98, low), (low + 2, 98, low), (0, 1, None), (5, 1, 5)], key=str)

@@ -11,20 +11,20 @@ from quarry.llm import repeats
 
 
 def brute_force(rows, window):
-    words = {i: (t or "").encode().split() for i, t in rows}
+    words = sorted((i, (t or "").encode().split()) for i, t in rows)
     first = {}
-    for i in sorted(words):
-        for s in range(len(words[i]) - window + 1):
-            first.setdefault(tuple(words[i][s : s + window]), i)
-    out = set()
-    for i, w in words.items():
+    for i, w in words:
+        for s in range(len(w) - window + 1):
+            first.setdefault(tuple(w[s : s + window]), i)
+    out = []
+    for i, w in words:
         gone = set()
         for s in range(len(w) - window + 1):
             if first[tuple(w[s : s + window])] < i:
                 gone.update(range(s, s + window))
         kept = b" ".join(x for k, x in enumerate(w) if k not in gone)
-        out.add((i, len(w), len(gone), hashlib.sha256(kept).hexdigest(), kept.decode()))
-    return out
+        out.append((i, len(w), len(gone), hashlib.sha256(kept).hexdigest(), kept.decode()))
+    return sorted(out)
 
 
 @pytest.mark.parametrize(("window", "seed"), [(50, 1), (50, 2), (7, 3), (6, 4)])
@@ -42,7 +42,16 @@ def test_equals_all_windows(spark, window, seed):
     ids = draw.sample(range(1000), len(texts))
     rows = list(zip(ids, texts, strict=True))
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, spans int").repartition(3)
-    assert {tuple(r) for r in repeats.remove_repeats(docs, window).collect()} == brute_force(rows, window)
+    assert sorted(map(tuple, repeats.remove_repeats(docs, window).collect())) == brute_force(rows, window)
+
+
+def test_rows_that_share_a_doc_id(spark):
+    draw = random.Random(5)
+    passages = [" ".join(f"p{draw.randrange(900)}" for _ in range(80)) for _ in range(4)]
+    rows = [(i % 7, " ".join(draw.choices([*passages, "x", "y z", f"w{i}"], k=draw.randrange(5)))) for i in range(40)]
+    rows += rows[:9] + [(2**60 + 1, passages[0]), (2**60, passages[0] + " end"), (2**60, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == brute_force(rows, 50)
 
 
 def test_empty_table_and_null_ids(spark):
