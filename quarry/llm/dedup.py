@@ -22,7 +22,7 @@ from quarry.llm.words import LOWER, mix, slices, text_bytes
 from quarry.operators.skew import spread_input
 from quarry.sources.tables import table_path
 
-# Digests in a shard of the snapshot, whose filter one task builds and probes.
+# Texts in a shard, stored and incoming ones together; one task builds its filter and probes it.
 SHARD_DIGESTS = 500_000
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -106,6 +106,13 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "tag", "stored")), pa.array(found, pa.string())], ["doc_id", "tag", "stored", "digest"])
 
 
+def digest_groups(rows: DataFrame) -> DataFrame:
+    """(stored, digest, last, copies, shard): the distinct digests of stored and of incoming ``rows``, in shards of bounded size."""
+    shards = rows.count() // SHARD_DIGESTS + 1
+    groups = rows.groupBy("stored", "digest").agg(F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies"))
+    return groups.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int"))
+
+
 def duplicate_groups(incoming: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of both frames (doc_id, text).
 
@@ -119,11 +126,7 @@ def duplicate_groups(incoming: DataFrame, stored: DataFrame | None = None) -> Da
     if stored is not None:
         texts = texts.union(stored.select(*columns, F.lit(True).alias("stored")))
     rows = settled(spread_input(texts).mapInArrow(_digests, "doc_id long, tag long, stored boolean, digest string"))
-    shards = rows.filter("stored").count() // SHARD_DIGESTS + 1
-    shard = F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int").alias("shard")
-    groups = settled(
-        rows.groupBy("stored", "digest").agg(F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")).select("*", shard)
-    )
+    groups = settled(digest_groups(rows))
     snapshot, batch = groups.filter("stored"), groups.filter("not stored")
     filters = snapshot.groupBy("shard").applyInArrow(_build, "shard int, seed long, segment long, segments long, cells binary")
     suspects = batch.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(_screen, "digest string, last long, copies long")
@@ -147,7 +150,8 @@ def duplicate_groups(incoming: DataFrame, stored: DataFrame | None = None) -> Da
     checked = repeated.join(bytes_of, "digest").select(
         "digest", "keep_id", F.when(F.col("texts") > 1, clash.cast("bigint")).otherwise(F.col("group_size")).alias("group_size")
     )
-    return rows.join(checked, "digest", "left").select(
+    # Settled, the groups are shuffled apart from their aggregate, so that Spark can split a digest with very many rows.
+    return rows.join(small_side(settled(checked), F.lit(8)), "digest", "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -40,9 +40,15 @@ def test_empty_tables_null_and_repeated_ids(spark):
     assert dedup.duplicate_groups(none, none).collect() == []
     rows = [(None, "a", ""), (3, "a", ""), (5, "b", ""), (5, "b", ""), (5, "c", ""), (None, "d", "")]
     found = dedup.duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert sorted(str((r.doc_id, r.keep_id, r.group_size, r.kept)) for r in found) == [
-        "(3, 3, 2, True)", "(5, 5, 1, True)", "(5, 5, 2, True)", "(5, 5, 2, True)", "(None, 3, 2, False)", "(None, None, 1, True)",
-    ]
+    expected_rows = [(3, 3, 2, True), (5, 5, 1, True), (5, 5, 2, True), (5, 5, 2, True), (None, 3, 2, False), (None, None, 1, True)]
+    assert sorted(str((r.doc_id, r.keep_id, r.group_size, r.kept)) for r in found) == list(map(str, expected_rows))
+
+
+def test_a_large_batch_on_a_small_store_is_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "SHARD_DIGESTS", 100)
+    rows = spark.range(5000).selectExpr("id AS doc_id", "id = 0 AS stored", "sha2(string(id), 256) AS digest")
+    sizes = [r["count"] for r in dedup.digest_groups(rows).groupBy("shard").count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 50, 3000, 60_000])
