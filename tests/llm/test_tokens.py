@@ -19,7 +19,7 @@ ODD = [
     None, "", " ", "   ", "a", " a", "a ", "  a  b   c ", "x▁y ▁ z▁ w", "▁", "Don't, 'tis rock'n'roll's 12'3 it''s!'s", "a\n\n b\t c\r\n",
     "été, ́x ≠ ≠ ﬁ ½ 　é。x", "<|endoftext|> and <|startoftext|>x", "<s> </s> <0x0A> [UNK]", "日本語 テスト 🙂🙂", "A.B.C... (x)? 3.14 1,000",
     "İI ΑΣ ΣΑΣ. ß", "nul\0byte \x1f \x7f a\x0bb\x0cc     z",
-]
+]
 
 
 @pytest.fixture(scope="module")
