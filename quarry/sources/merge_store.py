@@ -103,14 +103,13 @@ class LatestTable:
 
     def _bounds(self, frames: list[DataFrame], buckets: int) -> list[float]:
         """Bounds that cut the first key of all ``frames`` into ranges of about equal numbers of rows."""
-        key = F.col(self.keys[0]).cast("double").alias("key")
+        keys = reduce(DataFrame.union, [df.select(F.col(self.keys[0]).cast("double").alias("key")) for df in frames])
+        ranges = min(QUANTILES, -(-keys.count() // (self.rows_per_range or 2_000_000 * buckets)))
+        if ranges < 2:
+            return []
         shares = [i / QUANTILES for i in range(1, QUANTILES)]
-        drawn = reduce(DataFrame.union, [df.select(key) for df in frames]).agg(
-            F.count(F.lit(1)).alias("rows"), F.percentile_approx("key", shares, 10 * QUANTILES).alias("quantiles")
-        )
-        found = drawn.first()
-        ranges = min(QUANTILES, -(-found.rows // (self.rows_per_range or 2_000_000 * buckets)))
-        return sorted({found.quantiles[i * QUANTILES // ranges - 1] for i in range(1, ranges)})
+        quantiles = keys.agg(F.percentile_approx("key", shares, 10 * QUANTILES)).first()[0]
+        return sorted({quantiles[i * QUANTILES // ranges - 1] for i in range(1, ranges)})
 
     def _ranged(self, df: DataFrame, bounds: list[float]) -> DataFrame:
         """``df`` with the number of the range in which its first key lies; rows without one are in the first."""
