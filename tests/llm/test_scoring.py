@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import scoring
@@ -67,3 +69,17 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert scoring.score_documents(none).collect() == []
     assert scoring.score_documents(spark.createDataFrame([(1, "a")], none.schema), none).count() == 1
+
+
+def test_many_groups_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "GROUP_WORDS", 50)
+    monkeypatch.setattr(scoring, "RANGE_GRAMS", 100)
+    test_scores_equal_counts(spark)
+
+
+def test_each_ngram_travels_once_for_a_group():
+    texts = pa.array(["a b c d"] * 1000 + [None, ""])
+    asked = scoring._asked(texts, 5, 3, True)
+    assert asked.column("docs").to_pylist() == [5] * asked.num_rows
+    counts = np.concatenate([scoring._unpacked(c.as_py()) for c in asked.column("counts")])
+    assert counts.tolist() == [1000] * 9
