@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from quarry.llm import ngram_join
+from quarry.session import checkpoint_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -79,3 +82,14 @@ def test_similar_texts_without_an_id_and_ids_of_all_sizes(spark):
     found = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs, 3, 90).collect()), key=str)
     low = 2**60 + 1
     assert found == sorted([(0, 98, None), (low, 99, low), (0, 99, None), (low + 2, 98, low), (low + 2, 98, low), (0, 1, None), (5, 1, 5)], key=str)
+
+
+def test_points_of_unrelated_texts_are_not_stored(spark):
+    draw = random.Random(6)
+    rows = [(i, " ".join(str(draw.random()) for _ in range(2000))) for i in range(100)]
+    folder = Path(urlparse(checkpoint_dir(spark)).path)
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = stored()
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert stored() - before < 200_000  # less than a byte for each word
