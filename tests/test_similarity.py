@@ -183,3 +183,18 @@ def test_neighbour_table_from_a_written_pair_table(spark, sf0001, scratch):
 
 def as_rounded_rows(df):
     return sorted(tuple(round(v, 12) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
+def test_pairs_are_summed_where_they_arise(spark):
+    plan = sim.item_similarity(spark.createDataFrame(random_ratings(5), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and ("item_a" in line or "_sxy" in line)]
+    assert "SortMergeJoin" not in plan
+
+
+def test_all_pairs_of_ids_of_all_sizes(spark):
+    ids = [1, 2**31 - 1, 2**31, 2**32 + 1, 2**62 + 5, -1, -(2**40), 0]
+    rows = [(u, i, float(1 + (u + k) % 5)) for u in range(4) for k, i in enumerate(ids) for _ in range(1 + (k == u))]
+    want = brute_force_pairs(rows)
+    for rows_per_slice in (20_000, 3):
+        got = as_dict(sim.item_similarity(spark.createDataFrame(rows + [(None, 1, 2.0), (None, 2, 2.0)], SCHEMA), rows_per_slice, 2))
+        assert got == {k: (pytest.approx(score, abs=1e-9), n) for k, (score, n) in want.items()}
