@@ -198,3 +198,9 @@ def test_all_pairs_of_ids_of_all_sizes(spark):
     for rows_per_slice in (20_000, 3):
         got = as_dict(sim.item_similarity(spark.createDataFrame(rows + [(None, 1, 2.0), (None, 2, 2.0)], SCHEMA), rows_per_slice, 2))
         assert got == {k: (pytest.approx(score, abs=1e-9), n) for k, (score, n) in want.items()}
+
+
+def test_neighbours_build_the_pairs_once(spark):
+    pairs = sim.item_similarity(spark.createDataFrame(random_ratings(6), SCHEMA))
+    count = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [_block")
+    assert count(pairs) == count(sim.neighbors_top_k(pairs, 0.5, 1, 3)) == 1
