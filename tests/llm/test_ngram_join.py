@@ -93,3 +93,15 @@ def test_points_of_unrelated_texts_are_not_stored(spark):
     found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
     assert all(r.component_id == r.doc_id for r in found)
     assert stored() - before < 200_000  # less than a byte for each word
+
+
+def test_links_of_near_copies_do_not_multiply_with_the_ranges(spark, monkeypatch):
+    draw, counts = random.Random(7), []
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join([*words[: (at := draw.randrange(400))], f"new{i}", *words[at + 1 :]])) for i in range(24)]
+    components = ngram_join.connected_components
+    monkeypatch.setattr(ngram_join, "connected_components", lambda edges: counts.append(edges.count()) or components(edges))
+    monkeypatch.setattr(ngram_join, "RANGE_SHINGLES", 400)  # 24 ranges
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(24)
+    assert {r.component_id for r in ngram_join.similar_documents(docs, 3, 90).collect()} == {0}
+    assert max(counts) <= len(rows) * (ngram_join.FIRST_POINTS + 1)
