@@ -9,6 +9,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quarry.operators import similarity as sim
 from quarry.operators import skew
 
@@ -191,6 +193,16 @@ def test_pairs_are_summed_where_they_arise(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_no_task_holds_the_pairs_of_two_blocks(spark):
+    rows = random_ratings(7, items=200) + [(None, 1, 2.0), (None, 2, 2.0)]
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    held = sim.co_ratings(sim.valid_ratings(ratings), partitions=12).select(F.spark_partition_id().alias("task"), sim.BLOCK).distinct().collect()
+    assert len({r.task for r in held}) == len({r[sim.BLOCK] for r in held}) == len(held) == 13
+    want = brute_force_pairs([r for r in rows if r[0] is not None])
+    got = as_dict(sim.item_similarity(ratings, partitions=12))
+    assert got == {k: (pytest.approx(score, abs=1e-9), n) for k, (score, n) in want.items()}
+
+
 def test_all_pairs_of_ids_of_all_sizes(spark):
     ids = [1, 2**31 - 1, 2**31, 2**32 + 1, 2**62 + 5, -1, -(2**40), 0]
     rows = [(u, i, float(1 + (u + k) % 5)) for u in range(4) for k, i in enumerate(ids) for _ in range(1 + (k == u))]
