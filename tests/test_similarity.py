@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -203,6 +204,18 @@ def test_no_task_holds_the_pairs_of_two_blocks(spark):
     assert got == {k: (pytest.approx(score, abs=1e-9), n) for k, (score, n) in want.items()}
 
 
+def test_a_block_holds_four_million_pairs(spark):
+    # Made-up ratings: one user with 4,000 films has 7,998,000 pairs.
+    ratings = spark.range(4_000).select(F.lit(1).cast("bigint").alias("user_id"), F.col("id").alias("item_id"), F.lit(3.0).alias("rating"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        plan = sim.co_ratings(ratings)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert re.search(r"RepartitionByExpression .*_block.*, 3\b", plan)
+
+
 def test_all_pairs_of_ids_of_all_sizes(spark):
     ids = [1, 2**31 - 1, 2**31, 2**32 + 1, 2**62 + 5, -1, -(2**40), 0]
     rows = [(u, i, float(1 + (u + k) % 5)) for u in range(4) for k, i in enumerate(ids) for _ in range(1 + (k == u))]
