rated_films_from_text: do not try dates as numbers first

Symptom: loading 6.1 million rating lines took 73 of the 87 task seconds of the round trip, over 0.07 GB of tables.
Evidence: a line's time may be seconds or a date, so each date was first cast to a number. A cast that fails raises and catches an error inside Spark; timed alone, that one column took nearly all the time of the reader.
Fix: the cast is tried only on texts that can be a whole number, that is with no hyphen or colon after a digit. All texts give the same times as before.
Effect: at 1 GB of input CPU 1304 -> 531 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 55 -> 19 s, peak JVM execution memory of a task 3 -> 3 MB; at 6 GB of input CPU 6432 -> 2380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.38 -> 20.38 GB, longest task 52 -> 20 s, peak JVM execution memory of a task 3 -> 3 MB; with hot keys, at 1 GB of input CPU 1166 -> 543 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.29 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 3 -> 3 MB.

@@ -34,6 +34,8 @@ from quarry.sources.tables import SCHEMAS, table_path
 
 EPOCH = "1970-01-01 00:00:00"
 BLANKS = r"[ \t]+"
+# Fits every whole number, but no date or time: those have a hyphen or colon after a digit.
+MAYBE_NUMBER = r"^\D*\d[^:-]*$"
 # Largest table of file splits (one row each) that is broadcast when numbering lines.
 MAX_BROADCAST_SPLITS = 1_000_000
 # Quote character that never occurs, so quotes in fields are ordinary characters.
@@ -66,8 +68,12 @@ def _field(fields: Column, i: int) -> Column:
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """Seconds since 1970-01-01 (text) as a time without time zone; NULL when not a number."""
-    return F.timestamp_add("SECOND", seconds.try_cast("bigint"), F.lit(EPOCH).cast("timestamp_ntz"))
+    """Seconds since 1970-01-01 (text) as a time without time zone; NULL when not a number.
+
+    A cast that fails raises and catches an error inside Spark, which costs far more than the test before it.
+    """
+    number = F.when(seconds.rlike(MAYBE_NUMBER), seconds.try_cast("bigint"))
+    return F.timestamp_add("SECOND", number, F.lit(EPOCH).cast("timestamp_ntz"))
 
 
 def read_ratings_text(spark: SparkSession, path: str, sep: str = "whitespace", strict: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import decimal
 import os
+import re
 
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,21 @@ def test_ratings_whitespace_and_double_colon(spark, scratch):
     assert b.first() == (1, 1193, 5.0, datetime.datetime(2000, 12, 31, 22, 12, 40))
 
 
+def test_rating_times_as_seconds_or_dates(spark, scratch):
+    at = datetime.datetime
+    times = {
+        "881250949": at(1997, 12, 4, 15, 55, 49), " +60 ": at(1970, 1, 1, 0, 1), "-5": at(1969, 12, 31, 23, 59, 55),
+        "2019": at(1970, 1, 1, 0, 33, 39), "2019-10-11": at(2019, 10, 11), "2019-10-11 11:20:29.000001": at(2019, 10, 11, 11, 20, 29, 1),
+        "": None, "soon": None, "5-": None, "--5": None, "12.5": None,
+    }
+    path = write(scratch, "times.dat", "".join(f"{i}::1::3.0::{t}\n" for i, t in enumerate(times)))
+    loaded = text.read_ratings_text(spark, path, sep="::")
+    assert [r.rated_at for r in loaded.orderBy("user_id").collect()] == list(times.values())
+    # A date is not tried as a number first: a cast that fails is slow.
+    plan = loaded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as bigint)") == 3 and re.search(r"CASE WHEN RLIKE.* THEN try_cast", plan)
+
+
 def test_titles_pipe_latin1_and_double_colon(spark, scratch):
     pipe = write(scratch, "t.item", "1|Toy Story (1995)|01-Jan-1995||http://x|0|1\n2|Café, \"Le\" (1990)||\n",
                  encoding="latin-1")
